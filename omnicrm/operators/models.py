@@ -131,8 +131,8 @@ class _Problem:
         k, best = self.k, self.best
         f, g = values[0]
         if best is not None and not (f <= best[1]):
-            self.mu = max(10.0 * self.mu, 1e-3)
-            self.last_step = _damped_step(best[2], best[3], self.mu)
+            # The step overshot: retry a shorter one along the same direction.
+            self.last_step = 0.3 * self.last_step
             self.theta = best[0] + self.last_step
             return
         H = np.column_stack([(values[1 + j][1] - values[1 + k + j][1]) / (2 * self.eps) for j in range(k)])
@@ -184,28 +184,37 @@ def minimise(
 
 
 def _bgnbd_terms(x: Column, t: Column, T: Column, r: Column, A: Column, a: Column, b: Column):
-    """Per-row log-likelihood and gradient of BG/NBD at parameters (r, A, a, b)."""
+    """Per-row log-likelihood and gradient of BG/NBD at parameters (r, A, a, b).
+
+    Returns ``(stages, ll, gradient)``: shared subterms are computed once per
+    stage as columns and referenced afterwards, which keeps the generated code
+    small.
+    """
+    c = F.col
     pos = x > F.lit(0.0)
-    u = -(r + x) * F.log(A + T)
-    # b + x - 1 is only used where x > 0, so it stays positive.
-    bx1 = F.when(pos, b + x - F.lit(1.0)).otherwise(b)
-    w = F.log(a) - F.log(bx1) - (r + x) * F.log(A + t)
-    top = F.when(pos, F.greatest(u, w)).otherwise(u)
-    eu = F.exp(u - top)
-    ew = F.when(pos, F.exp(w - top)).otherwise(F.lit(0.0))
-    lse = top + F.log(eu + ew)
-    rho = ew / (eu + ew)
+    one = F.lit(1.0)
+    special = {
+        "_lg_rx": log_gamma(r + x), "_lg_r": log_gamma(r), "_lg_ab": log_gamma(a + b),
+        "_lg_bx": log_gamma(b + x), "_lg_b": log_gamma(b), "_lg_abx": log_gamma(a + b + x),
+        "_dg_rx": digamma(r + x), "_dg_r": digamma(r), "_dg_ab": digamma(a + b),
+        "_dg_bx": digamma(b + x), "_dg_b": digamma(b), "_dg_abx": digamma(a + b + x),
+        "_log_alpha": F.log(A), "_log_age": F.log(A + T), "_log_rec": F.log(A + t),
+        # b + x - 1 is only used where x > 0, so it stays positive.
+        "_bx1": F.when(pos, b + x - one).otherwise(b),
+    }
+    exps = {"_lu": -(r + x) * c("_log_age"), "_lv": F.log(a) - F.log(c("_bx1")) - (r + x) * c("_log_rec")}
+    top = {"_top": F.when(pos, F.greatest(c("_lu"), c("_lv"))).otherwise(c("_lu"))}
+    shifted = {"_eu": F.exp(c("_lu") - c("_top")), "_ev": F.when(pos, F.exp(c("_lv") - c("_top"))).otherwise(F.lit(0.0))}
+    mix = {"_lse": c("_top") + F.log(c("_eu") + c("_ev")), "_rho": c("_ev") / (c("_eu") + c("_ev"))}
+    rho = c("_rho")
     ll = (
-        log_gamma(r + x) - log_gamma(r) + r * F.log(A)
-        + log_gamma(a + b) + log_gamma(b + x) - log_gamma(b) - log_gamma(a + b + x)
-        + lse
+        c("_lg_rx") - c("_lg_r") + r * c("_log_alpha") + c("_lg_ab") + c("_lg_bx") - c("_lg_b") - c("_lg_abx") + c("_lse")
     )
-    one = F.lit(1.0)
-    g_r = digamma(r + x) - digamma(r) + F.log(A) - (one - rho) * F.log(A + T) - rho * F.log(A + t)
+    g_r = c("_dg_rx") - c("_dg_r") + c("_log_alpha") - (one - rho) * c("_log_age") - rho * c("_log_rec")
     g_A = r / A - (r + x) * ((one - rho) / (A + T) + rho / (A + t))
-    g_a = digamma(a + b) - digamma(a + b + x) + rho / a
-    g_b = digamma(a + b) + digamma(b + x) - digamma(b) - digamma(a + b + x) - rho / bx1
-    return ll, [g_r, g_A, g_a, g_b]
+    g_a = c("_dg_ab") - c("_dg_abx") + rho / a
+    g_b = c("_dg_ab") + c("_dg_bx") - c("_dg_b") - c("_dg_abx") - rho / c("_bx1")
+    return [special, exps, top, shifted, mix], ll, [g_r, g_A, g_a, g_b]
 
 
 def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: float, weights: dict, group: str | None):
@@ -213,6 +222,13 @@ def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: fl
     gradient in log space)]}.  Problems are the groups of ``group`` (or the
     whole table when None); all are summed in one aggregation."""
 
+    # The likelihood and gradient columns are built once: only the parameter
+    # points change between steps.
+    pcols = [F.col("_p." + nm) for nm in names]
+    stages, ll, grads = terms(*pcols)
+    wgt = F.col("_w")
+    sums_exprs = [F.sum(wgt * ll).alias("ll"), *[F.sum(wgt * g).alias(f"g{i}") for i, g in enumerate(grads)]]
+
     def evaluate(points_by_key: dict) -> dict:
         params = {key: [np.exp(p) for p in pts] for key, pts in points_by_key.items()}
 
@@ -234,15 +250,10 @@ def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: fl
                 chosen = F.when(F.col(group) == F.lit(key), arr) if chosen is None else chosen.when(F.col(group) == F.lit(key), arr)
             data = compressed.where(F.col(group).isin(list(params)))
         exploded = data.select("*", F.explode(chosen).alias("_p"))
-        pcols = [F.col("_p." + nm) for nm in names]
-        ll, grads = terms(*pcols)
-        wgt = F.col("_w")
+        for stage in stages:
+            exploded = exploded.select("*", *[col.alias(nm) for nm, col in stage.items()])
         keys = [F.col("_p.pt").alias("pt")] + ([F.col(group)] if group is not None else [])
-        sums = (
-            exploded.groupBy(*keys)
-            .agg(F.sum(wgt * ll).alias("ll"), *[F.sum(wgt * g).alias(f"g{i}") for i, g in enumerate(grads)])
-            .collect()
-        )
+        sums = exploded.groupBy(*keys).agg(*sums_exprs).collect()
         by = {((row[group] if group is not None else None), row["pt"]): row for row in sums}
         out = {}
         for key, ps_list in params.items():
@@ -261,6 +272,13 @@ def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: fl
     return evaluate
 
 
+def _fit_partitions(df: DataFrame) -> int:
+    """Every optimisation step scans the compressed table, so spread it over
+    all of the cluster's cores rather than the few partitions its size alone
+    would give it."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _per_group(col_for_key: dict, group: str) -> Column:
     out = None
     for key, value in col_for_key.items():
@@ -310,6 +328,7 @@ def fit_purchase_models(
         tagged.where(valid if by is None else valid & F.col(by).isin(list(usable)))
         .groupBy(*keep, "x", (F.col("tx") / scale).alias("tx"), (F.col("age") / scale).alias("age"))
         .agg(F.count(F.lit(1)).cast("double").alias("_w"))
+        .repartition(_fit_partitions(features))
     )
 
     def terms(r, A, a, b):
@@ -335,16 +354,23 @@ def fit_purchase_model(features: DataFrame, **kwargs) -> PurchaseModel:
 
 
 def _gamma_gamma_terms(x: Column, m: Column, p: Column, q: Column, v: Column):
+    """Per-row log-likelihood and gradient of Gamma-Gamma at (p, q, v), staged
+    like the BG/NBD terms."""
+    c = F.col
     px = p * x
-    xm = x * m
+    special = {
+        "_lg_pxq": log_gamma(px + q), "_lg_px": log_gamma(px), "_lg_q": log_gamma(q),
+        "_dg_pxq": digamma(px + q), "_dg_px": digamma(px), "_dg_q": digamma(q),
+        "_lxmv": F.log(x * m + v), "_lxm": F.log(x * m), "_lv": F.log(v),
+    }
     ll = (
-        log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(v)
-        + (px - F.lit(1.0)) * F.log(m) + px * F.log(x) - (px + q) * F.log(xm + v)
+        c("_lg_pxq") - c("_lg_px") - c("_lg_q") + q * c("_lv")
+        + (px - F.lit(1.0)) * F.log(m) + px * F.log(x) - (px + q) * c("_lxmv")
     )
-    g_p = x * (digamma(px + q) - digamma(px) + F.log(xm) - F.log(xm + v))
-    g_q = digamma(px + q) - digamma(q) + F.log(v) - F.log(xm + v)
-    g_v = q / v - (px + q) / (xm + v)
-    return ll, [g_p, g_q, g_v]
+    g_p = x * (c("_dg_pxq") - c("_dg_px") + c("_lxm") - c("_lxmv"))
+    g_q = c("_dg_pxq") - c("_dg_q") + c("_lv") - c("_lxmv")
+    g_v = q / v - (px + q) / (x * m + v)
+    return [special], ll, [g_p, g_q, g_v]
 
 
 def fit_spend_models(
@@ -379,6 +405,7 @@ def fit_spend_models(
         tagged.where(valid if by is None else valid & F.col(by).isin(list(usable)))
         .groupBy(*keep, "x", "m")
         .agg(F.count(F.lit(1)).cast("double").alias("_w"))
+        .repartition(_fit_partitions(features))
     )
 
     def terms(p, q, v):
