@@ -87,11 +87,13 @@ def order_statistics(
         large = [p for p in pending if p not in small]
         if not large:
             return found
-        _narrow(data, c, {p: bands[p] for p in large}, found)
+        bands.update(_narrow(data, c, {p: bands[p] for p in large}, found))
     raise RuntimeError(f"order statistics of {value} did not converge")
 
 
-def _narrow(data: DataFrame, c: Column, bands: dict[int, _Band], found: dict[int, object]) -> None:
+def _narrow(data: DataFrame, c: Column, bands: dict[int, _Band], found: dict[int, object]) -> dict[int, _Band]:
+    """One narrowing round; records resolved positions in ``found`` and
+    returns the narrower bands of the others."""
     delta = 3.0 / APPROX_ACCURACY
     probes = []
     for p, b in bands.items():
@@ -124,6 +126,7 @@ def _narrow(data: DataFrame, c: Column, bands: dict[int, _Band], found: dict[int
             bands[p] = _Band(lo, hi, le_lo, lt_hi - le_lo)
         else:
             bands[p] = _Band(hi, b.hi, le_hi, b.below + b.size - le_hi)
+    return {p: b for p, b in bands.items() if p not in found}
 
 
 def _pick_in_bands(data: DataFrame, c: Column, bands: dict[int, _Band]) -> dict[int, object]:
