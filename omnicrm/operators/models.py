@@ -122,9 +122,7 @@ class _Problem:
     def points(self) -> list[np.ndarray]:
         eye = np.eye(self.k)
         return (
-            [self.theta]
-            + [self.theta + self.eps * eye[j] for j in range(self.k)]
-            + [self.theta - self.eps * eye[j] for j in range(self.k)]
+            [self.theta] + [self.theta + self.eps * eye[j] for j in range(self.k)]
         )
 
     def update(self, values: list[tuple[float, np.ndarray]]) -> None:
@@ -135,7 +133,7 @@ class _Problem:
             self.last_step = 0.3 * self.last_step
             self.theta = best[0] + self.last_step
             return
-        H = np.column_stack([(values[1 + j][1] - values[1 + k + j][1]) / (2 * self.eps) for j in range(k)])
+        H = np.column_stack([(values[1 + j][1] - g) / self.eps for j in range(k)])
         H = 0.5 * (H + H.T)
         stalled = best is not None and self.last_step is not None and float(np.max(np.abs(self.last_step))) < 1e-10
         self.best = (self.theta, f, g, H)
@@ -153,7 +151,7 @@ def minimise(
     evaluate: Callable[[dict], dict],
     starts: dict,
     *,
-    eps: float = 1e-5,
+    eps: float = 1e-6,
     grad_tol: float = 1e-8,
     max_iter: int = 200,
 ) -> dict:
@@ -161,8 +159,8 @@ def minimise(
 
     ``starts`` maps a problem key to its starting point.  Each iteration asks
     ``evaluate`` -- in one call, i.e. one Spark job for all problems -- for the
-    value and gradient at every unfinished problem's centre and its 2k
-    central-difference points, forms each Hessian from gradient differences
+    value and gradient at every unfinished problem's centre and its k
+    forward-difference points, forms each Hessian from gradient differences
     and takes a Levenberg-Marquardt damped Newton step; a step that does not
     lower the value is retried with more damping.  Returns the minimiser of
     each problem.
@@ -183,49 +181,70 @@ def minimise(
 # BG/NBD fit
 
 
-def _bgnbd_terms(x: Column, t: Column, T: Column, r: Column, A: Column, a: Column, b: Column):
-    """Per-row log-likelihood and gradient of BG/NBD at parameters (r, A, a, b).
+def _digamma_value(z: float) -> float:
+    """psi(z) for z > 0 on the Spark driver (recurrence plus asymptotic series)."""
+    shift = 0.0
+    while z < 8.0:
+        shift += 1.0 / z
+        z += 1.0
+    inv2 = 1.0 / (z * z)
+    series = inv2 * (1 / 12 + inv2 * (-1 / 120 + inv2 * (1 / 252 + inv2 * (-1 / 240 + inv2 * (1 / 132)))))
+    return math.log(z) - 0.5 / z - series - shift
+
+
+def _bgnbd_constants(r: float, A: float, a: float, b: float) -> dict:
+    """Parameter-only terms, evaluated once per point instead of per row."""
+    return {
+        "lg_r": math.lgamma(r), "lg_ab": math.lgamma(a + b), "lg_b": math.lgamma(b),
+        "dg_r": _digamma_value(r), "dg_ab": _digamma_value(a + b), "dg_b": _digamma_value(b),
+        "log_alpha": math.log(A), "log_a": math.log(a),
+    }
+
+
+def _bgnbd_terms(x: Column, t: Column, T: Column, P):
+    """Per-row log-likelihood and gradient of BG/NBD at parameters
+    ``P("r"), P("alpha"), P("a"), P("b")`` (plus their per-point constants).
 
     Returns ``(stages, ll, gradient)``: shared subterms are computed once per
     stage as columns and referenced afterwards, which keeps the generated code
     small.
     """
     c = F.col
+    r, A, a, b = P("r"), P("alpha"), P("a"), P("b")
     pos = x > F.lit(0.0)
     one = F.lit(1.0)
     special = {
-        "_lg_rx": log_gamma(r + x), "_lg_r": log_gamma(r), "_lg_ab": log_gamma(a + b),
-        "_lg_bx": log_gamma(b + x), "_lg_b": log_gamma(b), "_lg_abx": log_gamma(a + b + x),
-        "_dg_rx": digamma(r + x), "_dg_r": digamma(r), "_dg_ab": digamma(a + b),
-        "_dg_bx": digamma(b + x), "_dg_b": digamma(b), "_dg_abx": digamma(a + b + x),
-        "_log_alpha": F.log(A), "_log_age": F.log(A + T), "_log_rec": F.log(A + t),
+        "_lg_rx": log_gamma(r + x), "_lg_bx": log_gamma(b + x), "_lg_abx": log_gamma(a + b + x),
+        "_dg_rx": digamma(r + x), "_dg_bx": digamma(b + x), "_dg_abx": digamma(a + b + x),
+        "_log_age": F.log(A + T), "_log_rec": F.log(A + t),
         # b + x - 1 is only used where x > 0, so it stays positive.
         "_bx1": F.when(pos, b + x - one).otherwise(b),
     }
-    exps = {"_lu": -(r + x) * c("_log_age"), "_lv": F.log(a) - F.log(c("_bx1")) - (r + x) * c("_log_rec")}
+    exps = {"_lu": -(r + x) * c("_log_age"), "_lv": P("log_a") - F.log(c("_bx1")) - (r + x) * c("_log_rec")}
     top = {"_top": F.when(pos, F.greatest(c("_lu"), c("_lv"))).otherwise(c("_lu"))}
     shifted = {"_eu": F.exp(c("_lu") - c("_top")), "_ev": F.when(pos, F.exp(c("_lv") - c("_top"))).otherwise(F.lit(0.0))}
     mix = {"_lse": c("_top") + F.log(c("_eu") + c("_ev")), "_rho": c("_ev") / (c("_eu") + c("_ev"))}
     rho = c("_rho")
     ll = (
-        c("_lg_rx") - c("_lg_r") + r * c("_log_alpha") + c("_lg_ab") + c("_lg_bx") - c("_lg_b") - c("_lg_abx") + c("_lse")
+        c("_lg_rx") - P("lg_r") + r * P("log_alpha") + P("lg_ab") + c("_lg_bx") - P("lg_b") - c("_lg_abx") + c("_lse")
     )
-    g_r = c("_dg_rx") - c("_dg_r") + c("_log_alpha") - (one - rho) * c("_log_age") - rho * c("_log_rec")
+    g_r = c("_dg_rx") - P("dg_r") + P("log_alpha") - (one - rho) * c("_log_age") - rho * c("_log_rec")
     g_A = r / A - (r + x) * ((one - rho) / (A + T) + rho / (A + t))
-    g_a = c("_dg_ab") - c("_dg_abx") + rho / a
-    g_b = c("_dg_ab") + c("_dg_bx") - c("_dg_b") - c("_dg_abx") - rho / c("_bx1")
+    g_a = P("dg_ab") - c("_dg_abx") + rho / a
+    g_b = P("dg_ab") + c("_dg_bx") - P("dg_b") - c("_dg_abx") - rho / c("_bx1")
     return [special, exps, top, shifted, mix], ll, [g_r, g_A, g_a, g_b]
 
 
-def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: float, weights: dict, group: str | None):
+def _batch_evaluator(
+    compressed: DataFrame, names: list[str], terms, penalty: float, weights: dict, group: str | None, constants
+):
     """Build an evaluator {problem: log-param points} -> {problem: [(objective,
     gradient in log space)]}.  Problems are the groups of ``group`` (or the
     whole table when None); all are summed in one aggregation."""
 
     # The likelihood and gradient columns are built once: only the parameter
     # points change between steps.
-    pcols = [F.col("_p." + nm) for nm in names]
-    stages, ll, grads = terms(*pcols)
+    stages, ll, grads = terms(lambda nm: F.col("_p." + nm))
     wgt = F.col("_w")
     sums_exprs = [F.sum(wgt * ll).alias("ll"), *[F.sum(wgt * g).alias(f"g{i}") for i, g in enumerate(grads)]]
 
@@ -233,12 +252,12 @@ def _batch_evaluator(compressed: DataFrame, names: list[str], terms, penalty: fl
         params = {key: [np.exp(p) for p in pts] for key, pts in points_by_key.items()}
 
         def structs(ps_list):
-            return F.array(
-                *[
-                    F.struct(F.lit(i).alias("pt"), *[F.lit(float(v)).alias(nm) for nm, v in zip(names, ps)])
-                    for i, ps in enumerate(ps_list)
-                ]
-            )
+            points = []
+            for i, ps in enumerate(ps_list):
+                fields = dict(zip(names, (float(v) for v in ps)))
+                fields.update(constants(*fields.values()))
+                points.append(F.struct(F.lit(i).alias("pt"), *[F.lit(v).alias(nm) for nm, v in fields.items()]))
+            return F.array(*points)
 
         if group is None:
             chosen = structs(params[None])
@@ -331,11 +350,11 @@ def fit_purchase_models(
         .repartition(_fit_partitions(features))
     )
 
-    def terms(r, A, a, b):
-        return _bgnbd_terms(F.col("x"), F.col("tx"), F.col("age"), r, A, a, b)
+    def terms(P):
+        return _bgnbd_terms(F.col("x"), F.col("tx"), F.col("age"), P)
 
     weights = {key: float(row["n"]) for key, row in usable.items()}
-    evaluate = _batch_evaluator(compressed, ["r", "alpha", "a", "b"], terms, penalizer, weights, by)
+    evaluate = _batch_evaluator(compressed, ["r", "alpha", "a", "b"], terms, penalizer, weights, by, _bgnbd_constants)
     thetas = minimise(evaluate, {key: list(initial) for key in usable})
     models = {key: None for key in summary}
     for key, theta in thetas.items():
@@ -353,22 +372,27 @@ def fit_purchase_model(features: DataFrame, **kwargs) -> PurchaseModel:
 # Gamma-Gamma fit
 
 
-def _gamma_gamma_terms(x: Column, m: Column, p: Column, q: Column, v: Column):
+def _gamma_gamma_constants(p: float, q: float, v: float) -> dict:
+    return {"lg_q": math.lgamma(q), "dg_q": _digamma_value(q), "log_v": math.log(v)}
+
+
+def _gamma_gamma_terms(x: Column, m: Column, P):
     """Per-row log-likelihood and gradient of Gamma-Gamma at (p, q, v), staged
     like the BG/NBD terms."""
     c = F.col
+    p, q, v = P("p"), P("q"), P("v")
     px = p * x
     special = {
-        "_lg_pxq": log_gamma(px + q), "_lg_px": log_gamma(px), "_lg_q": log_gamma(q),
-        "_dg_pxq": digamma(px + q), "_dg_px": digamma(px), "_dg_q": digamma(q),
-        "_lxmv": F.log(x * m + v), "_lxm": F.log(x * m), "_lv": F.log(v),
+        "_lg_pxq": log_gamma(px + q), "_lg_px": log_gamma(px),
+        "_dg_pxq": digamma(px + q), "_dg_px": digamma(px),
+        "_lxmv": F.log(x * m + v), "_lxm": F.log(x * m),
     }
     ll = (
-        c("_lg_pxq") - c("_lg_px") - c("_lg_q") + q * c("_lv")
+        c("_lg_pxq") - c("_lg_px") - P("lg_q") + q * P("log_v")
         + (px - F.lit(1.0)) * F.log(m) + px * F.log(x) - (px + q) * c("_lxmv")
     )
     g_p = x * (c("_dg_pxq") - c("_dg_px") + c("_lxm") - c("_lxmv"))
-    g_q = c("_dg_pxq") - c("_dg_q") + c("_lv") - c("_lxmv")
+    g_q = c("_dg_pxq") - P("dg_q") + P("log_v") - c("_lxmv")
     g_v = q / v - (px + q) / (x * m + v)
     return [special], ll, [g_p, g_q, g_v]
 
@@ -408,11 +432,11 @@ def fit_spend_models(
         .repartition(_fit_partitions(features))
     )
 
-    def terms(p, q, v):
-        return _gamma_gamma_terms(F.col("x"), F.col("m"), p, q, v)
+    def terms(P):
+        return _gamma_gamma_terms(F.col("x"), F.col("m"), P)
 
     weights = {key: float(row["n"]) for key, row in usable.items()}
-    evaluate = _batch_evaluator(compressed, ["p", "q", "v"], terms, penalizer, weights, by)
+    evaluate = _batch_evaluator(compressed, ["p", "q", "v"], terms, penalizer, weights, by, _gamma_gamma_constants)
     thetas = minimise(evaluate, {key: list(initial) for key in usable})
     models = {key: None for key in summary}
     for key, theta in thetas.items():
