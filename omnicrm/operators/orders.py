@@ -414,9 +414,12 @@ def snapshot_from_orders(completed: DataFrame) -> DataFrame:
     """The twelve-column customer snapshot built from completed orders.
 
     Counts and spends per channel class, first and last order (by time, then
-    order id) and their channels are all partial aggregates.  Interests need
-    the customer's last order date first: the latest date of each
-    (customer, category) is aggregated map-side and joined to it.
+    order id) and their channels are partial aggregates.  Interests come from a
+    second aggregation over (customer, category) -- orders without categories
+    count under a null category, so the same pass also yields the customer's
+    last order date -- and then one bounded list per customer (at most one
+    entry per category) keeps the categories bought in the last 365 days.
+    Both sides are grouped by customer, so they join without a further shuffle.
     """
     online = F.col("order_channel") != F.lit(OFFLINE)
     key = F.struct("order_ts", "order_id")
@@ -432,22 +435,22 @@ def snapshot_from_orders(completed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~online, F.col("amount"))), F.lit(0)).cast(MONEY).alias("customer_value_total_ever_offline"),
         F.coalesce(F.sum(F.when(online, F.col("amount"))), F.lit(0)).cast(MONEY).alias("customer_value_total_ever_online"),
     )
+    codes = F.filter(F.array_distinct("categories"), lambda c: c.isNotNull())
     latest_per_code = (
-        completed.select("master_id", "order_date", F.explode(F.array_distinct("categories")).alias("code"))
-        .where(F.col("code").isNotNull())
+        completed.select("master_id", "order_date", F.explode_outer(codes).alias("code"))
         .groupBy("master_id", "code")
-        .agg(F.max("order_date").alias("_latest"))
+        .agg(F.max("order_date").alias("latest"))
     )
-    last = per_customer.select(F.col("master_id").alias("_mid"), F.col("last_order_date").alias("_last"))
-    recent = (
-        latest_per_code.join(last, latest_per_code["master_id"] == last["_mid"])
-        .where(F.col("_latest") > F.date_sub(F.col("_last"), 365))
-        .groupBy("master_id")
-        .agg(F.collect_set("code").alias("_codes"))
+    interests = latest_per_code.groupBy("master_id").agg(
+        F.max("latest").alias("_last"),
+        F.collect_list(F.when(F.col("code").isNotNull(), F.struct("latest", "code"))).alias("_codes"),
     )
-    return per_customer.join(recent, "master_id", "left").select(
+    recent = F.transform(
+        F.filter("_codes", lambda e: e["latest"] > F.date_sub(F.col("_last"), 365)), lambda e: e["code"]
+    )
+    return per_customer.join(interests.select("master_id", recent.alias("_recent")), "master_id", "left").select(
         *[c for c in SNAPSHOT_COLUMNS if c != "interested_in_categories_12"],
-        format_categories(F.coalesce(F.col("_codes"), F.array().cast("array<string>"))).alias(
+        format_categories(F.coalesce(F.col("_recent"), F.array().cast("array<string>"))).alias(
             "interested_in_categories_12"
         ),
     )

@@ -94,7 +94,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return od.snapshot_from_orders(od.completed_orders(_current(spark, data_dir)))
+    return od.snapshot_from_orders(_completed(spark, data_dir))
 
 
 def snapshot_from_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
