@@ -377,9 +377,9 @@ def inter_purchase_gaps(completed: DataFrame) -> DataFrame:
 
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """How late events arrive after the order, first arrivals and updates
-    apart.  Events are shuffled once, by order."""
-    by_order = events.select("order_id", "order_ts", "ingest_ts").repartition("order_id")
-    distinct = by_order.dropDuplicates(["order_id", "ingest_ts"])
+    apart.  Re-sends collapse map-side first; the window then sees each
+    order's few distinct events."""
+    distinct = events.select("order_id", "order_ts", "ingest_ts").dropDuplicates(["order_id", "ingest_ts"])
     first = F.min("ingest_ts").over(Window.partitionBy("order_id"))
     lag_us = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("ingest_ts"))
     hour = 3600 * 1_000_000

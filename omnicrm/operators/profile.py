@@ -6,7 +6,7 @@ into one row per column with ``stack``; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,11 +87,14 @@ def describe_numeric(df: DataFrame, columns=MEASURE_COLUMNS) -> DataFrame:
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
     """Distinct rows with their copy count and the number of distinct rows of
-    their customer.  Hash-partitioning on ``master_id`` once serves both the
-    row grouping and the per-customer window, so there is a single shuffle."""
+    their customer.  Copies collapse map-side before any shuffle, so even one
+    row repeated a third of the table costs one row per partition; the
+    per-customer version count is a second partial aggregation joined back
+    on the customer, where adaptive execution splits a hot customer."""
     cols = list(SNAPSHOT_COLUMNS)
-    distinct = df.repartition("master_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
-    return distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("master_id")))
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    versions = distinct.groupBy(F.col("master_id").alias("_mid")).agg(F.count(F.lit(1)).alias("_versions"))
+    return distinct.join(versions, distinct["master_id"].eqNullSafe(versions["_mid"]), "left").drop("_mid")
 
 
 def deduplicate_snapshot(df: DataFrame) -> DataFrame:
