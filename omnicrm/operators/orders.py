@@ -166,11 +166,12 @@ def daily_channel_revenue(completed: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_customers(completed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per day and channel (HyperLogLog++, relative
-    standard deviation ``rsd``); mergeable sketches, independent of order."""
+def approx_daily_active_customers(completed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per day and channel from mergeable HyperLogLog
+    sketches (2^14 buckets: relative standard error about 0.8%, and exact while a
+    group is small), independent of row order and partitioning."""
     return completed.groupBy("order_date", "order_channel").agg(
-        F.approx_count_distinct("master_id", rsd).alias("n_customers_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("master_id", lg_config_k)).alias("n_customers_approx")
     )
 
 
