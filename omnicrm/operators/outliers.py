@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicrm.operators.quantiles import APPROX_ACCURACY, interpolated_quantiles
+from omnicrm.operators.quantiles import APPROX_ACCURACY, interpolated_quantiles_many
 from omnicrm.sources.snapshot import MEASURE_COLUMNS
 
 LOW_PROB = 0.01
@@ -44,13 +44,10 @@ class Fence:
 def compute_fences(
     df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS, *, low: float = LOW_PROB, high: float = HIGH_PROB
 ) -> list[Fence]:
-    """Exact fences of each column over all rows, nulls skipped."""
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-    fences = []
-    for c in columns:
-        _, (ql, qh) = interpolated_quantiles(df, c, [low, high], n=counts[c])
-        fences.append(Fence(c, ql, qh))
-    return fences
+    """Exact fences of each column over all rows, nulls skipped; all columns
+    share the same Spark jobs."""
+    qs = interpolated_quantiles_many(df, [low, high], list(columns))
+    return [Fence(c, *qs[c]) for c in columns]
 
 
 def approx_fences(

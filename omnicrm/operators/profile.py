@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from omnicrm.functions.dates import is_bad_date, is_blank, try_parse_date
-from omnicrm.operators.quantiles import interpolated_quantiles
+from omnicrm.operators.quantiles import interpolated_quantiles_many
 from omnicrm.sources.snapshot import COUNT_COLUMNS, MEASURE_COLUMNS, SNAPSHOT_COLUMNS
 
 
@@ -72,12 +72,12 @@ def describe_numeric(df: DataFrame, columns=MEASURE_COLUMNS) -> DataFrame:
             )
         ]
     ).first()
+    quartiles = interpolated_quantiles_many(df, [0.25, 0.5, 0.75], cols, counts={c: moments[f"n{i}"] for i, c in enumerate(cols)})
     rows = []
     for i, c in enumerate(cols):
         n = moments[f"n{i}"]
-        _, qs = interpolated_quantiles(df, c, [0.25, 0.5, 0.75], n=n)
         std = moments[f"std{i}"] if n >= 2 else None
-        rows.append((c, n, moments[f"mean{i}"], std, moments[f"min{i}"], *qs, moments[f"max{i}"]))
+        rows.append((c, n, moments[f"mean{i}"], std, moments[f"min{i}"], *quartiles[c], moments[f"max{i}"]))
     schema = (
         "column_name string, count bigint, mean double, std double, min double, p25 double, "
         "p50 double, p75 double, max double"

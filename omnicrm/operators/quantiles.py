@@ -43,19 +43,25 @@ def _lit(value) -> Column:
 
 @dataclass
 class _Band:
+    column: str
     lo: object  # exclusive lower bound, None for unbounded
     hi: object  # exclusive upper bound, None for unbounded
     below: int  # rows with value <= lo
     size: int  # rows strictly between lo and hi
 
-    def cond(self, c: Column) -> Column:
-        cond = F.lit(True)
+    def cond(self) -> Column:
+        c = F.col(self.column)
+        cond = c.isNotNull()
         if self.lo is not None:
             cond = cond & (c > _lit(self.lo))
         if self.hi is not None:
             cond = cond & (c < _lit(self.hi))
         return cond
 
+    @property
+    def key(self):
+        return (self.column, self.lo, self.hi)
+
 
 def order_statistics(
     df: DataFrame,
@@ -69,43 +75,62 @@ def order_statistics(
 
     Exact.  Returns a dict from position to value, in the column's own type.
     """
-    c = F.col(value)
-    data = df.select(c).where(c.isNotNull())
-    if n is None:
-        n = data.count()
-    wanted = sorted(set(int(p) for p in positions))
-    for p in wanted:
-        if p < 0 or p >= n:
-            raise ValueError(f"position {p} outside 0..{n - 1}")
-    bands = {p: _Band(None, None, 0, n) for p in wanted}
-    found: dict[int, object] = {}
+    counts = None if n is None else {value: n}
+    return order_statistics_many(df, {value: positions}, counts=counts, band_limit=band_limit)[value]
+
+
+def order_statistics_many(
+    df: DataFrame,
+    positions: dict[str, Sequence[int]],
+    *,
+    counts: dict[str, int] | None = None,
+    band_limit: int = DEFAULT_BAND_LIMIT,
+) -> dict[str, dict[int, object]]:
+    """Order statistics of several columns at once: every narrowing round and
+    the final band sorts serve all columns in the same Spark jobs."""
+    columns = list(positions)
+    data = df.select(*columns)
+    if counts is None or any(c not in counts for c in columns):
+        row = data.agg(*[F.count(c).alias(c) for c in columns]).first()
+        counts = {c: row[c] for c in columns}
+    bands: dict[tuple, _Band] = {}
+    for c in columns:
+        for p in sorted(set(int(p) for p in positions[c])):
+            if p < 0 or p >= counts[c]:
+                raise ValueError(f"position {p} of {c} outside 0..{counts[c] - 1}")
+            bands[(c, p)] = _Band(c, None, None, 0, counts[c])
+    found: dict[tuple, object] = {}
     for _ in range(_MAX_ROUNDS):
-        pending = [p for p in wanted if p not in found]
-        small = [p for p in pending if bands[p].size <= band_limit]
+        pending = [k for k in bands if k not in found]
+        small = [k for k in pending if bands[k].size <= band_limit]
         if small:
-            found.update(_pick_in_bands(data, c, {p: bands[p] for p in small}))
-        large = [p for p in pending if p not in small]
+            found.update(_pick_in_bands(data, {k: bands[k] for k in small}))
+        large = [k for k in pending if k not in small]
         if not large:
-            return found
-        bands.update(_narrow(data, c, {p: bands[p] for p in large}, found))
-    raise RuntimeError(f"order statistics of {value} did not converge")
+            out: dict[str, dict[int, object]] = {c: {} for c in columns}
+            for (c, p), v in found.items():
+                out[c][p] = v
+            return out
+        bands.update(_narrow(data, {k: bands[k] for k in large}, found))
+    raise RuntimeError(f"order statistics of {columns} did not converge")
 
 
-def _narrow(data: DataFrame, c: Column, bands: dict[int, _Band], found: dict[int, object]) -> dict[int, _Band]:
+def _narrow(data: DataFrame, bands: dict[tuple, _Band], found: dict[tuple, object]) -> dict[tuple, _Band]:
     """One narrowing round; records resolved positions in ``found`` and
     returns the narrower bands of the others."""
     delta = 3.0 / APPROX_ACCURACY
     probes = []
-    for p, b in bands.items():
+    for (_, p), b in bands.items():
         rel = (p - b.below) / max(b.size - 1, 1)
         fr = [max(0.0, rel - delta), min(1.0, rel + delta)]
-        probes.append(F.percentile_approx(F.when(b.cond(c), c), fr, APPROX_ACCURACY))
+        probes.append(F.percentile_approx(F.when(b.cond(), F.col(b.column)), fr, APPROX_ACCURACY))
     approx = data.agg(*probes).first()
     cuts = {}
     counts = []
-    for (p, _), got in zip(bands.items(), approx):
+    for (key, b), got in zip(bands.items(), approx):
         lo, hi = got[0], got[1]
-        cuts[p] = (lo, hi)
+        cuts[key] = (lo, hi)
+        c = F.col(b.column)
         counts += [
             F.count_if(c < _lit(lo)),
             F.count_if(c <= _lit(lo)),
@@ -113,46 +138,55 @@ def _narrow(data: DataFrame, c: Column, bands: dict[int, _Band], found: dict[int
             F.count_if(c <= _lit(hi)),
         ]
     got_counts = data.agg(*counts).first()
-    for i, (p, b) in enumerate(bands.items()):
-        lo, hi = cuts[p]
+    for i, (key, b) in enumerate(bands.items()):
+        p = key[1]
+        lo, hi = cuts[key]
         lt_lo, le_lo, lt_hi, le_hi = got_counts[4 * i : 4 * i + 4]
         if lt_lo <= p < le_lo:
-            found[p] = lo
+            found[key] = lo
         elif lt_hi <= p < le_hi:
-            found[p] = hi
+            found[key] = hi
         elif p < lt_lo:
-            bands[p] = _Band(b.lo, lo, b.below, lt_lo - b.below)
+            bands[key] = _Band(b.column, b.lo, lo, b.below, lt_lo - b.below)
         elif le_lo <= p < lt_hi:
-            bands[p] = _Band(lo, hi, le_lo, lt_hi - le_lo)
+            bands[key] = _Band(b.column, lo, hi, le_lo, lt_hi - le_lo)
         else:
-            bands[p] = _Band(hi, b.hi, le_hi, b.below + b.size - le_hi)
-    return {p: b for p, b in bands.items() if p not in found}
-
-
-def _pick_in_bands(data: DataFrame, c: Column, bands: dict[int, _Band]) -> dict[int, object]:
-    """Sort each small band on its own and read the wanted positions."""
-    distinct: list[_Band] = []
-    band_of: dict[int, int] = {}
-    for p, b in bands.items():
-        for i, seen in enumerate(distinct):
-            if (seen.lo, seen.hi) == (b.lo, b.hi):
-                band_of[p] = i
-                break
-        else:
-            band_of[p] = len(distinct)
-            distinct.append(b)
-    stride = max(b.size for b in distinct) + 1
-    tags = F.array(*[F.when(b.cond(c), F.lit(i)) for i, b in enumerate(distinct)])
-    tagged = data.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_band"), c.alias("_v"))
+            bands[key] = _Band(b.column, hi, b.hi, le_hi, b.below + b.size - le_hi)
+    return {k: b for k, b in bands.items() if k not in found}
+
+
+def _pick_in_bands(data: DataFrame, bands: dict[tuple, _Band]) -> dict[tuple, object]:
+    """Sort each small band on its own and read the wanted positions.
+
+    Rows are tagged with every band they fall in; the sort key is a struct
+    holding only the band's own column, so bands of different columns (and
+    types) share one window."""
+    distinct: dict[tuple, int] = {}
+    band_list: list[_Band] = []
+    for b in bands.values():
+        if b.key not in distinct:
+            distinct[b.key] = len(band_list)
+            band_list.append(b)
+    columns = list(dict.fromkeys(b.column for b in band_list))
+    stride = max(b.size for b in band_list) + 1
+    tags = F.array(*[F.when(b.cond(), F.lit(i)) for i, b in enumerate(band_list)])
+    owner = F.array(*[F.lit(columns.index(b.column)) for b in band_list])
+    tagged = data.select(*columns, F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_band"))
+    own = F.element_at(owner, F.col("_band") + 1)
+    sort_key = F.struct(*[F.when(own == F.lit(j), F.col(c)).alias(c) for j, c in enumerate(columns)])
     w = Window.partitionBy("_band").orderBy("_v")
-    keys = {band_of[p] * stride + (p - distinct[band_of[p]].below + 1): p for p in bands}
+    keys = {}
+    for key, b in bands.items():
+        i = distinct[b.key]
+        keys[i * stride + (key[1] - b.below + 1)] = key
     rows = (
-        tagged.withColumn("_key", F.col("_band") * F.lit(stride) + F.row_number().over(w))
+        tagged.select("_band", sort_key.alias("_v"))
+        .withColumn("_key", F.col("_band") * F.lit(stride) + F.row_number().over(w))
         .where(F.col("_key").isin(list(keys)))
         .select("_key", "_v")
         .collect()
     )
-    return {keys[r["_key"]]: r["_v"] for r in rows}
+    return {keys[r["_key"]]: r["_v"][keys[r["_key"]][0]] for r in rows}
 
 
 # ---------------------------------------------------------------------------
@@ -170,29 +204,55 @@ def _interpolate(lo, hi, frac: Fraction) -> Fraction:
     return lo_f + frac * (hi_f - lo_f)
 
 
-def interpolated_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float | Fraction], *, n: int | None = None
-) -> tuple[int, list[float | None]]:
-    """``Q(p)`` for each probability, over the non-null values; ``(n, qs)``."""
-    c = F.col(value)
-    if n is None:
-        n = df.where(c.isNotNull()).count()
-    if n == 0:
-        return 0, [None for _ in probs]
-    fracs = [Fraction(p).limit_denominator(10**9) if not isinstance(p, Fraction) else p for p in probs]
+def _needed_positions(n: int, fracs) -> tuple[list, set]:
     pairs = [_position_pair(p, n) for p in fracs]
     positions = set()
     for i, frac in pairs:
         positions.add(i)
         if frac and i + 1 < n:
             positions.add(i + 1)
-    stats = order_statistics(df, value, sorted(positions), n=n)
-    out = []
-    for i, frac in pairs:
-        lo = stats[i]
-        hi = stats[i + 1] if frac and i + 1 < n else lo
-        out.append(float(_interpolate(lo, hi, frac)))
-    return n, out
+    return pairs, positions
+
+
+def _as_fraction(p) -> Fraction:
+    return p if isinstance(p, Fraction) else Fraction(p).limit_denominator(10**9)
+
+
+def interpolated_quantiles_many(
+    df: DataFrame, probs: Sequence[float | Fraction], columns: Sequence[str], *, counts: dict[str, int] | None = None
+) -> dict[str, list[float | None]]:
+    """``Q(p)`` for each probability and column, all columns in the same jobs."""
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+        counts = {c: row[c] for c in columns}
+    fracs = [_as_fraction(p) for p in probs]
+    plans, wanted = {}, {}
+    for c in columns:
+        if counts[c]:
+            plans[c], wanted[c] = _needed_positions(counts[c], fracs)
+    stats = order_statistics_many(df, wanted, counts=counts) if wanted else {}
+    out = {}
+    for c in columns:
+        if not counts[c]:
+            out[c] = [None for _ in probs]
+            continue
+        n = counts[c]
+        values = []
+        for i, frac in plans[c]:
+            lo = stats[c][i]
+            hi = stats[c][i + 1] if frac and i + 1 < n else lo
+            values.append(float(_interpolate(lo, hi, frac)))
+        out[c] = values
+    return out
+
+
+def interpolated_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float | Fraction], *, n: int | None = None
+) -> tuple[int, list[float | None]]:
+    """``Q(p)`` for each probability, over the non-null values; ``(n, qs)``."""
+    if n is None:
+        n = df.where(F.col(value).isNotNull()).count()
+    return n, interpolated_quantiles_many(df, probs, [value], counts={value: n})[value]
 
 
 class DuplicateEdgesError(ValueError):
@@ -218,31 +278,45 @@ class QuantileEdges:
         return out
 
 
+def quantile_edges_many(
+    df: DataFrame, k: int, columns: Sequence[str], *, counts: dict[str, int] | None = None, strict: bool = True
+) -> dict[str, QuantileEdges]:
+    """Exact k-bin edges of several columns, all in the same Spark jobs.
+
+    With ``strict`` two equal edges raise ``DuplicateEdgesError``.
+    """
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+        counts = {c: row[c] for c in columns}
+    fracs = [Fraction(j, k) for j in range(k + 1)]
+    plans, wanted = {}, {}
+    for c in columns:
+        if counts[c]:
+            plans[c], wanted[c] = _needed_positions(counts[c], fracs)
+    stats = order_statistics_many(df, wanted, counts=counts) if wanted else {}
+    out = {}
+    for c in columns:
+        n = counts[c]
+        if not n:
+            out[c] = QuantileEdges(c, k, 0, (), (), False)
+            continue
+        pairs, st = plans[c], stats[c]
+        exact = [_interpolate(st[i], st[i + 1] if frac else st[i], frac) for i, frac in pairs]
+        duplicate = any(a == b for a, b in zip(exact, exact[1:]))
+        if duplicate and strict:
+            raise DuplicateEdgesError(f"{k}-bin quantile edges of {c} are not distinct: {[float(e) for e in exact]}")
+        cuts = tuple(st[pairs[j][0]] for j in range(1, k))
+        out[c] = QuantileEdges(c, k, n, tuple(float(e) for e in exact), cuts, duplicate)
+    return out
+
+
 def quantile_edges(df: DataFrame, value: str, k: int, *, n: int | None = None, strict: bool = True) -> QuantileEdges:
     """Exact k-bin edges of the non-null values of ``value``.
 
     With ``strict`` two equal edges raise ``DuplicateEdgesError``.
     """
-    c = F.col(value)
-    if n is None:
-        n = df.where(c.isNotNull()).count()
-    if n == 0:
-        return QuantileEdges(value, k, 0, (), (), False)
-    pairs = [_position_pair(Fraction(j, k), n) for j in range(k + 1)]
-    positions = set()
-    for i, frac in pairs:
-        positions.add(i)
-        if frac:
-            positions.add(i + 1)
-    stats = order_statistics(df, value, sorted(positions), n=n)
-    exact = [_interpolate(stats[i], stats[i + 1] if frac else stats[i], frac) for i, frac in pairs]
-    duplicate = any(a == b for a, b in zip(exact, exact[1:]))
-    if duplicate and strict:
-        raise DuplicateEdgesError(
-            f"{k}-bin quantile edges of {value} are not distinct: {[float(e) for e in exact]}"
-        )
-    cuts = tuple(stats[pairs[j][0]] for j in range(1, k))
-    return QuantileEdges(value, k, n, tuple(float(e) for e in exact), cuts, duplicate)
+    counts = None if n is None else {value: n}
+    return quantile_edges_many(df, k, [value], counts=counts, strict=strict)[value]
 
 
 def quantile_bin(df: DataFrame, value: str, labels: Sequence, *, out: str = "bin", label_out: str = "label") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from omnicrm.operators.prepare import analysis_date
-from omnicrm.operators.quantiles import global_rank, quantile_edges
+from omnicrm.operators.quantiles import global_rank, quantile_edges, quantile_edges_many
 from omnicrm.sources.snapshot import MONEY
 from omnicrm.storage import durable
 
@@ -144,8 +144,9 @@ def rfm_scores(metrics: DataFrame, *, strict: bool = True) -> DataFrame:
     """
     metrics = durable(metrics)
     counts = _counts(metrics)
-    rec = recency_score_column(metrics, n=counts["recency"], strict=strict)
-    mon = monetary_score_column(metrics, n=counts["monetary"], strict=strict)
+    edges = quantile_edges_many(metrics, 5, ["recency", "monetary"], counts=counts, strict=strict)
+    rec = None if edges["recency"].duplicate else F.lit(6) - edges["recency"].bin(F.col("recency"))
+    mon = None if edges["monetary"].duplicate else edges["monetary"].bin(F.col("monetary"))
     ranked = with_frequency_rank(metrics)
     null_int = F.lit(None).cast(T.IntegerType())
     scored = ranked.select(

@@ -11,6 +11,7 @@ the session has one, else an ``omnicrm`` folder in the session's warehouse.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "omnicrm.output.dir"
@@ -38,9 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the cut plan."""
+    """Materialise ``df`` with a reliable checkpoint and return the cut plan.
+
+    The rows are persisted first so that writing the checkpoint files reads
+    them back instead of computing the plan a second time; the cache is
+    released once the checkpoint exists.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def output_root(spark: SparkSession) -> str:
