@@ -210,3 +210,49 @@ def population_purchase_forecast(features: DataFrame, purchase: PurchaseModel, w
             )
         )
     return sums.select(F.inline(F.array(*parts)))
+
+
+# Win-back audience: the two highest value tiers.
+WIN_BACK_TIERS = ("A", "B")
+WIN_BACK_MAX_P_ALIVE = 0.5
+
+
+def win_back_audience(
+    forecast: DataFrame,
+    purchase: PurchaseModel,
+    tiers: tuple[str, ...] = WIN_BACK_TIERS,
+    max_p_alive: float = WIN_BACK_MAX_P_ALIVE,
+) -> DataFrame:
+    """High-value customers the purchase model thinks are slipping away:
+    those of the given tiers whose probability of still being an active buyer
+    is strictly below ``max_p_alive``.  A row-wise filter over the forecast;
+    customers the model cannot score (no probability) are left out."""
+    x, t, Tw = (F.col(c) for c in ("frequency", "recency_cltv_weekly", "T_weekly"))
+    scored = forecast.where(F.col("cltv_segment").isin(list(tiers))).select(
+        "customer_id", "cltv_segment", "cltv", "exp_sales_6_month",
+        probability_alive(purchase, x, t, Tw).alias("p_alive"),
+    )
+    return scored.where(F.col("p_alive") < F.lit(float(max_p_alive)))
+
+
+def segment_value_forecast(scorecard: DataFrame) -> DataFrame:
+    """Per RFM segment: customers and their share of the base, total
+    six-month expected sales and lifetime value, and the segment's share of
+    the total value.  Shares are taken over the aggregated segments (ten rows
+    at most), never over customer rows."""
+    per_segment = scorecard.where(F.col("segment").isNotNull()).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("exp_sales_6_month").alias("total_exp_sales_6_month"),
+        F.sum("cltv").alias("total_cltv"),
+        F.avg("cltv").alias("mean_cltv"),
+    )
+    everyone = Window.partitionBy()
+    return per_segment.select(
+        "segment",
+        "n_customers",
+        (F.col("n_customers") / F.sum("n_customers").over(everyone)).alias("customer_share"),
+        "total_exp_sales_6_month",
+        "total_cltv",
+        "mean_cltv",
+        F.try_divide(F.col("total_cltv"), F.sum("total_cltv").over(everyone)).alias("value_share"),
+    )

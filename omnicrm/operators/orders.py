@@ -313,25 +313,66 @@ def cohort_retention(completed: DataFrame) -> DataFrame:
     """Customers of each first-purchase month active in each later month."""
     active = completed.select("master_id", F.trunc("order_date", "month").alias("month")).distinct()
     cohorts = active.groupBy("master_id").agg(F.min("month").alias("cohort_month"))
+    return _retention_grid(completed, active, cohorts, [])
+
+
+def store_cohort_retention(completed: DataFrame, stores: DataFrame) -> DataFrame:
+    """Monthly cohort retention split by the store of each customer's first
+    purchase, to compare how well stores bring first-time buyers back.
+
+    A customer's first purchase is its earliest completed order (ties on the
+    order time broken by order id); customers whose first purchase was online,
+    or in an offline order without a store, belong to no store cohort.  Their
+    later purchases count through any channel.  Store attributes come from the
+    store list; stores missing from it keep their id with empty attributes.
+    """
+    first = completed.groupBy("master_id").agg(
+        F.min_by(
+            F.struct("order_channel", "store_id", "order_date"), F.struct("order_ts", "order_id")
+        ).alias("_first"),
+    )
+    cohorts = first.where(
+        (F.col("_first.order_channel") == F.lit(OFFLINE)) & F.col("_first.store_id").isNotNull()
+    ).select(
+        "master_id",
+        F.col("_first.store_id").alias("first_store_id"),
+        F.trunc(F.col("_first.order_date"), "month").alias("cohort_month"),
+    )
+    active = completed.select("master_id", F.trunc("order_date", "month").alias("month")).distinct()
+    grid = _retention_grid(completed, active, cohorts, ["first_store_id"])
+    dim = stores.select(F.col("store_id").alias("first_store_id"), "store_code", "city", "sales_region", "store_format")
+    return grid.join(dim, "first_store_id", "left").select(
+        "first_store_id", "store_code", "city", "sales_region", "store_format",
+        "cohort_month", "month_offset", "cohort_size", "active_customers", "retention",
+    )
+
+
+def _retention_grid(completed: DataFrame, active: DataFrame, cohorts: DataFrame, keys: list[str]) -> DataFrame:
+    """Every cohort (keys, cohort month) with every month offset up to the
+    latest order month, the cohort's size and how many of its customers
+    bought in that month."""
     last_month = completed.agg(F.trunc(F.max("order_date"), "month").alias("m")).first()["m"]
-    schema = "cohort_month date, month_offset int, cohort_size bigint, active_customers bigint, retention double"
+    key_schema = "".join(f"{k} bigint, " for k in keys)
+    schema = key_schema + "cohort_month date, month_offset int, cohort_size bigint, active_customers bigint, retention double"
     if last_month is None:
         return completed.sparkSession.createDataFrame([], schema)
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    sizes = cohorts.groupBy(*keys, "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     offsets = F.months_between(F.col("month"), F.col("cohort_month")).cast(T.IntegerType())
     activity = (
         active.join(cohorts, "master_id")
-        .groupBy("cohort_month", offsets.alias("month_offset"))
+        .groupBy(*keys, "cohort_month", offsets.alias("month_offset"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
     span = F.months_between(F.lit(last_month), F.col("cohort_month")).cast(T.IntegerType())
-    grid = sizes.select("cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("month_offset"))
-    return grid.join(activity, ["cohort_month", "month_offset"], "left").select(
+    grid = sizes.select(*keys, "cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("month_offset"))
+    active_customers = F.coalesce(F.col("active_customers"), F.lit(0))
+    return grid.join(activity, [*keys, "cohort_month", "month_offset"], "left").select(
+        *keys,
         "cohort_month",
         F.col("month_offset").cast(T.IntegerType()).alias("month_offset"),
         "cohort_size",
-        F.coalesce(F.col("active_customers"), F.lit(0)).cast(T.LongType()).alias("active_customers"),
-        (F.coalesce(F.col("active_customers"), F.lit(0)).cast(T.DoubleType()) / F.col("cohort_size")).alias("retention"),
+        active_customers.cast(T.LongType()).alias("active_customers"),
+        (active_customers.cast(T.DoubleType()) / F.col("cohort_size")).alias("retention"),
     )
 
 

@@ -81,6 +81,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.cohort_retention(_completed(spark, data_dir))
 
 
+def store_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return od.store_cohort_retention(_completed(spark, data_dir), tables.store_dim(spark, data_dir))
+
+
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return od.return_rates(_current(spark, data_dir))
 

@@ -473,3 +473,26 @@ def segment_value_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("monetary").cast(T.DoubleType()) / F.count(F.lit(1)).cast(T.DoubleType())).alias("mean_monetary"),
         F.avg("exp_sales_6_month").alias("mean_exp_sales_6_month"),
     )
+
+
+def segment_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month forecast value per RFM segment, for campaign budgets."""
+    return cl.segment_value_forecast(customer_scorecard_frame(spark, data_dir))
+
+
+def tier_retention_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the win-back audience (tier A and B customers unlikely to still
+    be buying) as CSV with each customer's tier, value and probability of
+    being alive, and return it."""
+    result = _forecast(spark, data_dir)
+    if result.purchase is None:
+        rows = spark.createDataFrame([], "customer_id string, cltv_segment string, cltv double, exp_sales_6_month double, p_alive double")
+    else:
+        rows = cl.win_back_audience(result.table, result.purchase)
+    path = output_path(spark, "tier_retention_audience")
+    rows.write.mode("overwrite").option("header", True).csv(path)
+    return (
+        spark.read.schema("customer_id string, cltv_segment string, cltv double, exp_sales_6_month double, p_alive double")
+        .option("header", True)
+        .csv(path)
+    )
