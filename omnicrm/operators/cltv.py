@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,6 +135,28 @@ class Forecast:
         )
 
 
+def fit_models(
+    features: DataFrame, *, purchase: PurchaseModel | None = None, spend: SpendModel | None = None
+) -> tuple[PurchaseModel, SpendModel]:
+    """Fit whichever of the two models is not given.
+
+    The fits are independent, so the spend fit is submitted from a second
+    thread while the purchase fit runs: each fit's step is a small
+    aggregation followed by driver-side arithmetic, and the two interleave on
+    the cluster instead of waiting for each other.
+    """
+    if purchase is not None and spend is not None:
+        return purchase, spend
+    if purchase is not None:
+        return purchase, fit_spend_model(features)
+    if spend is not None:
+        return fit_purchase_model(features), spend
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        spend_fit = pool.submit(fit_spend_model, features)
+        purchase = fit_purchase_model(features)
+        return purchase, spend_fit.result()
+
+
 def forecast_from_features(
     features: DataFrame,
     *,
@@ -149,10 +172,8 @@ def forecast_from_features(
     and the final table all read them.
     """
     features = durable(features)
-    if fit and purchase is None:
-        purchase = fit_purchase_model(features)
-    if fit and spend is None:
-        spend = fit_spend_model(features)
+    if fit:
+        purchase, spend = fit_models(features, purchase=purchase, spend=spend)
     scored = durable(score_customers(features, purchase, spend, with_alive=with_alive))
     table = add_tiers(scored).select(*columns)
     return Forecast(table, purchase, spend)

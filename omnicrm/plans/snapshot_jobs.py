@@ -324,7 +324,7 @@ def fit_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str):
     features = _features(spark, data_dir)
-    return features, fit_purchase_models(features)[None], fit_spend_models(features)[None]
+    return features, *cl.fit_models(features)
 
 
 def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def cltv_scoring_with_saved_models(spark: SparkSession, data_dir: str, parameter
     features = _features(spark, data_dir)
     if parameters_path is None:
         parameters_path = output_path(spark, "cltv_scoring_with_saved_models", "parameters")
-        save_models(spark, parameters_path, fit_purchase_models(features)[None], fit_spend_models(features)[None])
+        save_models(spark, parameters_path, *cl.fit_models(features))
     purchase, spend = load_models(spark, parameters_path)
     result = cl.forecast_from_features(features, purchase=purchase, spend=spend, fit=False)
     path = output_path(spark, "cltv_scoring_with_saved_models", "table")
