@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -416,7 +417,7 @@ def fit_models_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A customer belongs to a channel when all its rows carry that same non-null
     channel.  Fences are those of the whole table.  All channels are fitted in
-    the same Spark jobs.
+    the same Spark jobs, and the spend fits run alongside the purchase fits.
     """
     raw = _raw(spark, data_dir)
     channel = raw.groupBy("master_id").agg(
@@ -427,8 +428,10 @@ def fit_models_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("master_id").alias("customer_id"), F.col("_lo").alias("order_channel")
     )
     features = durable(cl.capped_features(raw).join(channel, "customer_id"))
-    purchase = fit_purchase_models(features, by="order_channel")
-    spend = fit_spend_models(features, by="order_channel")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        spend_fits = pool.submit(fit_spend_models, features, by="order_channel")
+        purchase = fit_purchase_models(features, by="order_channel")
+        spend = spend_fits.result()
     rows = []
     for ch in sorted(set(purchase) | set(spend), key=lambda c: (c is None, c)):
         if ch is None:
