@@ -61,6 +61,53 @@ def rfm_metrics(prepared: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     )
 
 
+def segment_channel_mix(prepared: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per RFM segment: how its customers' orders and spend split between the
+    online and offline channels, to choose where a segment's campaign runs.
+
+    Channel sums cover the snapshot rows whose online and offline parts are
+    both present -- the rows whose totals the segment scores count -- so each
+    segment's online plus offline orders equal the sum of its frequencies.
+    Both inputs are grouped by customer before the join, so the join is
+    one-to-one and a customer exported many times costs one row.
+    """
+    both = F.col("order_num_total_ever_online").isNotNull() & F.col("order_num_total_ever_offline").isNotNull()
+    money = F.col("customer_value_total_ever_online").isNotNull() & F.col("customer_value_total_ever_offline").isNotNull()
+    per_customer = prepared.where(F.col("master_id").isNotNull()).groupBy(F.col("master_id").alias("customer_id")).agg(
+        F.sum(F.when(both, F.col("order_num_total_ever_online"))).alias("_on_orders"),
+        F.sum(F.when(both, F.col("order_num_total_ever_offline"))).alias("_off_orders"),
+        F.sum(F.when(money, F.col("customer_value_total_ever_online"))).alias("_on_spend"),
+        F.sum(F.when(money, F.col("customer_value_total_ever_offline"))).alias("_off_spend"),
+    )
+    joined = scored.where(F.col("segment").isNotNull()).select("customer_id", "segment").join(per_customer, "customer_id")
+    on_orders = F.coalesce(F.sum("_on_orders"), F.lit(0)).cast(T.LongType())
+    off_orders = F.coalesce(F.sum("_off_orders"), F.lit(0)).cast(T.LongType())
+    # Segment totals keep the exact money scale with room for a whole base.
+    on_spend = F.coalesce(F.sum("_on_spend"), F.lit(0)).cast(T.DecimalType(28, 2))
+    off_spend = F.coalesce(F.sum("_off_spend"), F.lit(0)).cast(T.DecimalType(28, 2))
+    per_segment = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        on_orders.alias("online_orders"),
+        off_orders.alias("offline_orders"),
+        on_spend.alias("online_spend"),
+        off_spend.alias("offline_spend"),
+    )
+    return per_segment.select(
+        "segment",
+        "n_customers",
+        "online_orders",
+        "offline_orders",
+        F.try_divide(
+            F.col("online_orders").cast(T.DoubleType()), (F.col("online_orders") + F.col("offline_orders")).cast(T.DoubleType())
+        ).alias("online_order_share"),
+        "online_spend",
+        "offline_spend",
+        F.try_divide(
+            F.col("online_spend").cast(T.DoubleType()), (F.col("online_spend") + F.col("offline_spend")).cast(T.DoubleType())
+        ).alias("online_spend_share"),
+    )
+
+
 def _counts(metrics: DataFrame) -> dict[str, int]:
     row = metrics.agg(
         F.count("recency").alias("recency"), F.count("frequency").alias("frequency"), F.count("monetary").alias("monetary")

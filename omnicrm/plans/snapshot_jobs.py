@@ -499,3 +499,8 @@ def tier_retention_audience(spark: SparkSession, data_dir: str) -> DataFrame:
         .option("header", True)
         .csv(path)
     )
+
+
+def segment_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online and offline split of orders and spend per RFM segment."""
+    return rf.segment_channel_mix(_prepared(spark, data_dir), _rfm(spark, data_dir))

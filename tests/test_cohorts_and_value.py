@@ -1,5 +1,5 @@
-"""Store cohort retention against brute-force counting, and the
-segment value and win-back reports against direct computation."""
+"""Store cohort retention against brute-force counting, and the segment
+value, channel mix and win-back reports against direct computation."""
 
 import datetime as dt
 from collections import defaultdict
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from omnicrm.operators import cltv as cl
 from omnicrm.operators import orders as od
+from omnicrm.operators import prepare, rfm
 from omnicrm.operators.models import PurchaseModel, probability_alive
 from omnicrm.sources import tables
 
@@ -129,3 +130,41 @@ def test_win_back_audience_is_threshold_filter(spark):
     got = {r["customer_id"] for r in cl.win_back_audience(forecast, model).collect()}
     assert got == expected
     assert "a" in got and "b" not in got
+
+
+def test_segment_channel_mix_adds_up_to_segment_totals(spark, sf0001):
+    prepared = prepare.prepare_customers(tables.snapshot(spark, sf0001))
+    scored = rfm.rfm_segmentation(prepared)
+    mix = {r["segment"]: r for r in rfm.segment_channel_mix(prepared, scored).collect()}
+    totals = {
+        r["segment"]: r
+        for r in scored.groupBy("segment").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("frequency").alias("orders"), F.sum("monetary").alias("spend")
+        ).collect()
+    }
+    assert set(mix) == set(totals)
+    for seg, row in mix.items():
+        assert row["n_customers"] == totals[seg]["n"]
+        assert row["online_orders"] + row["offline_orders"] == totals[seg]["orders"]
+        assert row["online_spend"] + row["offline_spend"] == totals[seg]["spend"]
+        assert 0.0 <= row["online_order_share"] <= 1.0
+
+
+def test_segment_channel_mix_counts_repeated_customers_once(spark):
+    # Snapshot rows made up for the test: customer "a" exported twice, one
+    # row with a missing online count.
+    prepared = spark.createDataFrame(
+        [("a", 2, 1, 20.0, 10.0), ("a", 1, 0, 5.0, 0.0), ("b", None, 3, 1.0, 30.0)],
+        "master_id string, order_num_total_ever_online long, order_num_total_ever_offline long, "
+        "customer_value_total_ever_online double, customer_value_total_ever_offline double",
+    ).selectExpr(
+        "master_id", "order_num_total_ever_online", "order_num_total_ever_offline",
+        "cast(customer_value_total_ever_online as decimal(18,2)) as customer_value_total_ever_online",
+        "cast(customer_value_total_ever_offline as decimal(18,2)) as customer_value_total_ever_offline",
+    )
+    scored = spark.createDataFrame([("a", "champions"), ("b", "champions")], "customer_id string, segment string")
+    (row,) = rfm.segment_channel_mix(prepared, scored).collect()
+    assert row["n_customers"] == 2
+    assert (row["online_orders"], row["offline_orders"]) == (3, 1)
+    assert float(row["online_spend"]) == 26.0 and float(row["offline_spend"]) == 40.0
+    assert row["online_order_share"] == pytest.approx(0.75)
