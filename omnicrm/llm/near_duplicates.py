@@ -7,11 +7,19 @@ distance to a vantage point.  By the triangle inequality a pair within the
 radius can only be parted by a split if both lie close to its boundary, so
 besides its own shard a fingerprint visits just the shards whose boundary it is
 near.  The same tree, grown deeper, prunes the search inside each shard.
+
+Distances between unrelated fingerprints crowd around 32, so with the whole
+radius nearly every one would be close to nearly every boundary.  The bits are
+therefore dealt into parts with a tree each: two fingerprints at most ``radius``
+bits apart differ in at most ``radius // parts`` bits of some part, and that
+small radius keeps the overlap of shards small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +34,7 @@ from omnicrm.storage import durable
 SEED = 42
 #: Fingerprints in a shard, in a leaf of its tree, and in the sample that sets the thresholds.
 SHARD_SIZE, LEAF_SIZE, SAMPLE_SIZE = 16_384, 256, 20_000
-MIN_SHARDS = 64
+MIN_SHARDS = 32
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -62,79 +70,100 @@ def simhash_fingerprints(docs: DataFrame, *, shingle_words: int = 4, id: str = "
     return rows.mapInArrow(scan, f"id {kind}, fingerprint long").withColumnRenamed("id", id)
 
 
-def distance(points: np.ndarray, to: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(points ^ to).astype(np.int16)
+@dataclass
+class VantageTree:
+    """A complete tree over one part of the fingerprints' bits.
 
+    Node ``n`` has children ``2n + 1`` (within its threshold) and ``2n + 2``.
+    ``radius`` is the distance on these bits up to which pairs are kept together.
+    """
 
-def grow_tree(points: np.ndarray, depth: int, seed: int = SEED) -> list[tuple[np.uint64, int]]:
-    """Vantage point and threshold of each node of a complete tree of the given
-    depth, node ``n`` having children ``2n + 1`` (within) and ``2n + 2``."""
-    vantage = np.random.default_rng(seed).integers(0, 2**64, 2**depth - 1, np.uint64)
-    parts, tree = [points], []
-    for node, point in enumerate(vantage):
-        apart = distance(parts[node], point)
-        threshold = int(np.median(apart)) if len(apart) else 32
-        tree.append((point, threshold))
+    bits: np.uint64
+    radius: int
+    nodes: list[tuple[np.uint64, int]]
+
+    def distance(self, points: np.ndarray, to: np.uint64) -> np.ndarray:
+        return np.bitwise_count((points ^ to) & self.bits).astype(np.int16)
+
+    def walk(self, points: np.ndarray, *, guests: bool = False) -> Iterator[tuple[int, np.ndarray, bool]]:
+        """Where points go: (leaf, positions in ``points``, whether they visit).
+
+        Each point lives in one leaf.  It visits every later leaf that may hold
+        a point within the radius, so the points of such a pair meet.
+        ``guests`` live elsewhere and only visit.
+        """
+        stack = [(0, np.arange(len(points)), guests)]
+        while stack:
+            node, rows, visit = stack.pop()
+            if not len(rows):
+                continue
+            if node >= len(self.nodes):
+                yield node - len(self.nodes), rows, visit
+                continue
+            vantage, threshold = self.nodes[node]
+            apart = self.distance(points[rows], vantage)
+            inner, near_outer = apart <= threshold, apart > threshold - self.radius
+            if visit:
+                stack += [(2 * node + 1, rows[apart <= threshold + self.radius], True), (2 * node + 2, rows[near_outer], True)]
+            else:
+                stack += [(2 * node + 1, rows[inner], False), (2 * node + 2, rows[~inner], False)]
+                stack.append((2 * node + 2, rows[inner & near_outer], True))
+
+
+def grow_tree(points: np.ndarray, depth: int, bits: np.uint64, radius: int, seed: int = SEED) -> VantageTree:
+    """A tree of the given depth with random vantage points and median distances as thresholds."""
+    tree = VantageTree(bits, radius, [])
+    parts = [points]
+    for node, vantage in enumerate(np.random.default_rng(seed).integers(0, 2**64, 2**depth - 1, np.uint64)):
+        apart = tree.distance(parts[node], vantage)
+        threshold = int(np.median(apart)) if len(apart) else int(np.bitwise_count(bits)) // 2
+        tree.nodes.append((vantage, threshold))
         parts += [parts[node][apart <= threshold], parts[node][apart > threshold]]
     return tree
 
 
-def walk(tree: list, points: np.ndarray, radius: int, *, guests: bool = False) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """Where points go in the tree: (leaf, positions in ``points``, whether they visit).
+def parts_of_bits(radius: int) -> list[np.uint64]:
+    """Masks that deal the 64 bits into enough parts for a radius of one bit, or none, in some part."""
+    parts = radius // 2 + 1
+    return [np.uint64(sum(1 << bit for bit in range(first, 64, parts))) for first in range(parts)]
 
-    Each point lives in one leaf.  It visits every later leaf that may hold a
-    point within the radius, so each such pair meets exactly once.  ``guests``
-    live elsewhere and only visit.
-    """
-    stack = [(0, np.arange(len(points)), guests)]
-    while stack:
-        node, rows, visit = stack.pop()
-        if not len(rows):
-            continue
-        if node >= len(tree):
-            yield node - len(tree), rows, visit
-            continue
-        point, threshold = tree[node]
-        apart = distance(points[rows], point)
-        crossing = apart > threshold - radius
-        if visit:
-            stack += [(2 * node + 1, rows[apart <= threshold + radius], True), (2 * node + 2, rows[crossing], True)]
-        else:
-            inner = apart <= threshold
-            stack += [(2 * node + 1, rows[inner], False), (2 * node + 2, rows[~inner], False)]
-            stack.append((2 * node + 2, rows[inner & crossing], True))
-
-
-def close_links(home: np.ndarray, guests: np.ndarray, names: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+
+def close_links(home: np.ndarray, guests: np.ndarray, names: np.ndarray, radius: int, bits: np.uint64, part_radius: int) -> tuple:
     """Link all points within the radius of each other, as a spanning forest.
 
     ``home`` points are compared with each other and with the ``guests``;
-    ``names`` labels home points, then guests.
+    ``names`` labels home points, then guests.  The seed of the tree differs
+    from that of the tree that dealt the points into shards.
     """
     depth = max(0, int(np.ceil(np.log2(max(len(home), 1) / LEAF_SIZE))))
-    tree = grow_tree(home, depth)
+    tree = grow_tree(home, depth, bits, part_radius, seed=SEED + 1)
     points = np.concatenate([home, guests])
     leaves: dict[int, tuple[list, list]] = {}
-    for leaf, rows, visit in walk(tree, home, radius):
+    for leaf, rows, visit in tree.walk(home):
         leaves.setdefault(leaf, ([], []))[visit].append(rows)
-    for leaf, rows, _ in walk(tree, guests, radius, guests=True):
+    for leaf, rows, _ in tree.walk(guests, guests=True):
         leaves.setdefault(leaf, ([], []))[1].append(rows + len(home))
-    left, right = np.empty(0, names.dtype), np.empty(0, names.dtype)
+    left, right, waiting = [], [], 0
     for own, visiting in leaves.values():
         if not own:
             continue
         own = np.concatenate(own)
         others = np.concatenate([own, *visiting])
-        for start in range(0, len(others), 4096):
-            rows = others[start : start + 4096]
-            near = np.bitwise_count(points[rows][:, None] ^ points[own]) <= radius
-            a, b = np.nonzero(near)
-            distinct = rows[a] != own[b]
-            left = np.concatenate([left, names[rows[a[distinct]]]])
-            right = np.concatenate([right, names[own[b[distinct]]]])
-            if len(left) > 100_000:
-                left, right = spanning_links(left, right)
-    return spanning_links(left, right)
+        step = max(1, 4_000_000 // len(own))
+        for start in range(0, len(others), step):
+            rows = others[start : start + step]
+            a, b = np.nonzero(np.bitwise_count(points[rows][:, None] ^ points[own]) <= radius)
+            linked = rows[a] != own[b]
+            left.append(rows[a[linked]])
+            right.append(own[b[linked]])
+            waiting += len(left[-1])
+            if waiting > 1_000_000:
+                left, right = ([x] for x in spanning_links(np.concatenate(left), np.concatenate(right)))
+                waiting = len(left[0])
+    if not left:
+        return names[:0], names[:0]
+    a, b = spanning_links(np.concatenate(left), np.concatenate(right))
+    return names[a], names[b]
 
 
 def fingerprint_components(prints: DataFrame, *, radius: int = 4, id: str = "doc_id") -> DataFrame:
@@ -147,28 +176,30 @@ def fingerprint_components(prints: DataFrame, *, radius: int = 4, id: str = "doc
     """
     prints = durable(prints.select(F.col(id).alias("id"), "fingerprint"))
     points = durable(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    shards = MIN_SHARDS
-    while shards * SHARD_SIZE < points.count():
-        shards *= 2
+    depth = max(0, math.ceil(math.log2(max(MIN_SHARDS, points.count() / SHARD_SIZE))))
     sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).toPandas()
-    tree = grow_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), shards.bit_length() - 1)
+    sampled = sample["fingerprint"].to_numpy(np.int64).view(np.uint64)
+    masks = parts_of_bits(radius)
+    part_radius = radius // len(masks)
+    trees = [grow_tree(sampled, depth, bits, part_radius) for bits in masks]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for shard, rows, visit in walk(tree, found, radius):
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), shard, np.int32)), pa.array(np.full(len(rows), visit)), *part.columns],
-                    ["shard", "visit", "fingerprint", "id"],
-                )
+            for part, tree in enumerate(trees):
+                for leaf, rows, visit in tree.walk(found):
+                    shard = pa.array(np.full(len(rows), part << depth | leaf, np.int32))
+                    columns = [shard, pa.array(np.full(len(rows), visit)), *batch.take(pa.array(rows)).columns]
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "visit", "fingerprint", "id"])
 
     def search(shard: pa.Table) -> pa.Table:
-        order = np.argsort(shard["visit"].to_numpy(), kind="stable")
+        visit = shard["visit"].to_numpy()
+        order = np.argsort(visit, kind="stable")
         found = shard["fingerprint"].to_numpy().view(np.uint64)[order]
-        n_home = len(found) - int(np.count_nonzero(shard["visit"].to_numpy()))
-        a, b = close_links(found[:n_home], found[n_home:], shard["id"].to_numpy()[order], radius)
-        return pa.table({"a": a, "b": b})
+        n_home = len(found) - int(np.count_nonzero(visit))
+        bits = masks[shard["shard"][0].as_py() >> depth]
+        a, b = close_links(found[:n_home], found[n_home:], order, radius, bits, part_radius)
+        return pa.table({"a": shard["id"].take(pa.array(a)), "b": shard["id"].take(pa.array(b))})
 
     kind = prints.schema["id"].dataType.simpleString()
     links = (
@@ -182,3 +213,14 @@ def fingerprint_components(prints: DataFrame, *, radius: int = 4, id: str = "doc
         "fingerprint", F.coalesce("component", "id").alias("component")
     )
     return prints.join(labels, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component")
+
+
+def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep of each group of near duplicates the document with the smallest ``id``.
+
+    All columns of ``docs`` stay as they are; a null ``id`` counts as a
+    document of its own and is kept.
+    """
+    groups = fingerprint_components(simhash_fingerprints(docs.where(F.col(id).isNotNull()), shingle_words=shingle_words, id=id, text=text), radius=radius, id=id)
+    dropped = groups.where(F.col(id) != F.col("component")).select(F.col(id).alias("dropped")).distinct()
+    return docs.join(dropped, F.col(id) == F.col("dropped"), "left_anti")
