@@ -11,7 +11,6 @@ the session has one, else an ``omnicrm`` folder in the session's warehouse.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "omnicrm.output.dir"
@@ -41,16 +40,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the cut plan.
 
-    The rows are persisted first so that writing the checkpoint files reads
-    them back instead of computing the plan a second time; the cache is
-    released once the checkpoint exists.
+    The plan runs once, while the checkpoint files are written.  Spark deletes
+    the files when the result is no longer referenced if the session sets
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
     checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def output_root(spark: SparkSession) -> str:
