@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import near_duplicates
+from omnicrm.llm import decontamination, near_duplicates
+from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
 
@@ -20,3 +21,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates.fingerprint_components(prints, radius=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items share ten consecutive words with each document."""
+    index = durable(decontamination.positional_index(read(spark, data_dir, "documents")))
+    found = decontamination.phrase_matches(index, read(spark, data_dir, "benchmark"), width=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
