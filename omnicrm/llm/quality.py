@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicrm.llm.arrow import texts
+from omnicrm.llm.arrow import blocks, texts
 
 #: Runs of letters and digits, or of signs; case is kept.
 WORD = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+")
 #: Words share this many hashed vectors of so many dimensions, whatever the corpus's size.
 VECTORS, DIMENSIONS, REACH = 2**14, 32, 2
 MAX_LABELLED = 20_000
-BLOCK_DOCS = 500
+BLOCK_BYTES = 2 << 20
 
 
 def words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -41,18 +41,13 @@ def index_vectors() -> np.ndarray:
     return np.random.default_rng(7).choice(np.array([-1, 0, 1], np.int16), (VECTORS, DIMENSIONS), p=[0.1, 0.8, 0.1])
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, BLOCK_DOCS) for start in range(0, len(batch), BLOCK_DOCS))
-
-
 def word_vectors(docs: DataFrame, *, text: str = "text") -> np.ndarray:
     """The vector of every hashed word, from all documents, scaled to length 1."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = index_vectors()
         sums = np.zeros((VECTORS, DIMENSIONS), np.int64)
-        for batch in blocks(batches):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             words, counts = words_of(batch)
             if not len(words):
                 continue
@@ -150,7 +145,7 @@ def fit_quality_model(
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id").select("id", "label", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             pool = pooled(*words_of(batch), vectors)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(list(pool))], ["id", "label", "pool"])
 
@@ -171,7 +166,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, *, id: str = "doc_id",
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in blocks(batches):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             score = model.probabilities(pooled(*words_of(batch), model.vectors))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score)], ["id", "score"])
 

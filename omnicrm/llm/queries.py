@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import decontamination, near_duplicates
+from omnicrm.llm import decontamination, near_duplicates, quality
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -35,3 +35,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of good quality, by a model that has seen the
+    labels of two thirds of the labelled documents."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.fit_quality_model(docs, labels.where(~held_out))
+    scores = quality.quality_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
