@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from omnicrm.llm.arrow import texts
 from omnicrm.llm.components import connected_components, spanning_links
+from omnicrm.llm.lookups import join_small
 from omnicrm.storage import durable
 
 SEED = 42
@@ -223,4 +224,4 @@ def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius:
     """
     groups = fingerprint_components(simhash_fingerprints(docs.where(F.col(id).isNotNull()), shingle_words=shingle_words, id=id, text=text), radius=radius, id=id)
     dropped = groups.where(F.col(id) != F.col("component")).select(F.col(id).alias("dropped")).distinct()
-    return docs.join(dropped, F.col(id) == F.col("dropped"), "left_anti")
+    return join_small(docs, dropped, F.col(id) == F.col("dropped"), "left_anti")

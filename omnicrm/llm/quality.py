@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnicrm.llm.arrow import blocks, texts
@@ -156,20 +156,18 @@ def fit_quality_model(
     return train_network(np.stack(found["pool"]).astype(float), found["label"].to_numpy(), vectors)
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, *, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``score``, the probability of good quality, of every document.
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The probability that a text is of good quality.
 
-    Only the text is looked at; a null or empty text gets the score of a
-    document whose mean vector is zero.
+    A null or empty text gets the score of a document whose mean vector is zero.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+    shared = SparkSession.active().sparkContext.broadcast(model)  # of a fixed size
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         model = shared.value
-        for batch in blocks(batches, "text", BLOCK_BYTES):
-            score = model.probabilities(pooled(*words_of(batch), model.vectors))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score)], ["id", "score"])
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        parts = [model.probabilities(pooled(*words_of(b), model.vectors)) for b in blocks([batch], "text", BLOCK_BYTES)]
+        return pa.array(np.concatenate([np.empty(0), *parts]))
 
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"id {kind}, score double").withColumnRenamed("id", id)
+    return score(text)

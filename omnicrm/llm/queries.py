@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import decontamination, near_duplicates, quality
+from omnicrm.llm import boilerplate, byte_bpe, decontamination, near_duplicates, quality
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -43,5 +43,33 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = quality.fit_quality_model(docs, labels.where(~held_out))
-    scores = quality.quality_scores(docs, model)
+    scores = docs.select("doc_id", quality.quality_score(model, F.col("text")).alias("score"))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every web page without the lines that its site repeats on
+    more than a tenth of its pages, with the number of lines before and after."""
+    pages = read(spark, data_dir, "pages").select(
+        "page_id", boilerplate.page_host(F.col("url")).alias("host"), boilerplate.page_text(F.col("html")).alias("text")
+    )
+    lines = lambda: F.when(F.coalesce("text", F.lit("")) == "", 0).otherwise(F.size(F.split("text", "\n")))
+    kept = boilerplate.drop_boilerplate(pages.withColumn("n_lines", lines()), site="host")
+    return kept.withColumn("n_kept", lines())
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    return token_digests(read(spark, data_dir, "documents"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Encode documents and decode them again; return counts and digests."""
+    ranks = byte_bpe.default_ranks()
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
