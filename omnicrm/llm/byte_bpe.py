@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicrm.llm.arrow import lists
+from omnicrm.llm.arrow import blocks, lists
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers for its next blocks, and documents in a block.
-REMEMBERED_WORDS, BLOCK_DOCS = 400_000, 1_000
+#: Encoded words that a task remembers for its next blocks, and text in a block.
+REMEMBERED_WORDS, BLOCK_BYTES = 300_000, 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,73 +40,130 @@ def default_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-class PairRanks(dict):
-    """The rank of the token that two neighbouring tokens merge into, worked out
-    when first asked for; ``NEVER`` if they don't merge."""
-
-    NEVER = 1 << 40
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()} | {-1: b"\0" * (1 + max(map(len, ranks)))}
-
-    def __missing__(self, pair: tuple[int, int]) -> int:
-        rank = self[pair] = self.ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]], self.NEVER)
-        return rank
-
-
-def merge_words(words: list[bytes], pairs: PairRanks) -> list[list[int]]:
-    """The token ids of each word."""
+NEVER = np.iinfo(np.int32).max
+
+
+@dataclass
+class Merges:
+    """Every pair of tokens that merges, as one sorted number, and the rank of the token it makes."""
+
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    made: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Merges:
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                first, second = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if first is not None and second is not None:
+                    found[first << 32 | second] = rank
+        pairs = np.array(sorted(found), np.int64)
+        made = np.array([found[p] for p in pairs.tolist()], np.int32)
+        # The last entry stands for all pairs that are not there.
+        return cls(np.array([ranks[bytes([b])] for b in range(256)], np.int32), np.append(pairs, -1), np.append(made, NEVER))
+
+    def ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        wanted = first.astype(np.int64) << 32 | second
+        at = np.searchsorted(self.pairs[:-1], wanted)
+        return np.where(self.pairs[at] == wanted, self.made[at], NEVER)
+
+
+class PairIndex:
+    """Where each merge can take place, to be taken in rank order."""
+
+    def __init__(self):
+        self.places: dict[int, list[np.ndarray]] = {}
+        self.waiting: list[int] = []
+
+    def add(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, places = ranks[order], places[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        starts = starts[ranks[starts] < NEVER]
+        ends = np.append(starts[1:], np.searchsorted(ranks, NEVER)).tolist()
+        for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), ends):
+            if rank not in self.places:
+                self.places[rank] = []
+                heapq.heappush(self.waiting, rank)
+            self.places[rank].append(places[start:end])
+
+    def next(self) -> tuple[int, np.ndarray]:
+        rank = heapq.heappop(self.waiting)
+        places = self.places.pop(rank)
+        return rank, places[0] if len(places) == 1 else np.unique(np.concatenate(places))
+
+
+def merge_words(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words in a row, and each word's number of tokens."""
+    sizes = np.array([len(w) for w in words], np.int64)
     raw = np.frombuffer(b"".join(words), np.uint8)
-    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
-    ids = np.array([pairs.ranks[bytes([b])] for b in range(256)])[raw].tolist()
-    # Links to the neighbouring tokens of the same word; -1 at its ends.
-    after, before = np.arange(1, len(raw) + 1), np.arange(-1, len(raw) - 1)
-    starts = ends[:-1][ends[:-1] < len(raw)]
-    after[ends[ends > 0] - 1] = -1
-    before[starts] = -1
-    # The index from mergeable pairs to their places, by the rank of the merge.
-    first = np.flatnonzero(after >= 0)
-    codes, which = np.unique(raw[first].astype(np.int32) * 256 + raw[first + 1], return_inverse=True)
-    first_ranks = np.array([pairs.ranks.get(bytes(divmod(int(c), 256)), pairs.NEVER) for c in codes], np.int64)[which]
-    order = np.argsort(first_ranks, kind="stable")[: np.count_nonzero(first_ranks < pairs.NEVER)]
-    found, cuts = np.unique(first_ranks[order], return_index=True)
-    index = dict(zip(found.tolist(), (part.tolist() for part in np.split(first[order], cuts[1:]))))
-    after, before = after.tolist(), before.tolist()
-    waiting = list(index)
-    while waiting:
-        rank = heapq.heappop(waiting)
-        places = sorted(index.pop(rank))
-        for done, at in enumerate(places):
-            second = after[at]
-            if second < 0 or pairs[ids[at], ids[second]] != rank:
-                continue  # an earlier merge took one of the two
-            ids[at], ids[second] = rank, -1
-            after[at] = right = after[second]
-            left = before[at]
-            lowest = rank
-            if right >= 0:
-                before[right] = at
-                lowest = opened = pairs[rank, ids[right]]
-                if opened < pairs.NEVER:
-                    if opened not in index:
-                        index[opened] = []
-                        heapq.heappush(waiting, opened)
-                    index[opened].append(at)
-            if left >= 0:
-                opened = pairs[ids[left], rank]
-                if opened < pairs.NEVER:
-                    if opened not in index:
-                        index[opened] = []
-                        heapq.heappush(waiting, opened)
-                    index[opened].append(left)
-                    lowest = min(lowest, opened)
-            if lowest < rank:  # that merge comes before the places that are left
-                index[rank] = places[done + 1 :]
-                heapq.heappush(waiting, rank)
-                break
-    bounds = [0, *ends.tolist()]
-    return [[i for i in ids[a:b] if i >= 0] for a, b in zip(bounds, bounds[1:])]
+    n = len(raw)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    # Place n stands for what lies beyond a word's ends; no token has id -1.
+    ids = np.append(merges.byte_ids[raw], np.int32(-1))
+    after, before = (np.append(np.arange(d, n + d, dtype=np.int32), np.int32(n)) for d in (1, -1))
+    ends = np.cumsum(sizes)
+    after[ends[sizes > 0] - 1] = n
+    before[(ends - sizes)[sizes > 0]] = n
+    pending = merges.ranks(ids, ids[after])  # the rank of the merge of each place with the next
+    index = PairIndex()
+    index.add(pending, np.arange(n + 1, dtype=np.int32))
+    while index.waiting:
+        rank, at = index.next()
+        at = at[pending[at] == rank]  # earlier merges may have taken one of the two
+        if not len(at):
+            continue
+        # One merge a word: it may open another that comes before the word's next.
+        first = np.diff(word[at], prepend=-1) != 0
+        if not first.all():
+            index.add(np.full(len(at) - np.count_nonzero(first), rank), at[~first])
+            at = at[first]
+        taken = after[at]
+        right, left = after[taken], before[at]
+        ids[at], ids[taken], pending[taken] = rank, -1, NEVER
+        after[at], before[right] = right, at
+        touched = np.concatenate([at, left])
+        opened = merges.ranks(ids[touched], ids[after[touched]])
+        pending[touched] = opened
+        pending[n] = NEVER
+        index.add(opened, touched)
+    kept = ids[:n] >= 0
+    return ids[:n][kept], np.bincount(word[kept], minlength=len(words))
+
+
+class KnownWords(dict):
+    """Numbers words as they are first asked for, and keeps their tokens."""
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self.tokens, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def encode(self, texts: list[str], split) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and each text's number of tokens."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+            self.tokens, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        numbers = []
+        for text in texts:
+            found = split(text)
+            numbers.append(np.fromiter(map(self.__getitem__, found), np.int32, len(found)))
+        new = [word.encode() for word in itertools.islice(self, len(self.ends) - 1, None)]
+        if new:
+            tokens, counts = merge_words(new, self.merges)
+            self.tokens = np.concatenate([self.tokens, tokens])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        every = np.concatenate(numbers)
+        starts = self.ends[every]
+        counts = self.ends[every + 1] - starts
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.tokens[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], counts)]
+        return ids, np.diff(upto[np.cumsum([0, *map(len, numbers)])])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], *, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,28 +172,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, id: str = "doc_id", text
     A null text counts as empty and has no tokens.  Special tokens are ordinary
     text.  Other columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(ranks)  # its size is that of the rank file
+    merges = docs.sparkSession.sparkContext.broadcast(Merges.of(ranks))  # its size is that of the rank file
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = PairRanks(vocabulary.value)
         split = regex.compile(SPLIT_PATTERN).findall
-        known: dict[str, bytes] = {}  # a word's token ids as packed 32-bit integers
-        for whole in batches:
-            for start in range(0, len(whole), BLOCK_DOCS):
-                batch = whole.slice(start, BLOCK_DOCS)
-                docs_words = [split(t or "") for t in batch.column("text").to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list({w for words in docs_words for w in words if w not in known})
-                merged = merge_words([w.encode() for w in new], pairs)
-                known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, merged))
-                parts = [b"".join(map(known.__getitem__, words)) for words in docs_words]
-                offsets = np.cumsum([0, *map(len, parts)]) // 4
-                flat = np.frombuffer(b"".join(parts), np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), lists(offsets, flat, pa.int32())], ["id", "token_ids"]
-                )
+        known = KnownWords(merges.value)
+        for batch in blocks(batches, "text", BLOCK_BYTES):
+            ids, counts = known.encode([t or "" for t in batch.column("text").to_pylist()], split)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(np.cumsum([0, *counts]), ids, pa.int32())], ["id", "token_ids"])
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

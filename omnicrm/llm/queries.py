@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import boilerplate, byte_bpe, decontamination, near_duplicates, quality
+from omnicrm.llm import boilerplate, byte_bpe, decontamination, near_duplicates, quality, repeated_passages
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -73,3 +73,10 @@ def token_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 400 bytes that also start elsewhere."""
+    docs = read(spark, data_dir, "documents")
+    kept = repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs, length=400))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
