@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import boilerplate, byte_bpe, decontamination, near_duplicates, quality, repeated_passages
+from omnicrm.llm import boilerplate, byte_bpe, class_model, decontamination, near_duplicates, quality, repeated_passages
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -80,3 +80,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     kept = repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs, length=400))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a class bigram model learnt from six sevenths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
+    corpus = class_model.counted_blocks(read(spark, data_dir, "documents"), id="doc_id", text="text", train=f"not ({held_out})")
+    model = class_model.fit_class_model(corpus)
+    scores = class_model.text_scores(corpus, model)
+    return scores.select(
+        "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -82,18 +82,24 @@ def anchored_stretches(docs: list[bytes], length: int) -> tuple[np.ndarray, ...]
 def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
     """Where the rotations of a text start, in the order of their first ``depth`` bytes."""
     n = len(data)
-    around = np.concatenate([np.resize(data, n), np.resize(data, 8)])
+    around = np.concatenate([data, np.resize(data, 8)])
     key = np.ndarray(n, ">u8", around, strides=(1,)).astype(np.uint64)
-    width = 8
+    order = np.argsort(key)
+    rank = np.empty(n, np.int64)  # the place in the order where rotations that are equal so far begin
+    places, sorted_key, rotation, width = np.arange(n), key[order], order, 8
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        group = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
-        if width >= depth or group[-1] == n - 1:
+        starts = np.flatnonzero(np.append(True, sorted_key[1:] != sorted_key[:-1]))
+        sizes = np.diff(starts, append=len(places))
+        rank[rotation] = np.repeat(places[starts], sizes)
+        if width >= depth or len(starts) == len(places):
             return order
-        rank = np.empty(n, np.int64)
-        rank[order] = group
-        key = rank * n + np.roll(rank, -width)
+        # Double the length by which rotations are sorted, where some are still equal.
+        equal = np.repeat(sizes > 1, sizes)
+        places, rotation = places[equal], rotation[equal]
+        key = rank[rotation] * n + rank[(rotation + width) % n]
+        again = np.argsort(key)
+        rotation, sorted_key = rotation[again], key[again]
+        order[places] = rotation
         width *= 2
 
 
