@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import boilerplate, byte_bpe, class_model, decontamination, near_duplicates, quality, repeated_passages
+from omnicrm.llm import boilerplate, byte_bpe, class_model, decontamination, near_duplicates, quality, repeated_passages, shards, vector_search
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -91,3 +91,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, of documents alike in length, alphabet and word length."""
+    docs = read(spark, data_dir, "documents")
+    characters = F.char_length("text")
+    dimensions = {
+        "characters": characters,
+        "bytes a character": F.try_divide(F.octet_length("text"), characters),
+        "spaces a character": F.try_divide(characters - F.char_length(F.replace("text", F.lit(" "), F.lit(""))), characters),
+    }
+    dealt = shards.kd_shards(docs, dimensions, shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding among all others."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers("embedding", 256).alias("vector"))
+    return vector_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
