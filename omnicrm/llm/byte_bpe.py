@@ -192,8 +192,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], *, token_ids: str = "tok
 
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
-        ranks = vocabulary.value
-        token = {rank: token for token, rank in ranks.items()}.__getitem__
-        return pa.array([b"".join(map(token, row or ())) for row in ids.to_pylist()], pa.binary())
+        token = {rank: token for token, rank in vocabulary.value.items()}.__getitem__
+        # Row by row, as ids take far more room as Python numbers.
+        return pa.array([b"".join(map(token, row.values.tolist() if row.is_valid else ())) for row in ids], pa.binary())
 
     return encoded.withColumn(out, joined(token_ids))
