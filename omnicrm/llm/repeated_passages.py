@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 Sorting every suffix of a corpus is out of reach, and needless: a string can only
-repeat where a part of it does.  Of the 32-byte strings in each window of the
+repeat where a part of it does.  Of the 128-byte strings in each window of the
 minimum length, the one with the smallest hash is its anchor.  Equal windows have
 equal anchors, so only windows whose anchor stands in more than one place are
 looked at further.  Stretches of text around such anchors are gathered by anchor,
@@ -21,22 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omnicrm.llm.arrow import blocks, texts
-from omnicrm.llm.lookups import join_small
 from omnicrm.storage import durable
 
-ANCHOR_BYTES = 32
+#: A power of two; long enough that common lines and phrases don't make candidates.
+ANCHOR_BYTES = 128
 #: Text that is scanned at a time, and text in a group that is searched together.
-BLOCK_BYTES, GROUP_BYTES = 2 << 20, 1 << 20
+BLOCK_BYTES, GROUP_BYTES = 2 << 20, 1 << 19
 #: A byte that no UTF-8 text holds.
 END = b"\xff"
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 32 bytes from each place on."""
+    """A hash of the ``ANCHOR_BYTES`` from each place on."""
     odd = np.uint64(0x9E3779B97F4A7C15)
     parts = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * odd
-    for width in (8, 16):
+    width = 8
+    while width < ANCHOR_BYTES:
         parts = (parts[:-width] ^ (parts[:-width] >> np.uint64(29))) * odd + parts[width:]
+        width *= 2
     parts = (parts ^ (parts >> np.uint64(32))) * odd
     return parts ^ (parts >> np.uint64(32))
 
@@ -52,7 +54,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_stretches(docs: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Split the windows of each document into runs with the same anchor.
+    """Split the windows of each document into runs with the same anchor.  ``length`` exceeds ``ANCHOR_BYTES``.
 
     Returns for each run its document, first window, number of windows, anchor
     hash, and a digest of the text that its windows cover.
@@ -176,19 +178,18 @@ def repeated_spans(docs: DataFrame, *, length: int = 400, id: str = "doc_id", te
             cut = [data[d][a : a + n + length - 1] for d, a, n in zip(doc.tolist(), first.to_pylist(), count.to_pylist())]
             yield pa.RecordBatch.from_arrays([anchor, digest, copies, pa.array(cut, pa.binary())], ["anchor", "digest", "copies", "bytes"])
 
-    with_places = join_small(rows, wanted, F.col("id") == F.col("of"), "inner", values="5 * size(places)").select("text", "places")
+    with_places = rows.join(wanted, F.col("id") == F.col("of")).select("text", "places")
     cuts = durable(with_places.mapInArrow(cut_out, "anchor long, digest long, copies long, bytes binary"))
     groups = 1 + (cuts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // GROUP_BYTES
 
     def search(group: pa.Table) -> pa.Table:
         found = group["bytes"].to_pylist()
-        # What stands in several places is put in twice, which is enough to find it repeated.
-        again = [cut for cut, copies in zip(found, group["copies"].to_pylist()) if copies > 1]
-        marked = repeated_windows(np.frombuffer(END.join([*found, *again, b""]), np.uint8), length)
+        marked = repeated_windows(np.frombuffer(END.join([*found, b""]), np.uint8), length)
         sizes = np.array([len(cut) + 1 for cut in found])
         spans = []
-        for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist()):
-            starts, ends = runs_of(marked[end - size : end - length])
+        for end, size, copies in zip(np.cumsum(sizes).tolist(), sizes.tolist(), group["copies"].to_pylist()):
+            # A stretch that stands here for several equal ones is repeated as a whole.
+            starts, ends = runs_of(marked[end - size : end - length] | (copies > 1))
             spans.append([{"start": a, "end": b + length - 1} for a, b in zip(starts.tolist(), ends.tolist())])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.table({"anchor": group["anchor"], "digest": group["digest"], "spans": pa.array(spans, kind)})
@@ -225,6 +226,6 @@ def remove_spans(docs: DataFrame, spans: DataFrame, *, id: str = "doc_id", text:
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = join_small(rows, spans.select(F.col(id).alias("of"), "spans"), F.col("id") == F.col("of"), "left", values="2 * size(spans)")
+    joined = rows.join(spans.select(F.col(id).alias("of"), "spans"), F.col("id") == F.col("of"), "left")
     out = joined.select("id", "text", "spans").mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", id)
