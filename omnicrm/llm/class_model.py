@@ -40,14 +40,26 @@ def unpacked(column: pa.Array, row: int, kind=np.int32) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(column[row].as_py()), kind)
 
 
-def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> DataFrame:
-    """The corpus in blocks with, for each word of a block, its count in all training texts.
-
-    Columns: ``ids``, ``train`` and ``lengths`` of the documents, ``codes`` (the
-    words of all documents in a row, as places in the block's vocabulary),
-    ``endings`` and ``counts`` of the vocabulary, ``own`` (a word's count in the
-    block's training texts) and ``first`` (1 in just one block for each training word).
+@dataclass
+class Corpus:
+    """Blocks of documents, and the counts of the words in each block's vocabulary.
+
+    ``blocks`` has ``ids``, ``train`` and ``lengths`` of the documents, ``codes``
+    (their words in a row, as places in the vocabulary), and for the vocabulary
+    ``endings`` and ``own`` (a word's count in the block's training texts).
+    ``counts`` has a word's count in all training texts, negative in just one
+    of the blocks that hold it.
     """
+
+    blocks: DataFrame
+    counts: DataFrame
+
+    def counted(self, *columns: str) -> DataFrame:
+        return self.blocks.select("block", *columns).join(self.counts, "block", "left")
+
+
+def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus:
+    """Split the corpus into blocks and count the words of the texts for which ``train`` holds."""
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -77,49 +89,37 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> DataFr
     kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, endings binary, own binary"
     cut = durable(rows.mapInArrow(split, kept.format(kind) + ", words binary"))
     same_word = Window.partitionBy("word")
+    first = F.min(F.when(F.col("own") > 0, F.col("block"))).over(same_word) == F.col("block")
+    count = F.sum("own").over(same_word)
     counts = (
         cut.select("block", "own", "words")
         .mapInArrow(vocabularies, "block long, place int, word string, own int")
         .select(
             "block",
             "place",
-            F.sum("own").over(same_word).alias("count"),
-            (F.min(F.when(F.col("own") > 0, F.col("block"))).over(same_word) == F.col("block")).alias("first"),
+            F.when(first, -count).otherwise(count).alias("count"),
         )
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "count", "first"))).alias("found"))
-        .select("block", F.col("found.count").alias("counts"), F.transform("found.first", lambda x: F.coalesce(x, F.lit(False))).alias("first"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "count")))["count"].alias("counts"))
     )
-    return durable(cut.drop("words").join(counts, "block", "left").drop("block"))
+    return Corpus(cut, durable(counts))
 
 
 @dataclass
 class Block:
     """One block's documents: words as ``codes``, and what is known of its vocabulary."""
 
-    ids: pa.Array
-    train: np.ndarray
     lengths: np.ndarray
     codes: np.ndarray
     endings: np.ndarray
-    own: np.ndarray
-    counts: np.ndarray
-    first: np.ndarray
 
     @classmethod
-    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
+        """Each block, and its row for other columns."""
         for batch in batches:
             for row in range(len(batch)):
-                ids, train, lengths = (batch.column(c)[row].values for c in ("ids", "train", "lengths"))
-                counts, first = (batch.column(c)[row].values for c in ("counts", "first"))
-                yield cls(
-                    ids,
-                    train.to_numpy(zero_copy_only=False),
-                    lengths.to_numpy(),
-                    *(unpacked(batch.column(c), row) for c in ("codes", "endings", "own")),
-                    np.empty(0, np.int64) if counts is None else counts.to_numpy(),
-                    np.empty(0, bool) if first is None else first.to_numpy(zero_copy_only=False),
-                )
+                lengths = batch.column("lengths")[row].values.to_numpy()
+                yield cls(lengths, unpacked(batch.column("codes"), row), unpacked(batch.column("endings"), row)), batch.slice(row, 1)
 
     def sequence(self, of_words: np.ndarray, end) -> tuple[np.ndarray, np.ndarray]:
         """A value for each token, ends of texts included, and each token's document."""
@@ -131,19 +131,24 @@ class Block:
         return values, np.repeat(np.arange(len(ends)), self.lengths + 1)
 
 
-def neighbour_counts(corpus: DataFrame, classes: np.ndarray) -> np.ndarray:
+def total_counts(row: pa.RecordBatch) -> np.ndarray:
+    counts = row.column("counts")[0].values
+    return np.empty(0, np.int64) if counts is None else counts.to_numpy()
+
+
+def neighbour_counts(blocks: DataFrame, classes: np.ndarray) -> np.ndarray:
     """For each ending, how often each class stands before and after it in the training texts.
 
     The end of a text has the last ending and the last class, and also comes before its start.
     """
     width = CLASSES + 1
-    shared = corpus.sparkSession.sparkContext.broadcast(classes)
+    shared = blocks.sparkSession.sparkContext.broadcast(classes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((ENDINGS + 1) * 2 * width, np.int64)
-        for block in Block.read(batches):
+        for block, row in Block.read(batches):
             endings, doc = block.sequence(block.endings, ENDINGS)
-            endings = endings[block.train[doc]]
+            endings = endings[row.column("train")[0].values.to_numpy(zero_copy_only=False)[doc]]
             of = shared.value[endings].astype(np.int64)
             previous = np.append(CLASSES, of[:-1])
             total += np.bincount(endings * np.int64(2 * width) + previous, minlength=len(total))
@@ -151,7 +156,7 @@ def neighbour_counts(corpus: DataFrame, classes: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
 
-    cells = corpus.mapInArrow(scan, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = blocks.select("train", "lengths", "codes", "endings").mapInArrow(scan, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros((ENDINGS + 1) * 2 * width)
     out[cells["cell"]] = cells["n"]
     return out.reshape(ENDINGS + 1, 2, width)
@@ -179,30 +184,32 @@ class ClassModel:
     texts: int
 
 
-def fit_class_model(corpus: DataFrame) -> ClassModel:
+def fit_class_model(corpus: Corpus) -> ClassModel:
     """Cluster the words of the training texts and estimate the model from all of them."""
     classes = np.append(np.arange(ENDINGS) % CLASSES, CLASSES).astype(np.int16)
-    around = neighbour_counts(corpus, classes)
+    around = neighbour_counts(corpus.blocks, classes)
     weight = around[:, 0].sum(axis=1)
     for _ in range(ROUNDS):
         moved = exchange(around, classes)
         share = weight[moved != classes].sum() / max(weight.sum(), 1)
         classes = moved
-        around = neighbour_counts(corpus, classes)
+        around = neighbour_counts(corpus.blocks, classes)
         if share < SETTLED:
             break
     follows = np.zeros((CLASSES + 1, CLASSES + 1))
     np.add.at(follows, classes, around[:, 1])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in Block.read(batches):
-            of = lambda weights: np.bincount(block.endings, weights, minlength=ENDINGS)
-            seen = [of(block.own), of(block.own * (block.counts == 1)), of(block.own * (block.counts == 2)), of(block.first)]
-            at = np.flatnonzero(seen[0])
-            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at].astype(np.int64)) for x in seen)], ["ending", *names])
+        for batch in batches:
+            for row in range(len(batch)):
+                endings, own, counts = unpacked(batch.column("endings"), row), unpacked(batch.column("own"), row), total_counts(batch.slice(row, 1))
+                of = lambda weights: np.bincount(endings, weights, minlength=ENDINGS)
+                seen = [of(own), of(own * (abs(counts) == 1)), of(own * (abs(counts) == 2)), of(counts < 0)]
+                at = np.flatnonzero(seen[0])
+                yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at].astype(np.int64)) for x in seen)], ["ending", *names])
 
     names = ["n", "once", "twice", "distinct"]
-    sums = corpus.mapInArrow(scan, "ending long, " + ", ".join(f"{x} long" for x in names)).groupBy("ending").agg(*(F.sum(x).alias(x) for x in names)).toPandas()
+    sums = corpus.counted("endings", "own").mapInArrow(scan, "ending long, " + ", ".join(f"{x} long" for x in names)).groupBy("ending").agg(*(F.sum(x).alias(x) for x in names)).toPandas()
     by_class = np.zeros((CLASSES, 4))
     np.add.at(by_class, classes[sums["ending"]], sums[names].to_numpy(float))
     n, once, twice, distinct = by_class.T
@@ -217,28 +224,29 @@ def fit_class_model(corpus: DataFrame) -> ClassModel:
     )
 
 
-def text_scores(corpus: DataFrame, model: ClassModel, *, id: str = "doc_id") -> DataFrame:
+def text_scores(corpus: Corpus, model: ClassModel, *, id: str = "doc_id") -> DataFrame:
     """Score every document of the corpus, held out or not.
 
     Returns ``id``, ``n_tokens`` (words and one end), ``n_known`` (those in the
     training texts), ``base_score`` (log10 probability by word counts alone, one
     added to each) and ``score`` (by the class model).  A null or empty text is just an end.
     """
-    shared = corpus.sparkSession.sparkContext.broadcast(model)  # of a fixed size
-    kind = corpus.schema["ids"].dataType.elementType.simpleString()
+    shared = corpus.blocks.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+    kind = corpus.blocks.schema["ids"].dataType.elementType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for block in Block.read(batches):
-            counts, doc = block.sequence(block.counts, model.texts)
+        for block, row in Block.read(batches):
+            of_vocabulary = abs(total_counts(row))
+            counts, doc = block.sequence(of_vocabulary, model.texts)
             of_words = model.classes[block.endings].astype(np.int64)
             of, _ = block.sequence(of_words, CLASSES)
-            chance = np.where(block.counts > 0, np.log10(np.maximum(block.counts, 1)) + model.known[of_words], model.unknown[of_words])
+            chance = np.where(of_vocabulary > 0, np.log10(np.maximum(of_vocabulary, 1)) + model.known[of_words], model.unknown[of_words])
             inner, _ = block.sequence(chance, 0.0)
             base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
-            sums = lambda values: np.bincount(doc, values, minlength=len(block.ids))
+            sums = lambda values: np.bincount(doc, values, minlength=len(block.lengths))
             columns = [sums(counts > 0).astype(np.int64), sums(base), sums(inner + model.follows[np.append(CLASSES, of[:-1]), of])]
-            yield pa.RecordBatch.from_arrays([block.ids, pa.array(block.lengths + np.int64(1)), *map(pa.array, columns)], names)
+            yield pa.RecordBatch.from_arrays([row.column("ids")[0].values, pa.array(block.lengths + np.int64(1)), *map(pa.array, columns)], names)
 
     names = ["id", "n_tokens", "n_known", "base_score", "score"]
-    return corpus.mapInArrow(scan, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id)
+    return corpus.counted("ids", "lengths", "codes", "endings").mapInArrow(scan, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id)
