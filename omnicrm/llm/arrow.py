@@ -34,7 +34,11 @@ def lists(offsets, values, kind: pa.DataType) -> pa.Array:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of about ``most_bytes`` of text; a longer text is a block of its own."""
+    """Cut batches into blocks of about ``most_bytes`` of text; a longer text is a block of its own.
+
+    After each batch, memory that Arrow holds in reserve goes back to the
+    system, as a Python worker stays while other tasks need room.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, filled = 0, 0
@@ -45,6 +49,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             filled += size
         if start < len(batch):
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass

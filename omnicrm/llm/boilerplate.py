@@ -58,10 +58,9 @@ def drop_boilerplate(pages: DataFrame, *, site: str, text: str = "text", max_rat
     row with an empty text; a null text stays null.  Other columns are unchanged.
     """
     common = boilerplate_lines(pages, site=site, text=text, max_ratio=max_ratio, min_pages=min_pages)
-    whole = pages.select(F.struct("*").alias("page"))
-    joined = join_small(whole, common, F.col(f"page.`{site}`") == F.col("site"), "left", values="size(boilerplate)")
-    kept = F.filter(
-        F.split(F.col(f"page.`{text}`"), "\n"), lambda line: ~F.coalesce(F.array_contains("boilerplate", line_key(line)), F.lit(False))
-    )
+    whole = pages.select(F.struct("*").alias("page"), F.col(site).alias("of"))
+    joined = join_small(whole, common, "of", "site", "left", values="size(boilerplate)")
+    kept = F.filter(F.split(F.col(f"page.`{text}`"), "\n"), lambda line: ~F.coalesce(F.array_contains("boilerplate", line_key(line)), F.lit(False)))
     cleaned = F.when(F.col("boilerplate").isNull(), F.col(f"page.`{text}`")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*((cleaned if name == text else F.col(f"page.`{name}`")).alias(name) for name in pages.columns))
+    columns = ((cleaned if name == text else F.col(f"page.`{name}`")).alias(name) for name in pages.columns)
+    return joined.select(F.struct(*columns).alias("page")).select("page.*")

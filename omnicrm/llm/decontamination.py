@@ -23,7 +23,7 @@ from omnicrm.llm.arrow import AT_SIGNS, blocks, lists, split_words
 from omnicrm.llm.lookups import join_small
 
 #: Text in a block of the index, and benchmark text that is searched for at a time.
-BLOCK_BYTES, SEARCH_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, SEARCH_BYTES = 4 << 20, 16 << 20
 
 
 def positional_index(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,4 +257,4 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, *, width: int
     """
     matches = phrase_matches(positional_index(docs, id=id, text=text), items, width=width, id="matched")
     hit = matches.where("n_hit > 0").select("matched").distinct()
-    return join_small(docs, hit, F.col(id) == F.col("matched"), "left_anti")
+    return join_small(docs, hit, id, "matched", "left_anti")

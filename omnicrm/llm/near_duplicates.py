@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omnicrm.llm.arrow import texts
+from omnicrm.llm.arrow import blocks, texts
 from omnicrm.llm.components import connected_components, spanning_links
 from omnicrm.llm.lookups import join_small
 from omnicrm.storage import durable
@@ -36,6 +36,7 @@ SEED = 42
 #: Fingerprints in a shard, in a leaf of its tree, and in the sample that sets the thresholds.
 SHARD_SIZE, LEAF_SIZE, SAMPLE_SIZE = 16_384, 256, 20_000
 MIN_SHARDS = 32
+BLOCK_BYTES = 4 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -62,7 +63,7 @@ def simhash_fingerprints(docs: DataFrame, *, shingle_words: int = 4, id: str = "
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             prints = np.fromiter((fingerprint(t, shingle_words) for t in texts(batch, "text")), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 
@@ -224,4 +225,4 @@ def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius:
     """
     groups = fingerprint_components(simhash_fingerprints(docs.where(F.col(id).isNotNull()), shingle_words=shingle_words, id=id, text=text), radius=radius, id=id)
     dropped = groups.where(F.col(id) != F.col("component")).select(F.col(id).alias("dropped")).distinct()
-    return join_small(docs, dropped, F.col(id) == F.col("dropped"), "left_anti")
+    return join_small(docs, dropped, id, "dropped", "left_anti")

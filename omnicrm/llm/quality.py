@@ -25,7 +25,7 @@ WORD = re.compile(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+")
 #: Words share this many hashed vectors of so many dimensions, whatever the corpus's size.
 VECTORS, DIMENSIONS, REACH = 2**14, 32, 2
 MAX_LABELLED = 20_000
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
