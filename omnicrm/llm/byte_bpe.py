@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,24 +167,37 @@ class KnownWords(dict):
         return ids, np.diff(upto[np.cumsum([0, *map(len, numbers)])])
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], *, id: str = "doc_id", text: str = "text") -> DataFrame:
+def decoded_texts(ids: np.ndarray, counts: np.ndarray, tokens: dict[int, bytes]) -> Iterator[bytes]:
+    """The bytes that each text's token ids stand for."""
+    start = 0
+    for count in counts.tolist():
+        yield b"".join(map(tokens.__getitem__, ids[start : start + count].tolist()))
+        start += count
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], *, id: str = "doc_id", text: str = "text", check: bool = False) -> DataFrame:
     """``id`` and ``token_ids`` of every document.
 
     A null text counts as empty and has no tokens.  Special tokens are ordinary
-    text.  Other columns of ``docs`` are ignored.
+    text.  Other columns of ``docs`` are ignored.  With ``check`` the ids are
+    decoded again in the same pass, into a binary column ``decoded``.
     """
-    merges = docs.sparkSession.sparkContext.broadcast(Merges.of(ranks))  # its size is that of the rank file
+    merges = docs.sparkSession.sparkContext.broadcast((Merges.of(ranks), ranks))  # its size is that of the rank file
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT_PATTERN).findall
-        known = KnownWords(merges.value)
+        table, ranks = merges.value
+        known, tokens = KnownWords(table), {rank: token for token, rank in ranks.items()}
         for batch in blocks(batches, "text", BLOCK_BYTES):
             ids, counts = known.encode([t or "" for t in batch.column("text").to_pylist()], split)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(np.cumsum([0, *counts]), ids, pa.int32())], ["id", "token_ids"])
+            columns = {"id": batch.column("id"), "token_ids": lists(np.cumsum([0, *counts]), ids, pa.int32())}
+            if check:
+                columns["decoded"] = pa.array(decoded_texts(ids, counts, tokens), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id)
+    return rows.mapInArrow(scan, f"id {kind}, token_ids array<int>" + ", decoded binary" * check).withColumnRenamed("id", id)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], *, token_ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -191,9 +205,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], *, token_ids: str = "tok
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        token = {rank: token for token, rank in vocabulary.value.items()}.__getitem__
-        # Row by row, as ids take far more room as Python numbers.
-        return pa.array([b"".join(map(token, row.values.tolist() if row.is_valid else ())) for row in ids], pa.binary())
+    def joined(column: pa.Array) -> pa.Array:
+        tokens = {rank: token for token, rank in vocabulary.value.items()}
+        counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        return pa.array(decoded_texts(column.flatten().to_numpy(zero_copy_only=False), counts, tokens), pa.binary())
 
     return encoded.withColumn(out, joined(token_ids))

@@ -65,9 +65,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode documents and decode them again; return counts and digests."""
-    ranks = byte_bpe.default_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode(docs, byte_bpe.default_ranks(), check=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),

@@ -201,8 +201,9 @@ def test_bpe_equals_tiktoken_and_decodes(spark, docs):
     odd = [(1000 + i, "".join(rng.choice(["a", "aa", "th", "ing", " ", "  ", "é", "1", "\n", "==", "x" * 9]) for _ in range(30)), None) for i in range(200)]
     every = docs.union(spark.createDataFrame(odd, docs.schema))
     text = {r.doc_id: r.text or "" for r in every.collect()}
-    found = byte_bpe.decode(byte_bpe.encode(every, ranks), ranks).collect()
+    found = byte_bpe.decode(byte_bpe.encode(every, ranks, check=True), ranks, out="again").collect()
     assert len(found) == len(text)
     for r in found:
         assert r.token_ids == peer.encode_ordinary(text[r.doc_id])
+        assert r.again == r.decoded
         assert hashlib.sha256(r.decoded).digest() == hashlib.sha256(text[r.doc_id].encode()).digest()
