@@ -40,8 +40,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``text`` is what the token ids decode to."""
-    ranks = byte_bpe.default_ranks()
-    encoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    encoded = byte_bpe.encode(docs, byte_bpe.default_ranks(), check=True)
     return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
