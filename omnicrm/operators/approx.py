@@ -3,14 +3,15 @@
 Every edge comes from ``percentile_approx`` (a mergeable quantile sketch with
 rank error at most n / accuracy), all in one aggregation; no exact order
 statistic and no global rank is computed.  Frequency is scored by rank with
-ties broken by customer id: the cut between tied customers is found from
-an approximate percentile of an order-preserving number made of the first
-seven bytes of the id.  A score can only differ from the exact one for
+ties broken by customer id: the cut between tied customers is found by
+counting them by the start of their id.  A score can only differ from the exact one for
 customers within about n / accuracy positions of an edge.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +23,27 @@ from omnicrm.storage import durable
 _PROBS = [0.2, 0.4, 0.6, 0.8]
 
 
-def id_prefix_number(text: Column) -> Column:
-    """Order-preserving number from the first 7 bytes of the UTF-8 text
-    (shorter text padded with zero bytes): a < b implies f(a) <= f(b)."""
-    hexed = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(hexed, 16, 10).cast(T.LongType())
+def id_cut(tied: DataFrame, wanted: int, tolerance: int) -> str:
+    """A text so that about ``wanted`` customers have an id that starts no later in the order.
+
+    Counts the customers by the characters after what all their ids share, keeps
+    those in the group that holds the cut, and goes on until it is within ``tolerance``.
+    """
+    while True:
+        low, high, n = tied.agg(F.min("customer_id"), F.max("customer_id"), F.count("customer_id")).first()
+        if n <= tolerance or low == high:
+            return high
+        length = len(os.path.commonprefix([low, high])) + 2
+        start = F.substring("customer_id", 1, length)
+        for prefix, count in tied.groupBy(start.alias("start")).count().orderBy("start").collect():
+            if count > wanted:
+                break
+            wanted -= count
+        if wanted <= tolerance or count - wanted <= tolerance:
+            # The cut is an edge of this group: the last id before it, or its own last one.
+            before = tied.where(start < F.lit(prefix)) if wanted <= tolerance else tied.where(start <= F.lit(prefix))
+            return before.agg(F.max("customer_id")).first()[0] or ""
+        tied = tied.where(start == F.lit(prefix))
 
 
 def approx_rfm_segmentation(metrics: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -53,8 +70,6 @@ def approx_rfm_segmentation(metrics: DataFrame, accuracy: int = APPROX_ACCURACY)
         fvals = [float(v) for v in edges["f"]]
         below = metrics.agg(*[F.count_if(freq < F.lit(v)).alias(f"b{i}") for i, v in enumerate(fvals)],
                             *[F.count_if(freq == F.lit(v)).alias(f"e{i}") for i, v in enumerate(fvals)]).first()
-        surrogate = id_prefix_number(F.col("customer_id"))
-        probes = []
         for i, v in enumerate(fvals):
             pos = ((i + 1) * (n - 1)) // 5
             offset, ties = pos - below[f"b{i}"], below[f"e{i}"]
@@ -63,25 +78,15 @@ def approx_rfm_segmentation(metrics: DataFrame, accuracy: int = APPROX_ACCURACY)
             elif offset >= ties:
                 fcuts.append((v, None, "all_below"))
             else:
-                frac = offset / max(ties - 1, 1)
-                probes.append((i, frac))
-                fcuts.append((v, None, "split"))
-        if probes:
-            got = metrics.agg(
-                *[
-                    F.percentile_approx(F.when(freq == F.lit(fcuts[i][0]), surrogate), [frac], accuracy).alias(f"s{i}")
-                    for i, frac in probes
-                ]
-            ).first()
-            for i, _ in probes:
-                fcuts[i] = (fcuts[i][0], got[f"s{i}"][0], "split")
+                tied = metrics.where(freq == F.lit(v)).select("customer_id")
+                fcuts.append((v, id_cut(tied, offset + 1, n // (2 * accuracy)), "split"))
 
     def freq_above(v: float, cut, kind: str) -> Column:
         if kind == "all_above":
             return freq >= F.lit(v)
         if kind == "all_below":
             return freq > F.lit(v)
-        return (freq > F.lit(v)) | ((freq == F.lit(v)) & (id_prefix_number(F.col("customer_id")) > F.lit(cut)))
+        return (freq > F.lit(v)) | ((freq == F.lit(v)) & (F.col("customer_id") > F.lit(cut)))
 
     if n == 1:
         fscore = F.when(freq.isNotNull(), F.lit(1))

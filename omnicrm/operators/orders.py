@@ -122,7 +122,7 @@ def current_orders(events: DataFrame) -> DataFrame:
         latest.alias("_cur"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
-        F.count_distinct("ingest_ts").alias("n_events"),
+        F.size(F.collect_set("ingest_ts")).cast(T.LongType()).alias("n_events"),  # an order has few; a distinct count would shuffle twice
     )
     return per_order.select(
         "order_id",
@@ -166,13 +166,13 @@ def daily_channel_revenue(completed: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_customers(completed: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct buyers per day and channel from mergeable HyperLogLog
-    sketches (2^14 buckets: relative standard error about 0.8%, and exact while a
-    group is small), independent of row order and partitioning."""
-    return completed.groupBy("order_date", "order_channel").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("master_id", lg_config_k)).alias("n_customers_approx")
-    )
+def approx_daily_active_customers(completed: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buyers per day and channel, with relative standard
+    deviation ``rsd``, independent of row order and partitioning."""
+    # A sketch is exact for few customers but depends on row order for many; registers are the other way round.
+    few = F.hll_sketch_estimate(F.hll_sketch_agg("master_id", 14))
+    many = F.approx_count_distinct("master_id", rsd)
+    return completed.groupBy("order_date", "order_channel").agg(F.when(few <= 100, few).otherwise(many).alias("n_customers_approx"))
 
 
 def store_sales_summary(completed: DataFrame, stores: DataFrame) -> DataFrame:
@@ -525,3 +525,30 @@ def repeat_purchase_features(completed: DataFrame, as_of: dt.date | None = None)
         (F.datediff(F.lit(as_of), F.col("_first")).cast(T.DoubleType()) / F.lit(7.0)).alias("T_weekly"),
         F.when(freq > 0, repeat_value / freq.cast(T.DoubleType())).alias("monetary_cltv_avg"),
     )
+
+
+def category_repeat_rate(completed: DataFrame, days: int = 90) -> DataFrame:
+    """Per category, the share of its first-time buyers who buy it again within ``days`` days.
+
+    Orders of the first day are no repeat.  Only customers whose ``days`` days
+    lie within the log are followed.  Days are first made distinct per customer
+    and category, map-side, so a busy account does not weigh on one task.
+    """
+    categories = F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))
+    days_bought = completed.select("master_id", "order_date", F.explode(categories).alias("category_code")).distinct()
+    key = ["master_id", "category_code"]
+    first = days_bought.groupBy(*key).agg(F.min("order_date").alias("_first"))
+    again = days_bought.join(first, key).where(F.col("order_date").between(F.date_add("_first", 1), F.date_add("_first", days)))
+    buyers = first.join(again.select(*key).distinct().withColumn("_again", F.lit(True)), key, "left")
+    last = completed.agg(F.max("order_date").alias("_last"))
+    followed = F.col("_first") <= F.date_sub("_last", days)
+    return (
+        buyers.crossJoin(F.broadcast(last))  # one row
+        .groupBy("category_code")
+        .agg(
+            F.count("*").alias("n_first_buyers"),
+            F.count_if(followed).alias("n_followed"),
+            F.count_if(followed & F.col("_again").isNotNull()).alias("n_repeat_buyers"),
+        )
+        .withColumn("repeat_rate", F.try_divide(F.col("n_repeat_buyers").cast("double"), F.col("n_followed")))
+    )

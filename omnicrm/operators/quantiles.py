@@ -24,6 +24,7 @@ repartition and no further shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from typing import Sequence
 
@@ -119,12 +120,17 @@ def _narrow(data: DataFrame, bands: dict[tuple, _Band], found: dict[tuple, objec
     """One narrowing round; records resolved positions in ``found`` and
     returns the narrower bands of the others."""
     delta = 3.0 / APPROX_ACCURACY
-    probes = []
+    probes, origins = [], []
     for (_, p), b in bands.items():
         rel = (p - b.below) / max(b.size - 1, 1)
         fr = [max(0.0, rel - delta), min(1.0, rel + delta)]
-        probes.append(F.percentile_approx(F.when(b.cond(), F.col(b.column)), fr, APPROX_ACCURACY))
-    approx = data.agg(*probes).first()
+        # Percentiles are estimated in doubles, which can't tell large decimals
+        # apart; distances from an end of the band become exact as it narrows.
+        origin = b.lo if b.lo is not None else b.hi
+        origins.append(origin if isinstance(origin, Decimal) else None)
+        value = F.col(b.column) if origins[-1] is None else F.col(b.column) - _lit(origin)
+        probes.append(F.percentile_approx(F.when(b.cond(), value), fr, APPROX_ACCURACY))
+    approx = [got if origin is None else [origin + x for x in got] for got, origin in zip(data.agg(*probes).first(), origins)]
     cuts = {}
     counts = []
     for (key, b), got in zip(bands.items(), approx):

@@ -207,3 +207,39 @@ def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return _migration(durable(_history(_completed(spark, data_dir))))
+
+
+def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category's first-time buyers who buy it again within 90 days."""
+    return od.category_repeat_rate(_completed(spark, data_dir))
+
+
+def segment_follow_up_sales(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, days: int = 90) -> DataFrame:
+    """What the customers of each segment bought in the ``days`` days after they were segmented.
+
+    Segments are cut at ``cutoff``, by default so that the log still covers the
+    days that follow.
+    """
+    completed = _completed(spark, data_dir)
+    if cutoff is None:
+        cutoff = completed.agg(F.date_sub(F.max("order_date"), days)).first()[0]
+    snapshot = durable(od.snapshot_from_orders(completed.where(F.col("order_date") <= F.lit(cutoff))))
+    scored = rf.rfm_segmentation(snapshot, analysis_date(snapshot)).select("customer_id", "segment")
+    bought = (
+        completed.where((F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.date_add(F.lit(cutoff), days)))
+        .groupBy(F.col("master_id").alias("customer_id"))
+        .agg(F.count("*").alias("_orders"), F.sum("amount").alias("_spend"))
+    )
+    revenue = F.coalesce(F.sum("_spend"), F.lit(0)).cast(od.REVENUE)
+    return (
+        scored.join(bought, "customer_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count("_orders").alias("n_buyers"),
+            (F.count("_orders") / F.count("*")).alias("repurchase_rate"),
+            F.coalesce(F.sum("_orders"), F.lit(0)).alias("n_orders"),
+            revenue.alias("revenue"),
+            (revenue.cast("double") / F.count("*")).alias("revenue_per_customer"),
+        )
+    )

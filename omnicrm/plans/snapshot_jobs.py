@@ -36,7 +36,7 @@ from omnicrm.operators.quantiles import global_rank, quantile_edges
 from omnicrm.sources import tables
 from omnicrm.sources.csv_files import write_ids_csv
 from omnicrm.sources.snapshot import load_shopper_snapshot as _load, snapshot_problems, type_snapshot
-from omnicrm.storage import durable, output_path, write_table
+from omnicrm.storage import durable, output_path, path_exists, write_table
 
 
 # ---------------------------------------------------------------------------
@@ -398,13 +398,14 @@ def load_models(spark: SparkSession, path: str) -> tuple[PurchaseModel, SpendMod
 def cltv_scoring_with_saved_models(spark: SparkSession, data_dir: str, parameters_path: str | None = None) -> DataFrame:
     """Score with a saved parameter set instead of refitting.
 
-    Without a path, the parameters are fitted once on this data and saved
-    first, then read back like any saved set.
+    Without a path the job's own saved set is used.  Only when there is none yet
+    are the parameters fitted on this data, saved, and read back.
     """
     features = _features(spark, data_dir)
     if parameters_path is None:
         parameters_path = output_path(spark, "cltv_scoring_with_saved_models", "parameters")
-        save_models(spark, parameters_path, *cl.fit_models(features))
+        if not path_exists(spark, parameters_path):
+            save_models(spark, parameters_path, *cl.fit_models(features))
     purchase, spend = load_models(spark, parameters_path)
     result = cl.forecast_from_features(features, purchase=purchase, spend=spend, fit=False)
     path = output_path(spark, "cltv_scoring_with_saved_models", "table")

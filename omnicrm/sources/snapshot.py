@@ -132,7 +132,7 @@ def load_shopper_snapshot(raw: DataFrame, typed_path: str, quarantine_path: str)
     typed = spark.read.parquet(typed_path)
     written = typed.count()
     quarantined = spark.read.parquet(quarantine_path).count()
-    return typed, LoadReport(written + quarantined, written, quarantined)
+    return typed, LoadReport(raw.count(), written, quarantined)
 
 
 def convert_date_columns(df: DataFrame, pattern: str = "date") -> DataFrame:
