@@ -470,7 +470,39 @@ def _series_terms(z: Column, A1: float, B1: float, a: float, r: float) -> Column
     """How many terms the hypergeometric tail needs to fall below 1e-18."""
     growth = 1.0 + max(0.0, a - r) / 4.0
     need = F.ceil(F.lit(45.0 * growth) / (-F.log(z))) + F.lit(int(math.ceil(abs(A1) + abs(B1))) + 10)
-    return F.when(z <= F.lit(0.0), F.lit(1)).otherwise(F.least(need, F.lit(50_000)).cast("int"))
+    return F.when(z <= F.lit(0.0), F.lit(1)).otherwise(need.cast("int"))
+
+
+#: Above this z the series needs so many terms that the integral is the shorter way.
+SLOW_SERIES = 0.95
+
+
+def _purchases_if_alive(model: PurchaseModel, x: Column, aT: Column, h: float) -> Column:
+    """Expected purchases of an active customer as an integral over p, the chance
+    of leaving after a purchase, whose distribution is Beta(a, b + x):
+
+    ``E[(1 - (1 + p h / (alpha + T))^-(r + x)) / p]``
+
+    Summed by the double exponential rule, ``p = 1 / (1 + exp(-pi sinh(s)))``, with
+    a number of steps that depends on the model only.
+    """
+    r, a, b = model.r, model.a, model.b
+    ratio = F.lit(h) / aT
+    log_beta = log_gamma(a) + log_gamma(F.lit(b) + x) - log_gamma(F.lit(a + b) + x)
+    steps = 32
+    low = math.ceil(steps * math.asinh((60.0 + math.log1p(h / model.alpha)) / (math.pi * a)))
+    high = math.ceil(steps * math.asinh(60.0 / (math.pi * b)))
+
+    def term(k: Column) -> Column:
+        s = k / F.lit(float(steps))
+        logit = F.lit(math.pi) * F.sinh(s)
+        log_p = F.least(logit, F.lit(0.0)) - F.log1p(F.exp(-F.abs(logit)))
+        p = F.greatest(F.exp(log_p), F.lit(1e-200))
+        purchases = -F.expm1(-(F.lit(r) + x) * F.log1p(p * ratio)) / p
+        density = F.exp(F.lit(a) * log_p + (F.lit(b) + x) * (log_p - logit) - log_beta)
+        return purchases * density * F.lit(math.pi / steps) * F.cosh(s)
+
+    return F.aggregate(F.sequence(F.lit(-low), F.lit(high)), F.lit(0.0), lambda total, k: total + term(k))
 
 
 def expected_purchases(model: PurchaseModel, x: Column, t: Column, T: Column, horizon: float) -> Column:
@@ -479,7 +511,8 @@ def expected_purchases(model: PurchaseModel, x: Column, t: Column, T: Column, ho
     Uses the Euler transform of the hypergeometric term,
     ``(1-z)^(r+x) 2F1(r+x, b+x; c; z) = (1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)``,
     and divides ``a - 1`` out of ``1 - (1-z)^(a-1) 2F1(...)`` analytically, so
-    the value is finite for any x and continuous through a = 1.
+    the value is finite for any x and continuous through a = 1.  For z near 1,
+    where that series converges slowly, an integral takes its place.
     """
     x, t, T = x.cast("double"), t.cast("double"), T.cast("double")
     r, al, a, b = model.r, model.alpha, model.a, model.b
@@ -506,8 +539,9 @@ def expected_purchases(model: PurchaseModel, x: Column, t: Column, T: Column, ho
         ),
         lambda acc: acc["total"],
     )
-    value = probability_alive(model, x, t, T) * c * (g1 - F.exp(F.lit(B1) * L) * tail)
-    return F.when(purchase_valid(x, t, T), value)
+    by_series = c * (g1 - F.exp(F.lit(B1) * L) * tail)
+    if_alive = F.when(z > F.lit(SLOW_SERIES), _purchases_if_alive(model, x, aT, h)).otherwise(by_series)
+    return F.when(purchase_valid(x, t, T), probability_alive(model, x, t, T) * if_alive)
 
 
 def expected_order_value(model: SpendModel, x: Column, m: Column) -> Column:

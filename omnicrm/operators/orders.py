@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from omnicrm.functions.channels import OFFLINE, canonical_channel
 from omnicrm.sources.snapshot import MONEY, SNAPSHOT_COLUMNS
-from omnicrm.storage import write_table
+from omnicrm.storage import durable, write_table
 
 REVENUE = T.DecimalType(28, 2)
 COMPLETED, RETURNED, CANCELLED = "completed", "returned", "cancelled"
@@ -95,7 +95,7 @@ def load_order_log(
     """Write distinct valid events, normalised, and distinct invalid events
     with their reason; report the counts."""
     spark = events.sparkSession
-    tagged = distinct_events(events).withColumn("_reason", event_problems(events))
+    tagged = durable(distinct_events(events).withColumn("_reason", event_problems(events)))
     write_table(clean_events(tagged.where(F.col("_reason").isNull()).drop("_reason"), stores), clean_path)
     write_table(
         tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine_path
@@ -503,7 +503,8 @@ def repeat_purchase_features(completed: DataFrame, as_of: dt.date | None = None)
     mean value of the purchase days after the first."""
     days = order_days(completed)
     if as_of is None:
-        latest = completed.agg(F.max("order_date").alias("d")).first()["d"]
+        days = durable(days)
+        latest = days.agg(F.max("order_date").alias("d")).first()["d"]
         if latest is None:
             return completed.sparkSession.createDataFrame(
                 [], "customer_id string, frequency bigint, recency_cltv_weekly double, T_weekly double, monetary_cltv_avg double"

@@ -31,6 +31,18 @@ def test_expected_purchases(spark, x, t, T, h, expected):
     assert got == pytest.approx(expected, rel=1e-8)
 
 
+@pytest.mark.parametrize("x,alpha,h", [(0, 0.001, 24.0), (3, 0.001, 24.0), (1, 0.0002, 12.0), (0, 0.6, 12.0)])
+def test_new_customers_under_a_tiny_alpha(spark, x, alpha, h):
+    model = M.PurchaseModel(r=0.3, alpha=alpha, a=0.8, b=2.4)
+    z = h / (alpha + h)
+    n = np.arange(int(60 / -math.log(z)) + 100, dtype=float)
+    A, B, C = model.a + model.b - 1 - model.r, model.a - 1, model.a + model.b - 1 + x
+    series = 1 + np.exp(np.cumsum(np.log(z * (A + n) / (C + n) / (n + 1)) + np.log(np.abs(B + n)))).sum() * np.sign(B)
+    alive = 1 / (1 + model.a / (model.b + x - 1)) if x else 1
+    got = _one(spark, x, 0, 0).select(M.expected_purchases(model, F.col("x"), F.col("t"), F.col("age"), h)).first()[0]
+    assert got == pytest.approx(alive * C / B * (1 - (1 - z) ** B * series), rel=1e-8)
+
+
 def test_large_frequency_stays_finite(spark):
     got = _one(spark, 500, 1, 2).select(M.expected_purchases(PURCHASE, F.col("x"), F.col("t"), F.col("age"), 26.07)).first()[0]
     assert math.isfinite(got) and 0 <= got < 1e-30
