@@ -8,6 +8,10 @@ looked at further.  Stretches of text around such anchors are gathered by anchor
 equal ones once, and each group of them is searched by its Burrows-Wheeler
 transform: common prefixes of neighbouring suffixes are derived breadth first, by
 increasing length, and the search stops at the minimum length.
+
+A passage that much of the corpus holds, each time with other text around it, puts
+more text around one anchor than a task can search.  The windows of such crowded
+anchors are hashed and counted one by one instead, which spreads them evenly.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from omnicrm.storage import durable
 ANCHOR_BYTES = 128
 #: Text that is scanned at a time, and text in a group that is searched together.
 BLOCK_BYTES, GROUP_BYTES = 2 << 20, 1 << 19
+#: Neighbouring windows around a crowded anchor that are ruled out together if what they share is unique.
+STEP = 16
 #: A byte that no UTF-8 text holds.
 END = b"\xff"
 
@@ -145,6 +151,62 @@ def runs_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def anchor_places(cuts: list[bytes], anchors: np.ndarray) -> np.ndarray:
+    """Where in each stretch its anchor starts: the first string with that hash."""
+    sizes = np.array([len(cut) for cut in cuts], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    hashes = anchor_hashes(np.frombuffer(b"".join(cuts), np.uint8)).view(np.int64)
+    found = np.flatnonzero(hashes == np.repeat(anchors, sizes)[: len(hashes)])
+    return found[np.searchsorted(found, starts)] - starts
+
+
+def crowded_windows(cuts: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``digest`` and ``spans`` of repeated windows, without gathering the stretches of an anchor.
+
+    Equal windows have their anchor at the same place.  So windows are first taken
+    in runs of ``STEP`` such places: if no other stretch has the text that a run's
+    windows share, none of them is repeated.  The others are compared whole.
+    """
+
+    def strings(found: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*found) if found else ((), (), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "place", "key"])
+
+    def signed(text: bytes, seed: int = 0) -> int:
+        return (xxhash.xxh3_64_intdigest(text, seed) ^ 1 << 63) - (1 << 63)
+
+    def shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "bytes", BLOCK_BYTES):
+            data, anchors = texts(batch, "bytes"), batch.column("anchor").to_numpy()
+            found = []
+            for cut, anchor, digest, at in zip(data, anchors.tolist(), batch.column("digest").to_pylist(), anchor_places(data, anchors).tolist()):
+                for run in range((at - len(cut) + length) // STEP, at // STEP + 1):
+                    place = at - run * STEP
+                    found.append((anchor, digest, place, signed(cut[place : place + length - STEP + 1], run)))
+            yield strings(found)
+
+    def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "bytes", BLOCK_BYTES):
+            found = []
+            for cut, anchor, digest, places in zip(texts(batch, "bytes"), *(batch.column(c).to_pylist() for c in ("anchor", "digest", "places"))):
+                for place in places:
+                    for start in range(max(0, place - STEP + 1), min(place, len(cut) - length) + 1):
+                        found.append((anchor, digest, start, signed(cut[start : start + length])))
+            yield strings(found)
+
+    def repeated(strings: DataFrame) -> DataFrame:
+        common = durable(strings.groupBy("anchor", "key").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "key"))
+        return strings.join(common, ["anchor", "key"], "left_semi").groupBy("anchor", "digest").agg(F.array_sort(F.collect_list("place")).alias("places"))
+
+    kind = "anchor long, digest long, place long, key long"
+    likely = repeated(cuts.select("anchor", "digest", "bytes").mapInArrow(shared_parts, kind))
+    left = durable(cuts.select("anchor", "digest", "bytes").join(likely, ["anchor", "digest"]))
+    places = durable(repeated(left.mapInArrow(whole_windows, kind)))
+    edge = lambda step: F.filter("places", lambda place, at: F.coalesce(F.get("places", at + step) != place + step, F.lit(True)))
+    span = lambda first, last: F.struct(first.alias("start"), (last + length).alias("end"))
+    return places.select("anchor", "digest", F.zip_with(edge(-1), edge(1), span).alias("spans"))
+
+
 def repeated_spans(docs: DataFrame, *, length: int = 400, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``spans``: where a document's bytes lie in a string of ``length`` that starts more than once.
 
@@ -162,25 +224,27 @@ def repeated_spans(docs: DataFrame, *, length: int = 400, id: str = "doc_id", te
 
     stretches = durable(rows.mapInArrow(scan, f"id {kind}, first long, count long, anchor long, digest long"))
     kinds = stretches.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("id", "first", "count")).alias("place"))
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    text_size = F.sum(F.col("place.count") + length - 1)
+    shared = kinds.groupBy("anchor").agg(F.sum("copies").alias("n"), (text_size > GROUP_BYTES).alias("crowded")).where("n > 1").drop("n")
     wanted = (
         kinds.join(shared, "anchor")
         .groupBy(F.col("place.id").alias("of"))
-        .agg(F.collect_list(F.struct("place.first", "place.count", "anchor", "digest", "copies")).alias("places"))
+        .agg(F.collect_list(F.struct("place.first", "place.count", "anchor", "digest", "copies", "crowded")).alias("places"))
     )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", BLOCK_BYTES):
             places = batch.column("places")
             doc = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
-            first, count, anchor, digest, copies = places.flatten().flatten()
+            first, count, anchor, digest, copies, crowded = places.flatten().flatten()
             data = texts(batch, "text")
             cut = [data[d][a : a + n + length - 1] for d, a, n in zip(doc.tolist(), first.to_pylist(), count.to_pylist())]
-            yield pa.RecordBatch.from_arrays([anchor, digest, copies, pa.array(cut, pa.binary())], ["anchor", "digest", "copies", "bytes"])
+            yield pa.RecordBatch.from_arrays([anchor, digest, copies, crowded, pa.array(cut, pa.binary())], ["anchor", "digest", "copies", "crowded", "bytes"])
 
     with_places = rows.join(wanted, F.col("id") == F.col("of")).select("text", "places")
-    cuts = durable(with_places.mapInArrow(cut_out, "anchor long, digest long, copies long, bytes binary"))
-    groups = 1 + (cuts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // GROUP_BYTES
+    cuts = durable(with_places.mapInArrow(cut_out, "anchor long, digest long, copies long, crowded boolean, bytes binary"))
+    sizes = {r.crowded: r.size for r in cuts.groupBy("crowded").agg(F.sum(F.length("bytes")).alias("size")).collect()}
+    groups = 1 + sizes.get(False, 0) // GROUP_BYTES
 
     def search(group: pa.Table) -> pa.Table:
         found = group["bytes"].to_pylist()
@@ -195,10 +259,15 @@ def repeated_spans(docs: DataFrame, *, length: int = 400, id: str = "doc_id", te
         return pa.table({"anchor": group["anchor"], "digest": group["digest"], "spans": pa.array(spans, kind)})
 
     found = (
-        cuts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+        cuts.where("not crowded")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
         .applyInArrow(search, "anchor long, digest long, spans array<struct<start: long, end: long>>")
         .where("size(spans) > 0")
     )
+    if True in sizes:
+        crowded = cuts.where("crowded")
+        whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.length("bytes").cast("long").alias("end")))
+        found = found.union(crowded.where("copies > 1").select("anchor", "digest", whole)).union(crowded_windows(crowded, length))
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["end"] + F.col("first")).alias("end")))
     return stretches.join(found, ["anchor", "digest"]).groupBy(F.col("id").alias(id)).agg(F.flatten(F.collect_list(moved)).alias("spans"))
 

@@ -192,6 +192,30 @@ def test_repeats_equal_brute_force(docs, length):
         assert r.n_spans == len(repeated_passages.runs_of(gone)[0])
 
 
+def test_common_passage_in_different_texts_is_not_searched_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    notices = [noise(n) for n in (300, 395, 700)]
+    rows = [(i, noise(rng.randint(0, 500)) + notices[i % 3] + noise(rng.randint(0, 500))) for i in range(120)]
+    rows += [(120 + i, text) for i, (_, text) in enumerate(rows[:7])] + [(130, rows[1][1][:-30] + "!"), (131, "?" + rows[2][1][20:])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    starts = Counter(t[k : k + 400] for _, t in rows for k in range(len(t) - 399))
+    wanted = {}
+    for i, text in rows:
+        gone = {k + j for k in range(len(text) - 399) if starts[text[k : k + 400]] > 1 for j in range(400)}
+        wanted[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    searched, most = repeated_passages.repeated_windows, 4000
+
+    def within_memory(data, length):
+        assert len(data) < 4 * most
+        return searched(data, length)
+
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", most)
+    monkeypatch.setattr(repeated_passages, "repeated_windows", within_memory)
+    found = repeated_passages.remove_spans(table, repeated_passages.repeated_spans(table, length=400)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == wanted
+
+
 def test_bpe_equals_tiktoken_and_decodes(spark, docs):
     import tiktoken
 
