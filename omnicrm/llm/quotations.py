@@ -7,7 +7,7 @@ wrote them, which gives every reply its original and so the conversations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnicrm.operators.quantiles import global_rank
@@ -55,16 +55,24 @@ def passage_keys(lines: Column, level: int) -> Column:
 def reply_links(messages: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of each message that quotes an earlier one.
 
-    Takes ``id``, ``sent`` and ``lines``.  A passage belongs to the first message
-    that wrote it, so a phrase that all use costs one row.  A quotation of a
-    whole message counts before one of a paragraph, and an earlier one before a later one.
+    Takes ``id``, ``sent`` and ``lines``.  A quotation belongs to the last message
+    before it that wrote the passage, as others may have written the same long
+    ago.  A quotation of a whole message counts before one of a paragraph, and an
+    earlier one before a later one.
+
+    Writers and quotations are sorted together by passage and time, in ranges that
+    also part a phrase that all use; each range starts with the last writer before it.
     """
-    when = F.struct("sent", "id")
-    written = messages.select(when.alias("author"), F.explode(passage_keys(F.col("lines"), 0)).alias("key")).where("key is not null")
-    authors = written.groupBy("key").agg(F.min("author").alias("author"))
-    quoted = messages.select(when.alias("reply"), F.posexplode(passage_keys(F.col("lines"), 1)).alias("place", "key")).where("key is not null")
-    found = quoted.join(authors, "key").where("author < reply").groupBy(F.col("reply.id").alias("id"))
-    return found.agg(F.min(F.struct("place", "author"))["author"]["id"].alias("parent"))
+    passages = lambda level: messages.select("sent", "id", F.posexplode(passage_keys(F.col("lines"), level)).alias("place", "key"), F.lit(level == 0).alias("writes"))
+    order = ["key", "sent", "id", "writes"]  # a message doesn't quote itself
+    ranged = passages(0).union(passages(1)).where("key is not null").repartitionByRange(*order)
+    ranged = durable(ranged.withColumn("part", F.spark_partition_id()))
+    writer = F.max(F.when(F.col("writes"), F.struct("key", "sent", "id")))
+    parts = ranged.groupBy("part").agg(writer.alias("writer"))
+    before = parts.select("part", F.max("writer").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    so_far = writer.over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = ranged.withColumn("writer", so_far).where("not writes").join(before, "part").withColumn("writer", F.coalesce("writer", "before"))
+    return last.where("writer.key = key").groupBy("id").agg(F.min_by("writer.id", "place").alias("parent"))
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

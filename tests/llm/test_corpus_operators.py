@@ -166,6 +166,13 @@ def test_replies_find_what_they_quote(spark):
     ]
 
 
+def test_equal_openers_keep_their_replies(spark):
+    # Mails made up for the test.
+    mails = [(10 * i + k, ["Hello", f"Answer {i}\n> Hello", f"Thanks\n> Answer {i}\n>> Hello"][k]) for i in range(30) for k in range(3)]
+    found = quotations.conversations(spark.createDataFrame(mails, "id int, text string").withColumn("sent", F.col("id")))
+    assert {r.id: (r.conversation, r.parent) for r in found.collect()} == {i: (i - i % 10, i - 1 if i % 10 else None) for i, _ in mails}
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "big" if i < 40 else "small", f"menu\nstory {i}\n\n menu ") for i in range(44)] + [(44, None, "menu"), (45, "big", None), (46, "big", "menu")]
     pages = spark.createDataFrame(rows, "page_id int, boilerplate string, text string")  # a clashing name
