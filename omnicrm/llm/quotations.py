@@ -43,13 +43,18 @@ def normal(text: Column) -> Column:
 
 def passage_keys(lines: Column, level: int) -> Column:
     """Hashes of what is said at a level and below: first all of it with its inner
-    quotations, then each paragraph of that level alone.  Blank ones are null."""
-    inner = F.filter(lines, lambda line: (line["level"] >= level) & (normal(line["line"]) != ""))
-    whole = F.array_join(F.transform(inner, lambda line: F.concat((line["level"] - level).cast("string"), F.lit(">"), normal(line["line"]))), "\n")
+    quotations, then with only the next level of them and without any, as many
+    quotations are shortened, then each paragraph of that level alone.  Blank ones are null."""
+
+    def said(depth: int | None) -> Column:
+        wanted = lambda line: (line["level"] >= level) & (F.lit(True) if depth is None else line["level"] <= level + depth)
+        inner = F.filter(lines, lambda line: wanted(line) & (normal(line["line"]) != ""))
+        return F.array_join(F.transform(inner, lambda line: F.concat((line["level"] - level).cast("string"), F.lit(">"), normal(line["line"]))), "\n")
+
     same = F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["line"]), "\n")
     paragraphs = F.transform(F.split(same, r"\n\s*\n"), normal)
     key = lambda kind, text: F.when(text != "", F.xxhash64(F.lit(kind), text))
-    return F.concat(F.array(key("whole", whole)), F.transform(paragraphs, lambda p: key("paragraph", p)))
+    return F.concat(F.array(key("whole", said(None)), key("next", said(1)), key("own", said(0))), F.transform(paragraphs, lambda p: key("paragraph", p)))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:

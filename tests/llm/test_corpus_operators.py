@@ -173,6 +173,13 @@ def test_equal_openers_keep_their_replies(spark):
     assert {r.id: (r.conversation, r.parent) for r in found.collect()} == {i: (i - i % 10, i - 1 if i % 10 else None) for i, _ in mails}
 
 
+def test_shortened_quotations_find_the_whole_message(spark):
+    # Mails made up for the test.
+    mails = [(1, "One"), (2, "Two\n\nlines\n> One"), (3, "> Two\n>\n> lines\n>> One"), (4, "Four\n> > Two\n> >\n> > lines"), (5, "Lines"), (6, "Six\n> Two\n>\n> lines")]
+    found = quotations.conversations(spark.createDataFrame(mails, "id int, text string").withColumn("sent", F.col("id")))
+    assert {r.id: r.parent for r in found.collect()} == {1: None, 2: 1, 3: 2, 4: 3, 5: None, 6: 2}
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "big" if i < 40 else "small", f"menu\nstory {i}\n\n menu ") for i in range(44)] + [(44, None, "menu"), (45, "big", None), (46, "big", "menu")]
     pages = spark.createDataFrame(rows, "page_id int, boilerplate string, text string")  # a clashing name
