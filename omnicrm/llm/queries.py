@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnicrm.llm import boilerplate, byte_bpe, class_model, decontamination, near_duplicates, quality, repeated_passages, shards, vector_search
+from omnicrm.llm import boilerplate, byte_bpe, class_model, decontamination, mixing, near_duplicates, quality, repeated_passages, shards, vector_search
+from omnicrm.operators.quantiles import global_rank
 from omnicrm.storage import durable
 from omnicrm.sources.tables import table_path
 
@@ -108,3 +109,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding among all others."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers("embedding", 256).alias("vector"))
     return vector_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of one and a half times the corpus takes the words of every
+    document.  Sources weigh 3, 1 and 2, again and again, in the order of their names."""
+    docs = read(spark, data_dir, "documents")
+    turn = F.col("place") % 3
+    named = global_rank(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], out="place")
+    weights = named.select("source", F.when(turn == 1, 3).when(turn == 2, 1).otherwise(2).alias("weight"))
+    mixture = mixing.mix_sources(docs, weights, share=1.5, most_repeats=2)
+    taken = mixture.spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return mixture.documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
