@@ -24,7 +24,7 @@ from omnicrm.storage import durable
 
 WORD = r"[^ \t-\r]+"
 #: Rows summed in one task, blocks in an output shard, and parts into which the line of all draws is cut.
-CHUNK_ROWS, SHARD_BLOCKS, LINE_PARTS = 100_000, 4096, 4096
+CHUNK_ROWS, SHARD_BLOCKS, LINE_PARTS = 10_000, 4096, 4096
 #: Rounds of the permutation.
 ROUNDS = 16
 
@@ -98,6 +98,8 @@ def draw_blocks(sources: DataFrame) -> DataFrame:
     counts = durable(drawn.groupBy("shard", "source_no").agg(F.count("*").alias("n")))
 
     first = sum_before(counts, "source_no", F.floor(F.col("shard") / CHUNK_ROWS), ["shard"], "n", "first")
+    # A count is a small row that stands for thousands: spread them before they are written out.
+    first = first.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_no", "shard")
     numbered = first.select("shard", "source_no", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("number"))
     slots = sources.select(F.col("source_no").alias("of_source"), "slots")
     numbered = join_small(numbered, slots, "source_no", "of_source", "inner")
