@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from omnicrm.plans import order_jobs, snapshot_jobs
+from omnicrm.plans import customer_jobs, order_jobs, snapshot_jobs
 from omnicrm.plans.sql import oracle_queries
 from tests.compare import assert_same_rows
 
@@ -15,7 +15,7 @@ QUERIES = oracle_queries()
 
 
 def _job(name):
-    for module in (snapshot_jobs, order_jobs):
+    for module in (snapshot_jobs, order_jobs, customer_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
