@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,12 +34,19 @@ def lists(offsets, values, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of about ``most_bytes`` of text; a longer text is a block of its own.
+def release_memory() -> None:
+    """Hand memory that is free, but held in reserve, back to the system.
 
-    After each batch, memory that Arrow holds in reserve goes back to the
-    system, as a Python worker stays while other tasks need room.
+    A Python worker stays for the next stage, while other tasks need the room.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of about ``most_bytes`` of text; a longer text is a block of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, filled = 0, 0
@@ -49,7 +57,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             filled += size
         if start < len(batch):
             yield batch.slice(start)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 @dataclass

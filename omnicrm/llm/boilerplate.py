@@ -35,29 +35,32 @@ def line_key(line: Column) -> Column:
     return F.when(line != "", F.xxhash64(line))
 
 
-def boilerplate_lines(pages: DataFrame, *, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """``site`` and ``boilerplate``, the keys of lines on more than ``max_ratio`` of its pages.
+def boilerplate_lines(pages: DataFrame, *, site: str, text: str, max_ratio: float) -> DataFrame:
+    """``site`` and ``boilerplate``, the keys of lines on more than ``max_ratio`` of its pages, and on two at least.
 
-    A line repeated within a page counts once.  The shares of a site's lines add
-    up to its lines per page, so the keys of a site stay few however large it is.
+    Pages with the same lines count as one page, so that a much copied text does
+    not turn into boilerplate.  A line repeated within a page counts once.  The
+    shares of a site's lines add up to its lines per page, so the keys of a site
+    stay few however large it is.
     """
-    lines = pages.where(F.col(site).isNotNull()).select(
-        F.col(site).alias("site"), F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line_key)).alias("keys")
-    )
-    counts = lines.select("site", F.explode("keys").alias("key")).where("key is not null").groupBy("site", "key").count()
-    totals = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("n_pages"))
-    often = counts.where(F.col("count") >= min_pages).join(totals, "site").where(F.col("count") > max_ratio * F.col("n_pages"))
+    keys = F.array_sort(F.array_distinct(F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line_key), lambda key: key.isNotNull())))
+    lines = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), keys.alias("keys"))
+    different = lines.groupBy("site", F.xxhash64("keys").alias("copies")).agg(F.first("keys").alias("keys"))
+    # A key of null stands for the page itself.
+    counts = different.select("site", F.explode(F.concat("keys", F.array(F.lit(None).cast("long")))).alias("key")).groupBy("site", "key").count()
+    totals = counts.where("key is null").select("site", F.col("count").alias("n_pages"))
+    often = counts.where("key is not null and count > 1").join(totals, "site").where(F.col("count") > max_ratio * F.col("n_pages"))
     return often.groupBy("site").agg(F.collect_set("key").alias("boilerplate"))
 
 
-def drop_boilerplate(pages: DataFrame, *, site: str, text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, *, site: str, text: str = "text", max_ratio: float = 0.1) -> DataFrame:
     """Take the lines out of each page's ``text`` that more than ``max_ratio`` of its site's pages hold.
 
-    Lines on fewer than ``min_pages`` pages always stay, and so do blank lines
-    and the text of pages without a site.  A page made of boilerplate keeps its
+    Pages with the same lines count as one.  Lines on one page only always stay,
+    and so do blank lines and the text of pages without a site.  A page made of boilerplate keeps its
     row with an empty text; a null text stays null.  Other columns are unchanged.
     """
-    common = boilerplate_lines(pages, site=site, text=text, max_ratio=max_ratio, min_pages=min_pages)
+    common = boilerplate_lines(pages, site=site, text=text, max_ratio=max_ratio)
     whole = pages.select(F.struct("*").alias("page"), F.col(site).alias("of"))
     joined = join_small(whole, common, "of", "site", "left", values="size(boilerplate)")
     kept = F.filter(F.split(F.col(f"page.`{text}`"), "\n"), lambda line: ~F.coalesce(F.array_contains("boilerplate", line_key(line)), F.lit(False)))

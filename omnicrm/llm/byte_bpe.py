@@ -28,7 +28,7 @@ from omnicrm.llm.arrow import blocks, lists
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers for its next blocks, and text in a block.
-REMEMBERED_WORDS, BLOCK_BYTES = 250_000, 4 << 20
+REMEMBERED_WORDS, BLOCK_BYTES = 100_000, 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -183,12 +183,21 @@ def test_shortened_quotations_find_the_whole_message(spark):
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "big" if i < 40 else "small", f"menu\nstory {i}\n\n menu ") for i in range(44)] + [(44, None, "menu"), (45, "big", None), (46, "big", "menu")]
     pages = spark.createDataFrame(rows, "page_id int, boilerplate string, text string")  # a clashing name
-    kept = boilerplate.drop_boilerplate(pages, site="boilerplate", max_ratio=0.5, min_pages=5)
+    kept = boilerplate.drop_boilerplate(pages, site="boilerplate", max_ratio=0.5)
     text = {r.page_id: r.text for r in kept.collect()}
-    assert text[0] == "story 0\n" and text[40] == rows[40][2] and text[44] == "menu" and text[45] is None and text[46] == ""
+    assert text[0] == "story 0\n" and text[40] == "story 40\n" and text[44] == "menu" and text[45] is None and text[46] == ""
     assert len(text) == len(rows) and kept.columns == pages.columns
 
 
+def test_copies_are_no_boilerplate(spark):
+    # Texts made up for the test: a third of the site is one copied page.
+    rows = [(i, "site", "a copied\npage\nnotice" if i < 10 else f"page {i}\nnotice") for i in range(30)] + [(30, "lone", "one\npage"), (31, "lone", "one\npage")]
+    pages = spark.createDataFrame(rows, "page_id int, site string, text string")
+    text = {r.page_id: r.text for r in boilerplate.drop_boilerplate(pages, site="site").collect()}
+    assert text[3] == "a copied\npage" and text[12] == "page 12" and text[30] == text[31] == "one\npage"
+    assert boilerplate.drop_boilerplate(pages.limit(0), site="site").count() == 0
+
+
 @pytest.mark.parametrize("length", [129, 200, 400])
 def test_repeats_equal_brute_force(docs, length):
     texts = {i: (t or "").encode() for i, t, _ in made_up(150)}
