@@ -23,8 +23,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats on more than a tenth of its documents."""
-    cleaned = boilerplate.drop_boilerplate(docs, site="source")
+    """Take out the lines that more than half of a source's different documents hold.
+
+    With a smaller share a large group of near copies would lose the lines it has in common.
+    """
+    cleaned = boilerplate.drop_boilerplate(docs, site="source", max_ratio=0.5)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
