@@ -134,8 +134,8 @@ def near_words(words: DataFrame) -> DataFrame:
     index = marked.select("word", "n", F.inline(indexed))
     others = marked.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.inline(probes).alias("key", "near_place"))
     close = (F.abs(F.col("place") - F.col("near_place")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
-    found = index.join(others, "key").where(close).select("word", "n", "near", "near_n")
-    return found.union(found.select("near", "near_n", "word", "n")).distinct().select("word", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return index.join(others, "key").where(close).select(F.inline(F.array(F.struct("word", "near", "near_n"), back))).distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
