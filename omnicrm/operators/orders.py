@@ -141,6 +141,14 @@ def current_orders(events: DataFrame) -> DataFrame:
     )
 
 
+def order_columns(events: DataFrame) -> DataFrame:
+    """Events that each stand for an order of their own, with the columns that reports read."""
+    return events.select(
+        "order_id", "master_id", canonical_channel(F.col("order_channel")).alias("order_channel"), "store_id", "order_ts",
+        F.to_date("order_ts").alias("order_date"), F.col("amount").cast(MONEY).alias("amount"), "item_count", "categories", "status",
+    )
+
+
 def completed_orders(current: DataFrame) -> DataFrame:
     """Orders whose current status is completed, with a recognised channel."""
     return current.where((F.col("status") == F.lit(COMPLETED)) & F.col("order_channel").isNotNull())
