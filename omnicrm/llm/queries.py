@@ -50,7 +50,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every web page without the lines that its site repeats on
-    more than a tenth of its pages, with the number of lines before and after."""
+    more than a tenth of its different pages, with the number of lines before and after."""
     pages = read(spark, data_dir, "pages").select(
         "page_id", boilerplate.page_host(F.col("url")).alias("host"), boilerplate.page_text(F.col("html")).alias("text")
     )

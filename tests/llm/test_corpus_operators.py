@@ -254,3 +254,14 @@ def test_bpe_equals_tiktoken_and_decodes(spark, docs):
         assert r.token_ids == peer.encode_ordinary(text[r.doc_id])
         assert r.again == r.decoded
         assert hashlib.sha256(r.decoded).digest() == hashlib.sha256(text[r.doc_id].encode()).digest()
+
+
+def test_only_repeats_of_full_length_go(spark):
+    # Texts made up for the test: two pairs share a passage, one of 400 bytes and one a byte shorter.
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    long, short = letters(400), letters(399)
+    texts = [f"A{long}1", f"B{long}2", f"C{short}3", f"D{short}4"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs, length=400)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {0: "A1", 1: "B2", 2: texts[2], 3: texts[3]}
