@@ -35,17 +35,14 @@ def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log: write distinct valid events and the quarantine."""
+    """Land the log: write distinct valid events, the quarantine and a report of their counts."""
     clean, report = od.load_order_log(
         _events(spark, data_dir),
         tables.store_dim(spark, data_dir),
         output_path(spark, "load_order_log", "events"),
         output_path(spark, "load_order_log", "quarantine"),
     )
-    spark.sparkContext.setJobDescription(
-        f"order log load: {report.events_read} read, {report.events_written} written, "
-        f"{report.events_quarantined} quarantined, {report.resends_dropped} re-sends dropped"
-    )
+    write_table(spark.createDataFrame([report]).coalesce(1), output_path(spark, "load_order_log", "report"))
     return clean
 
 

@@ -69,15 +69,13 @@ def valid_typed_rows(raw: DataFrame) -> DataFrame:
 
 
 def load_shopper_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type the export; write the typed table and the quarantine."""
+    """Validate and type the export; write the typed table, the quarantine and a report of their counts."""
     typed, report = _load(
         _raw(spark, data_dir),
         output_path(spark, "load_shopper_snapshot", "typed"),
         output_path(spark, "load_shopper_snapshot", "quarantine"),
     )
-    spark.sparkContext.setJobDescription(
-        f"snapshot load: {report.rows_read} read, {report.rows_written} written, {report.rows_quarantined} quarantined"
-    )
+    write_table(spark.createDataFrame([report]).coalesce(1), output_path(spark, "load_shopper_snapshot", "report"))
     return typed
 
 
