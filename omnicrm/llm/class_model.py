@@ -3,22 +3,24 @@
 Every word belongs to a class.  A text's probability is that of its sequence of
 classes, each given the one before, times that of each word within its class.
 Classes come from exchange clustering: words move to the class under which their
-neighbours are likeliest, in rounds over the corpus, until few move.  Words with
-the same ending move together, which also gives words never seen before a class
-and keeps what a round gathers at a fixed size.
+neighbours are likeliest, in rounds over the corpus.  In the first rounds words with
+the same ending move together, which gives every word a good start; then each word
+moves by itself.  Words never seen before take the class usual for their ending.
 
 The corpus is kept as blocks of documents: each has its own vocabulary, and its
-texts as places in it.  Only vocabularies are shuffled, to count words exactly.
+texts as places in it.  Only vocabularies are shuffled: to count words exactly, and
+in each round to bring together what stands around a word in all blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,8 +30,15 @@ from omnicrm.llm.arrow import AT_SPACES, blocks, split_words
 from omnicrm.storage import durable
 
 CLASSES, ENDINGS, ENDING_BYTES = 24, 2**14, 4
-ROUNDS, SETTLED = 8, 0.002
+#: Rounds in which endings move, which stop early once few do, and rounds in which words move.
+ENDING_ROUNDS, SETTLED, WORD_ROUNDS = 6, 0.002, 3
 BLOCK_BYTES = 12 << 20
+#: A word leaves the class of its ending if its neighbours are this much likelier elsewhere, as a
+#: natural logarithm.  This keeps rare words from following a chance neighbour.
+MARGIN = 5.0
+#: Words of all blocks' vocabularies that are classed together.
+SHARD_WORDS = 2**18
+NO_CLASS = 255
 
 
 def packed(values: np.ndarray | bytes) -> bytes:
@@ -46,6 +55,7 @@ class Corpus:
 
     ``blocks`` has ``ids``, ``train`` and ``lengths`` of the documents, ``codes``
     (their words in a row, as places in the vocabulary), and for the vocabulary
+    ``keys`` (64-bit hashes, by which it is sorted; words are classed by them),
     ``endings`` and ``own`` (a word's count in the block's training texts).
     ``counts`` has a word's count in all training texts, negative in just one
     of the blocks that hold it.
@@ -67,14 +77,18 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
         block = TaskContext.get().partitionId() << 32
         for batch in blocks(batches, "text", BLOCK_BYTES):
             words = split_words(batch.column("text"), AT_SPACES)
-            seen = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), words.counts)
-            own = np.bincount(words.codes[seen], minlength=len(words.vocabulary)).astype(np.int32)
             vocabulary = [word.encode() for word in words.vocabulary.to_pylist()]
+            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+            order = np.argsort(keys)
+            vocabulary = [vocabulary[i] for i in order]
+            codes = np.argsort(order).astype(np.int32)[words.codes]
+            seen = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), words.counts)
+            own = np.bincount(codes[seen], minlength=len(vocabulary)).astype(np.int32)
             endings = np.array([crc32(word[-ENDING_BYTES:]) % ENDINGS for word in vocabulary], np.int32)
             whole = lambda c: pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), c)
             columns = [pa.array([block]), whole(batch.column("id")), whole(batch.column("train")), whole(pa.array(words.counts, pa.int32()))]
-            columns += [pa.array([packed(x)], pa.binary()) for x in (words.codes.astype(np.int32), endings, own, b" ".join(vocabulary))]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "train", "lengths", "codes", "endings", "own", "words"])
+            columns += [pa.array([packed(x)], pa.binary()) for x in (codes, keys[order], endings, own, b" ".join(vocabulary))]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "train", "lengths", "codes", "keys", "endings", "own", "words"])
             block += 1
 
     def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +100,7 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
                     block = pa.array(np.full(len(own), batch.column("block")[row].as_py()))
                     yield pa.RecordBatch.from_arrays([block, pa.array(np.arange(len(own), dtype=np.int32)), words, pa.array(own)], ["block", "place", "word", "own"])
 
-    kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, endings binary, own binary"
+    kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, keys binary, endings binary, own binary"
     cut = durable(rows.mapInArrow(split, kept.format(kind) + ", words binary"))
     same_word = Window.partitionBy("word")
     first = F.min(F.when(F.col("own") > 0, F.col("block"))).over(same_word) == F.col("block")
@@ -173,9 +187,99 @@ def exchange(around: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return moved
 
 
+def classes_in(row: pa.RecordBatch, endings: np.ndarray, of_endings: np.ndarray) -> np.ndarray:
+    """The class of each word of a block's vocabulary: its own or, if it has none, that of its ending."""
+    usual = of_endings[endings].astype(np.int64)
+    if "classes" not in row.schema.names or not row.column("classes")[0].is_valid:
+        return usual
+    own = np.frombuffer(b"".join(row.column("classes")[0].as_py()), np.uint8)
+    return np.where(own == NO_CLASS, usual, own)
+
+
+def class_pairs(blocks: DataFrame, of_endings: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one in the training texts; their ends are the last class."""
+    width = CLASSES + 1
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width * width, np.int64)
+        for block, row in Block.read(batches):
+            of, doc = block.sequence(classes_in(row, block.endings, of_endings), CLASSES)
+            of = of[row.column("train")[0].values.to_numpy(zero_copy_only=False)[doc]]
+            total += np.bincount(np.append(CLASSES, of[:-1])[: len(of)] * width + of, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
+
+    cells = blocks.select("train", "lengths", "codes", "endings", "classes").mapInArrow(scan, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(width * width)
+    out[cells["cell"]] = cells["n"]
+    return out.reshape(width, width)
+
+
+def parts(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of an array, cut at ``starts``."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def move_words(blocks: DataFrame, of_endings: np.ndarray, pairs: np.ndarray, shards: int) -> DataFrame:
+    """Move each word to the class under which its neighbours in all training texts are likeliest.
+
+    Returns the new ``classes`` of each ``block``'s vocabulary.  Every block sends what stands
+    around its words to the shards that their keys belong to, which send the classes back.
+    """
+    width = CLASSES + 1
+    members = np.hstack([pairs.T[:CLASSES], pairs[:CLASSES]]).reshape(CLASSES, 2, width) + 0.1
+    chance = np.log(members / members.sum(axis=2, keepdims=True)).reshape(CLASSES, 2 * width).T
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, row in Block.read(batches):
+            keys = unpacked(row.column("keys"), 0, np.uint64)
+            if not len(keys):
+                continue
+            of, doc = block.sequence(classes_in(row, block.endings, of_endings), CLASSES)
+            word, _ = block.sequence(np.arange(len(keys)), -1)
+            around = np.append(CLASSES, of[:-1]), width + np.append(of[1:], CLASSES)
+            taken = row.column("train")[0].values.to_numpy(zero_copy_only=False)[doc] & (word >= 0)
+            word, before, after = word[taken], around[0][taken], around[1][taken]
+            widths, cells, counts = [], [], []
+            for start in range(0, len(keys), SHARD_WORDS):
+                size = min(SHARD_WORDS, len(keys) - start)
+                inside = slice(None) if size == len(keys) else (word >= start) & (word < start + size)
+                first = (word[inside] - start) * 2 * width
+                table = np.bincount(np.concatenate([first + before[inside], first + after[inside]]), minlength=size * 2 * width)
+                at = np.flatnonzero(table)
+                widths.append(np.bincount(at // (2 * width), minlength=size))
+                cells.append((at % (2 * width)).astype(np.uint8))
+                counts.append(table[at].astype(np.int32))
+            widths, cells, counts = map(np.concatenate, (widths, cells, counts))
+            shard, starts = np.unique((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
+            inner = np.append(0, np.cumsum(widths))[starts]
+            columns = [pa.array(shard.astype(np.int64)), pa.array(np.full(len(shard), row.column("block")[0].as_py()))]
+            columns += [parts(keys, starts), parts(of_endings[block.endings].astype(np.uint8), starts), parts(widths.astype(np.uint8), starts), parts(cells, inner), parts(counts, inner)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "keys", "usual", "widths", "cells", "counts"])
+
+    def choose(shard: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(shard[name].to_pylist()), kind)
+        keys, first, word = np.unique(joined("keys", np.uint64), return_index=True, return_inverse=True)
+        cell = np.repeat(word, joined("widths", np.uint8)) * 2 * width + joined("cells", np.uint8)
+        around = np.bincount(cell, joined("counts", np.int32), minlength=len(keys) * 2 * width).reshape(len(keys), 2 * width)
+        gain = around @ chance
+        gain[np.arange(len(keys)), joined("usual", np.uint8)[first]] += MARGIN
+        best = np.where(around.any(axis=1), gain.argmax(axis=1), NO_CLASS).astype(np.uint8)
+        sizes = np.array([len(part) for part in shard["widths"].to_pylist()])
+        return pa.table({"block": shard["block"], "shard": shard["shard"], "classes": parts(best[word], np.cumsum(sizes) - sizes)})
+
+    sent = blocks.select("block", "train", "lengths", "codes", "keys", "endings", "classes").mapInArrow(
+        neighbours, "shard long, block long, keys binary, usual binary, widths binary, cells binary, counts binary"
+    )
+    chosen = sent.groupBy("shard").applyInArrow(choose, "block long, shard long, classes binary")
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "classes")))["classes"]
+    return durable(chosen.groupBy("block").agg(in_order.alias("classes")))
+
+
 @dataclass
 class ClassModel:
-    classes: np.ndarray  # of each ending
+    words: DataFrame | None  # the class of each word, by block of the corpus
+    endings: np.ndarray  # the class of unseen words, by ending
     follows: np.ndarray  # log10 chance of a class after another
     known: np.ndarray  # log10 of what a seen word's count is multiplied with, by class
     unknown: np.ndarray  # log10 chance of one unseen word, by class
@@ -189,7 +293,8 @@ def fit_class_model(corpus: Corpus) -> ClassModel:
     classes = np.append(np.arange(ENDINGS) % CLASSES, CLASSES).astype(np.int16)
     around = neighbour_counts(corpus.blocks, classes)
     weight = around[:, 0].sum(axis=1)
-    for _ in range(ROUNDS):
+    texts = int(weight[ENDINGS])
+    for _ in range(ENDING_ROUNDS):
         moved = exchange(around, classes)
         share = weight[moved != classes].sum() / max(weight.sum(), 1)
         classes = moved
@@ -199,27 +304,42 @@ def fit_class_model(corpus: Corpus) -> ClassModel:
     follows = np.zeros((CLASSES + 1, CLASSES + 1))
     np.add.at(follows, classes, around[:, 1])
 
+    shards = 1 + (corpus.counts.agg(F.sum(F.size("counts"))).first()[0] or 0) // SHARD_WORDS
+    blocks = corpus.blocks.withColumn("classes", F.lit(None).cast("array<binary>"))
+    for _ in range(WORD_ROUNDS):
+        words = move_words(blocks, classes, follows, shards)
+        blocks = corpus.blocks.join(words, "block", "left")
+        follows = class_pairs(blocks, classes)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 endings, own, counts = unpacked(batch.column("endings"), row), unpacked(batch.column("own"), row), total_counts(batch.slice(row, 1))
-                of = lambda weights: np.bincount(endings, weights, minlength=ENDINGS)
+                cell = endings * np.int64(CLASSES) + classes_in(batch.slice(row, 1), endings, classes)
+                of = lambda weights: np.bincount(cell, weights, minlength=ENDINGS * CLASSES)
                 seen = [of(own), of(own * (abs(counts) == 1)), of(own * (abs(counts) == 2)), of(counts < 0)]
                 at = np.flatnonzero(seen[0])
-                yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at].astype(np.int64)) for x in seen)], ["ending", *names])
+                columns = [at // CLASSES, at % CLASSES, *(x[at].astype(np.int64) for x in seen)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["ending", "class", *names])
 
     names = ["n", "once", "twice", "distinct"]
-    sums = corpus.counted("endings", "own").mapInArrow(scan, "ending long, " + ", ".join(f"{x} long" for x in names)).groupBy("ending").agg(*(F.sum(x).alias(x) for x in names)).toPandas()
+    counted = corpus.counted("endings", "own").join(words, "block", "left")
+    sums = durable(
+        counted.mapInArrow(scan, "ending long, class long, " + ", ".join(f"{x} long" for x in names)).groupBy("ending", "class").agg(*(F.sum(x).alias(x) for x in names))
+    )
     by_class = np.zeros((CLASSES, 4))
-    np.add.at(by_class, classes[sums["ending"]], sums[names].to_numpy(float))
+    totals = sums.groupBy("class").agg(*(F.sum(x).alias(x) for x in names)).toPandas()
+    by_class[totals["class"]] = totals[names]
     n, once, twice, distinct = by_class.T
+    # Unseen words are likest to those seen once, so they take these words' usual class.
+    usual = sums.groupBy("ending").agg(F.max_by("class", F.struct("once", "n", "class")).alias("class")).toPandas()
+    classes[usual["ending"]] = usual["class"]
     # Unseen words get the share of words seen once, dealt over their likely number.
     new = (once + 1) / (n + 2)
     unseen = np.maximum(1, once**2 / (twice + 1))
-    texts = int(around[ENDINGS, 0].sum())
     smooth = follows + 0.5
     return ClassModel(
-        classes, np.log10(smooth / smooth.sum(axis=1, keepdims=True)), np.log10((1 - new) / np.maximum(n, 1)), np.log10(new / unseen),
+        words, classes, np.log10(smooth / smooth.sum(axis=1, keepdims=True)), np.log10((1 - new) / np.maximum(n, 1)), np.log10(new / unseen),
         int(n.sum()) + texts, int(distinct.sum()) + (texts > 0), texts,
     )
 
@@ -231,7 +351,7 @@ def text_scores(corpus: Corpus, model: ClassModel, *, id: str = "doc_id") -> Dat
     training texts), ``base_score`` (log10 probability by word counts alone, one
     added to each) and ``score`` (by the class model).  A null or empty text is just an end.
     """
-    shared = corpus.blocks.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+    shared = corpus.blocks.sparkSession.sparkContext.broadcast(replace(model, words=None))  # of a fixed size
     kind = corpus.blocks.schema["ids"].dataType.elementType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +359,7 @@ def text_scores(corpus: Corpus, model: ClassModel, *, id: str = "doc_id") -> Dat
         for block, row in Block.read(batches):
             of_vocabulary = abs(total_counts(row))
             counts, doc = block.sequence(of_vocabulary, model.texts)
-            of_words = model.classes[block.endings].astype(np.int64)
+            of_words = classes_in(row, block.endings, model.endings)
             of, _ = block.sequence(of_words, CLASSES)
             chance = np.where(of_vocabulary > 0, np.log10(np.maximum(of_vocabulary, 1)) + model.known[of_words], model.unknown[of_words])
             inner, _ = block.sequence(chance, 0.0)
@@ -249,4 +369,5 @@ def text_scores(corpus: Corpus, model: ClassModel, *, id: str = "doc_id") -> Dat
             yield pa.RecordBatch.from_arrays([row.column("ids")[0].values, pa.array(block.lengths + np.int64(1)), *map(pa.array, columns)], names)
 
     names = ["id", "n_tokens", "n_known", "base_score", "score"]
-    return corpus.counted("ids", "lengths", "codes", "endings").mapInArrow(scan, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id)
+    counted = corpus.counted("ids", "lengths", "codes", "endings").join(model.words, "block", "left")
+    return counted.mapInArrow(scan, f"id {kind}, n_tokens long, n_known long, base_score double, score double").withColumnRenamed("id", id)

@@ -153,6 +153,23 @@ def test_language_model_counts_and_gain(docs):
     assert (10**model.follows).sum(axis=1) == pytest.approx(np.ones(class_model.CLASSES + 1))
 
 
+def test_words_leave_the_class_of_their_ending(spark):
+    # Made-up words: some stand between "on" and "day", the others between "to" and "go".  One of the first ends like the others.
+    rng = random.Random(3)
+    days, places = ["monotown", *(f"d{i}feast" for i in range(7))], [f"p{i}town" for i in range(8)]
+    texts = [f"on {rng.choice(days)} day" if i % 2 else f"to {rng.choice(places)} go" for i in range(2000)]
+    rows = [(i, " ".join(texts[i * 10 : i * 10 + 10]), True) for i in range(200)]
+    rows += [(1000, f"on {days[0]} day", False), (1001, f"on {places[0]} day", False), (1002, None, False)]
+    corpus = class_model.counted_blocks(spark.createDataFrame(rows, "doc_id int, text string, train boolean").repartition(3), id="doc_id", text="text", train="train")
+    scores = {r.doc_id: r.score for r in class_model.text_scores(corpus, class_model.fit_class_model(corpus)).collect()}
+    assert len(scores) == len(rows) and scores[1000] > scores[1001] + 1
+
+
+def test_language_model_of_nothing(nothing):
+    corpus = class_model.counted_blocks(nothing, id="doc_id", text="text", train="true")
+    assert class_model.text_scores(corpus, class_model.fit_class_model(corpus)).count() == 0
+
+
 def test_replies_find_what_they_quote(spark):
     # Mails made up for the test.
     mails = [
