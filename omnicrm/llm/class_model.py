@@ -68,6 +68,20 @@ class Corpus:
         return self.blocks.select("block", *columns).join(self.counts, "block", "left")
 
 
+def durable_by(key: str, table: DataFrame, places: int) -> DataFrame:
+    """Materialise a table partitioned by ``key``, so that joins by it only shuffle the other side.
+
+    Spark remembers the partitioning only of plans that it does not adapt while they run.
+    """
+    conf, adaptive = table.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(adaptive)
+    conf.set(adaptive, "false")
+    try:
+        return durable(table.repartition(places, key))
+    finally:
+        conf.set(adaptive, before)
+
+
 def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus:
     """Split the corpus into blocks and count the words of the texts for which ``train`` holds."""
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
@@ -101,7 +115,10 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
                     yield pa.RecordBatch.from_arrays([block, pa.array(np.arange(len(own), dtype=np.int32)), words, pa.array(own)], ["block", "place", "word", "own"])
 
     kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, keys binary, endings binary, own binary"
-    cut = durable(rows.mapInArrow(split, kept.format(kind) + ", words binary"))
+    # The blocks stay where they are when counts and classes are joined to them later.
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = max(2 * docs.sparkSession.sparkContext.defaultParallelism, 1 + size // BLOCK_BYTES)
+    cut = durable_by("block", rows.mapInArrow(split, kept.format(kind) + ", words binary"), places)
     same_word = Window.partitionBy("word")
     first = F.min(F.when(F.col("own") > 0, F.col("block"))).over(same_word) == F.col("block")
     count = F.sum("own").over(same_word)
