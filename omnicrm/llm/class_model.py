@@ -31,7 +31,7 @@ from omnicrm.storage import durable
 
 CLASSES, ENDINGS, ENDING_BYTES = 24, 2**14, 4
 #: Rounds in which endings move, which stop early once few do, and rounds in which words move.
-ENDING_ROUNDS, SETTLED, WORD_ROUNDS = 6, 0.002, 3
+ENDING_ROUNDS, SETTLED, WORD_ROUNDS = 6, 0.002, 2
 BLOCK_BYTES = 12 << 20
 #: A word leaves the class of its ending if its neighbours are this much likelier elsewhere, as a
 #: natural logarithm.  This keeps rare words from following a chance neighbour.
@@ -41,12 +41,23 @@ SHARD_WORDS = 2**18
 NO_CLASS = 255
 
 
-def packed(values: np.ndarray | bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(bytes(values))
+def packed(values: np.ndarray) -> bytes:
+    """Compressed, all lowest bytes first, as the higher ones are mostly zero."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def unpacked(column: pa.Array, row: int, kind=np.int32) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(column[row].as_py()), kind)
+    stored = np.frombuffer(zstandard.ZstdDecompressor().decompress(column[row].as_py()), np.uint8)
+    return stored.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def unpacked_words(column: pa.Array, row: int) -> list[bytes]:
+    return unpacked(column, row, np.uint8).tobytes().split()
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    """64-bit keys, by which vocabularies are sorted and words are classed."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 @dataclass
@@ -55,8 +66,7 @@ class Corpus:
 
     ``blocks`` has ``ids``, ``train`` and ``lengths`` of the documents, ``codes``
     (their words in a row, as places in the vocabulary), and for the vocabulary
-    ``keys`` (64-bit hashes, by which it is sorted; words are classed by them),
-    ``endings`` and ``own`` (a word's count in the block's training texts).
+    ``words``, ``endings`` and ``own`` (a word's count in the block's training texts).
     ``counts`` has a word's count in all training texts, negative in just one
     of the blocks that hold it.
     """
@@ -92,8 +102,7 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
         for batch in blocks(batches, "text", BLOCK_BYTES):
             words = split_words(batch.column("text"), AT_SPACES)
             vocabulary = [word.encode() for word in words.vocabulary.to_pylist()]
-            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-            order = np.argsort(keys)
+            order = np.argsort(hashed(vocabulary))
             vocabulary = [vocabulary[i] for i in order]
             codes = np.argsort(order).astype(np.int32)[words.codes]
             seen = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), words.counts)
@@ -101,8 +110,8 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
             endings = np.array([crc32(word[-ENDING_BYTES:]) % ENDINGS for word in vocabulary], np.int32)
             whole = lambda c: pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), c)
             columns = [pa.array([block]), whole(batch.column("id")), whole(batch.column("train")), whole(pa.array(words.counts, pa.int32()))]
-            columns += [pa.array([packed(x)], pa.binary()) for x in (codes, keys[order], endings, own, b" ".join(vocabulary))]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "train", "lengths", "codes", "keys", "endings", "own", "words"])
+            columns += [pa.array([packed(x)], pa.binary()) for x in (codes, endings, own, np.frombuffer(b" ".join(vocabulary), np.uint8))]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "train", "lengths", "codes", "endings", "own", "words"])
             block += 1
 
     def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +119,11 @@ def counted_blocks(docs: DataFrame, *, id: str, text: str, train: str) -> Corpus
             for row in range(len(batch)):
                 own = unpacked(batch.column("own"), row)
                 if len(own):
-                    words = pa.array(unpacked(batch.column("words"), row, np.uint8).tobytes().decode().split(" "))
+                    words = pa.array(unpacked_words(batch.column("words"), row), pa.binary()).cast(pa.string())
                     block = pa.array(np.full(len(own), batch.column("block")[row].as_py()))
                     yield pa.RecordBatch.from_arrays([block, pa.array(np.arange(len(own), dtype=np.int32)), words, pa.array(own)], ["block", "place", "word", "own"])
 
-    kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, keys binary, endings binary, own binary"
+    kept = "block long, ids array<{0}>, train array<boolean>, lengths array<int>, codes binary, endings binary, own binary"
     # The blocks stay where they are when counts and classes are joined to them later.
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = max(2 * docs.sparkSession.sparkContext.defaultParallelism, 1 + size // BLOCK_BYTES)
@@ -249,7 +258,7 @@ def move_words(blocks: DataFrame, of_endings: np.ndarray, pairs: np.ndarray, sha
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in Block.read(batches):
-            keys = unpacked(row.column("keys"), 0, np.uint64)
+            keys = hashed(unpacked_words(row.column("words"), 0))
             if not len(keys):
                 continue
             of, doc = block.sequence(classes_in(row, block.endings, of_endings), CLASSES)
@@ -285,7 +294,7 @@ def move_words(blocks: DataFrame, of_endings: np.ndarray, pairs: np.ndarray, sha
         sizes = np.array([len(part) for part in shard["widths"].to_pylist()])
         return pa.table({"block": shard["block"], "shard": shard["shard"], "classes": parts(best[word], np.cumsum(sizes) - sizes)})
 
-    sent = blocks.select("block", "train", "lengths", "codes", "keys", "endings", "classes").mapInArrow(
+    sent = blocks.select("block", "train", "lengths", "codes", "words", "endings", "classes").mapInArrow(
         neighbours, "shard long, block long, keys binary, usual binary, widths binary, cells binary, counts binary"
     )
     chosen = sent.groupBy("shard").applyInArrow(choose, "block long, shard long, classes binary")
