@@ -107,7 +107,8 @@ def add_tiers(scored: DataFrame, column: str = "cltv", out: str = "cltv_segment"
         return scored.withColumn(out, F.lit(None).cast(T.StringType()))
     edges = quantile_edges(scored, column, len(TIER_LABELS), n=n)
     labels = F.array(*[F.lit(lb) for lb in TIER_LABELS])
-    return scored.withColumn(out, F.element_at(labels, edges.bin(F.col(column))))
+    # element_at alone does not return null for a null place in an array without nulls.
+    return scored.withColumn(out, F.when(F.col(column).isNotNull(), F.element_at(labels, edges.bin(F.col(column)))))
 
 
 def cltv_tiers(scored: DataFrame) -> DataFrame:

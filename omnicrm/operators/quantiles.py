@@ -330,7 +330,7 @@ def quantile_bin(df: DataFrame, value: str, labels: Sequence, *, out: str = "bin
     edges = quantile_edges(df, value, len(labels))
     b = edges.bin(F.col(value))
     label_array = F.array(*[F.lit(lb) for lb in labels])
-    return df.withColumn(out, b).withColumn(label_out, F.element_at(label_array, F.col(out)))
+    return df.withColumn(out, b).withColumn(label_out, F.when(F.col(out).isNotNull(), F.element_at(label_array, F.col(out))))
 
 
 # ---------------------------------------------------------------------------

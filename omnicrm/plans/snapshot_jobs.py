@@ -210,7 +210,7 @@ def quantile_bin(spark: SparkSession, data_dir: str, measure: str = "monetary",
     b = edges.bin(F.col(measure)).cast(T.IntegerType())
     return metrics.select(
         "customer_id", F.col(measure).cast(T.DoubleType()).alias("value"), b.alias("bin"),
-        F.element_at(label_array, b).alias("label"),
+        F.when(b.isNotNull(), F.element_at(label_array, b)).alias("label"),
     )
 
 
