@@ -5,17 +5,26 @@ step by step from the end that suits the sign of the query's component.  What
 has been read bounds every vector's score from below and above; once no vector
 outside a small set can reach the k-th best lower bound, reading stops and the
 scores of that set are resolved.
+
+Each vector is sent to one block, whose lists are sorted once.  Only queries
+travel to every block, and they pass through it a few at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries in a block.
-BLOCK_VECTORS, BLOCK_QUERIES = 4_096, 1_024
+#: Vectors in a block: at least so many if the cluster would have more blocks than cores, and at most.
+LEAST_VECTORS, MOST_VECTORS = 4_096, 32_768
+#: Scores bounded at once.
+PAIRS = 4_000_000
 
 
 def whole_numbers(vector: str | Column, scale: int = 256) -> Column:
@@ -26,13 +35,24 @@ def whole_numbers(vector: str | Column, scale: int = 256) -> Column:
     return F.when(fine, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """(query row, row) index arrays of each query's ``k`` highest inner products
-    and every row that ties with the last of them, itself excepted."""
+@dataclass
+class SortedLists:
+    """A block's vectors of one length (``rows``) with their ``ids``, and each dimension's values in order."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.values = self.rows.astype(float)
+        self.lists = np.sort(self.values, axis=0)
+
+
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, block: SortedLists, k: int) -> list[tuple]:
+    """For each query its number, and the numbers and scores of the ``k`` rows
+    with the highest inner products, itself excepted; ties go to the smaller id."""
+    rows, ids, values, lists = block.rows, block.ids, block.values, block.lists
     n = len(rows)
     up, down = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    values = rows.astype(float)
-    lists = np.sort(values, axis=0)
     own = query_ids[:, None] == ids
     wanted = min(k + 1, n)
     waiting, found, depth = np.arange(len(queries)), [], n // 8
@@ -65,40 +85,46 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, *, k: int = 5, id
     smaller id; a query is never compared with the row of its own id, and only
     with vectors of its own length.  Rows without a vector take no part; a query
     with fewer than ``k`` partners returns them all, one without any none.
-    Queries meet vectors in blocks, so no task holds a whole table.
+    What repeated ids among the queries find is ranked together.
     """
     queries, vectors = (t.select(F.col(id).alias("id"), F.col(vector).alias("vector")).where("vector is not null") for t in (queries, vectors))
-    query_blocks = 1 + queries.count() // BLOCK_QUERIES
-    vector_blocks = 1 + vectors.count() // BLOCK_VECTORS
-
-    def dealt(table: DataFrame, blocks: int, others: int, kind: str) -> DataFrame:
-        own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        by, of = (own, every) if kind == "query" else (every, own)
-        return table.select("id", "vector", by.alias("query_block"), of.alias("vector_block"), F.lit(kind == "query").alias("is_query"))
-
-    def search(block: pa.Table) -> pa.Table:
-        asks = block["is_query"].to_numpy()
-        ids = block["id"].to_numpy()
-        lengths = np.diff(block["vector"].combine_chunks().offsets.to_numpy())
-        flat = block["vector"].combine_chunks().flatten().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        out: list[tuple] = []
-        for length in np.unique(lengths):
-            take = lambda rows: flat[starts[rows][:, None] + np.arange(length)]
-            q, v = np.flatnonzero(asks & (lengths == length)), np.flatnonzero(~asks & (lengths == length))
-            if len(q) and len(v):
-                for query, rows, scores in best_in_block(take(q), ids[q], take(v), ids[v], k):
-                    out += zip([ids[q[query]]] * len(rows), ids[v[rows]], scores)
-        query, partner, score = zip(*out) if out else ((), (), ())
-        return pa.table({"query_id": pa.array(query, pa.int64()), "id": pa.array(partner, pa.int64()), "score": pa.array(score, pa.int64())})
-
-    best = (
-        dealt(queries, query_blocks, vector_blocks, "query")
-        .union(dealt(vectors, vector_blocks, query_blocks, "vector"))
-        .groupBy("query_block", "vector_block")
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
+    n = vectors.count()
+    blocks = 1 + max(n // MOST_VECTORS, min(n // LEAST_VECTORS, vectors.sparkSession.sparkContext.defaultParallelism))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sent = vectors.select("id", "vector", own.alias("block"), F.lit(False).alias("asks")).union(queries.select("id", "vector", every, F.lit(True)))
+
+    def by_length(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The vectors of each length, and their ids."""
+        table = pa.Table.from_batches(batches)
+        vectors, ids = table["vector"].combine_chunks(), table["id"].to_numpy()
+        sizes, flat = pc.list_value_length(vectors).to_numpy(zero_copy_only=False), vectors.flatten().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        for size in np.unique(sizes):
+            chosen = np.flatnonzero(sizes == size)
+            yield int(size), flat[starts[chosen][:, None] + np.arange(size)], ids[chosen]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, lists = [], None
+        for batch in batches:
+            n_vectors = len(batch) - (pc.sum(batch.column("asks")).as_py() or 0)
+            if n_vectors:  # they come before all queries
+                pieces.append(batch.slice(0, n_vectors))
+            asking = batch.slice(n_vectors)
+            if not pieces or not len(asking):
+                continue
+            if lists is None:
+                lists = {size: SortedLists(rows, ids) for size, rows, ids in by_length(pieces)}
+            for size, asked, asked_ids in by_length([asking]):
+                if size not in lists:
+                    continue
+                step = max(1, PAIRS // len(lists[size].rows))
+                for start in range(0, len(asked), step):
+                    query, found, scores = zip(*best_in_block(asked[start : start + step], asked_ids[start : start + step], lists[size], k))
+                    ids = np.repeat(asked_ids[start + np.array(query)], [len(rows) for rows in found])
+                    yield pa.RecordBatch.from_pydict({"query_id": ids, "id": lists[size].ids[np.concatenate(found)], "score": np.concatenate(scores)})
+
+    best = sent.repartitionById(blocks, F.col("block")).sortWithinPartitions("asks").mapInArrow(search, "query_id long, id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = best.withColumn("rank", place).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id), "score")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from omnicrm.llm import (
@@ -63,7 +64,10 @@ def test_one_of_each_group_of_near_duplicates_stays(docs):
     assert kept.columns == ["doc_id", "text", "source", "component"]
 
 
-def test_nearest_vectors_equal_sorting(spark):
+@pytest.mark.parametrize("most_vectors", [32_768, 50])
+def test_nearest_vectors_equal_sorting(spark, monkeypatch, most_vectors):
+    monkeypatch.setattr(vector_search, "MOST_VECTORS", most_vectors)
+    monkeypatch.setattr(vector_search, "PAIRS", 3 * most_vectors)
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-9, 9, 6).astype(float).tolist()) for i in range(400)]
     rows += [(400, None), (401, [1.0, None]), (402, [float("nan")] * 6), (403, rows[0][1])]
@@ -76,6 +80,22 @@ def test_nearest_vectors_equal_sorting(spark):
         best = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)[:5]
         wanted += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == wanted
+    other_length = spark.createDataFrame([(1, [1, 2])], "vec_id long, vector array<long>")
+    assert vector_search.top_inner_products(other_length, vectors).count() == 0
+    assert vector_search.top_inner_products(vectors, vectors.limit(0)).count() == 0
+
+
+def test_fingerprints_equal_counting_bits(spark):
+    # Texts made up for the test; the last has no words.
+    texts = ["One two  three four five ONE two three four", "just two", "a b c d a b c d a b", "É é\tx y z", None]
+    wanted = {}
+    for i, text in enumerate(texts):
+        words = (text or "").translate({c: c + 32 for c in range(65, 91)}).split()
+        shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        wanted[i] = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    found = near_duplicates.simhash_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), shingle_words=4)
+    assert {r.doc_id: r.fingerprint % 2**64 for r in found.collect()} == wanted
 
 
 def test_quality_on_held_out_texts(spark, nothing):
