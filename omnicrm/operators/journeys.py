@@ -6,17 +6,18 @@ so orders are first reduced to a customer's days, categories or sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnicrm.functions.channels import OFFLINE
 from omnicrm.storage import durable
 
-#: Tables of at most so many sequences are sent to every executor.
-BROADCAST_SEQUENCES = 10_000
-
 
 def category_texts() -> Column:
     return F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))
@@ -87,38 +88,72 @@ def purchase_sequences(completed: DataFrame, min_support: float = 0.2) -> DataFr
     """Every sequence of categories that enough customers buy in that order, each on a
     later day than the one before.
 
-    Sequences grow by one category at a time.  For each customer that follows a
-    sequence only the earliest day on which it is complete is kept, and the next
-    category is looked for after that day.
+    Sequences grow by one category at a time.  Only each customer's days are kept; a
+    pass over them counts the followers of all sequences of one length.  The frequent
+    sequences, whose number depends on ``min_support`` and not on the number of
+    customers, are sent to every task.
     """
-    bought = completed.select("master_id", "order_date", F.explode(category_texts()).alias("code"))
-    days = durable(bought.groupBy("master_id", "code").agg(F.array_sort(F.collect_set("order_date")).alias("days")))
-    customers = days.select("master_id").distinct().count()
+    day = F.datediff("order_date", F.lit("1970-01-01").cast("date"))
+    bought = completed.select("master_id", F.explode(category_texts()).alias("code"), day.alias("day"))
+    purchases = bought.groupBy("master_id").agg(F.collect_set(F.struct("code", "day")).alias("p"))
+    purchases = durable(purchases.select(F.col("p.code").alias("codes"), F.col("p.day").alias("days")))
+    customers = purchases.count()
     least = Fraction(str(min_support)) * customers
     least = max(1, -(-least.numerator // least.denominator))
-    follows = days.select("master_id", F.array("code").alias("categories"), F.get("days", F.lit(0)).alias("done"))
-    before = days.sparkSession.createDataFrame([([], customers)], "prefix array<string>, n_before bigint")
-    found = []
-    while True:
-        counts = follows.groupBy("categories").agg(F.count("*").alias("n_customers")).where(F.col("n_customers") >= least)
-        steps = durable(counts.withColumn("prefix", F.slice("categories", 1, F.size("categories") - 1)).join(before, "prefix"))
-        found.append(steps)
-        frequent = steps.count()
-        if not frequent:
-            break
-        before = steps.select(F.col("categories").alias("prefix"), F.col("n_customers").alias("n_before"))
+    buyers = purchases.select(F.explode(F.array_distinct("codes")).alias("code")).groupBy("code").count()
+    frequent = {(r["code"],): r["count"] for r in buyers.where(F.col("count") >= least).collect()}
+    found = {(): customers}
+    while frequent:
+        found.update(frequent)
         # A longer sequence can only be frequent if it also is without its first category.
-        ends = steps.select("prefix", F.element_at("categories", -1).alias("code"))
-        tails = steps.select("categories", F.slice("categories", F.lit(2), F.size("categories") - 1).alias("prefix"))
-        longer = tails.join(ends, "prefix").select("categories", "code")
-        later = F.get(F.filter("days", lambda day: day > F.col("done")), F.lit(0))
-        follows = follows.join(F.broadcast(longer) if frequent <= BROADCAST_SEQUENCES else longer, "categories").join(days, ["master_id", "code"])
-        follows = durable(follows.select("master_id", F.concat("categories", F.array("code")).alias("categories"), later.alias("done")).where("done is not null"))
-    every = found[0]
-    for steps in found[1:]:
-        every = every.union(steps)
-    share = lambda of: F.col("n_customers") / of
-    return every.select("categories", F.size("categories").alias("n_steps"), "n_customers", share(F.lit(max(1, customers))).alias("support"), share(F.col("n_before")).alias("next_share"))
+        follow: dict[tuple, list] = {}
+        for sequence in frequent:
+            follow.setdefault(sequence[:-1], []).append(sequence[-1])
+        longer = [(*sequence, code) for sequence in frequent for code in follow.get(sequence[1:], ())]
+        if not longer:
+            break
+        counts = purchases.mapInArrow(partial(_count_followers, sequences=longer), "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+        frequent = {longer[r.place]: r.n for r in counts.where(F.col("n") >= least).collect()}
+    rows = [(list(s), len(s), n, n / customers, n / found[s[:-1]]) for s, n in found.items() if s]
+    return completed.sparkSession.createDataFrame(rows, "categories array<string>, n_steps int, n_customers bigint, support double, next_share double")
+
+
+def _count_followers(batches: Iterator[pa.RecordBatch], sequences: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """How many customers follow each sequence, by its place in the list."""
+    tree: dict = {}
+    for place, sequence in enumerate(sequences):
+        node = tree
+        for code in sequence[:-1]:
+            node = node.setdefault(code, ({}, []))[0]
+        node.setdefault(sequence[-1], ({}, []))[1].append(place)
+    counts = np.zeros(len(sequences), np.int64)
+
+    def count(node: dict, followers: np.ndarray, done: np.ndarray) -> None:
+        for code, (longer, places) in node.items():
+            moments = bought.get(code)
+            if moments is None:
+                continue
+            # The first purchase after the day on which the sequence so far was complete.
+            following = moments[np.minimum(np.searchsorted(moments, done, "right"), len(moments) - 1)]
+            on = (following > done) & (following >> 32 == followers)
+            counts[places] += np.count_nonzero(on)
+            if longer:
+                count(longer, followers[on], following[on])
+
+    for batch in batches:
+        codes, days = batch.column(0), batch.column(1)
+        customer = np.repeat(np.arange(len(codes)), np.diff(codes.offsets.to_numpy()))
+        known = codes.flatten().dictionary_encode()
+        day = days.flatten()
+        dated = day.is_valid().to_numpy(zero_copy_only=False)
+        # A customer's days, counted from far before 1970, fit into the lower half of a number.
+        moment = (customer[dated] << 32) + day.drop_null().to_numpy().astype(np.int64) + 2**31
+        kind = known.indices.to_numpy()[dated]
+        bought = {code: np.sort(moment[kind == k]) for k, code in enumerate(known.dictionary.to_pylist())}
+        bought = {code: moments for code, moments in bought.items() if len(moments)}
+        everyone = np.arange(len(codes))
+        count(tree, everyone, everyone << 32)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts)), pa.int32()), pa.array(counts)], ["place", "n"])
 
 
 def promotion_first_buyers(completed: DataFrame, codes: DataFrame, days: int = 90) -> DataFrame:

@@ -14,6 +14,7 @@ partial (map-side) aggregates, and events are only ever shuffled by order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,6 +29,9 @@ from omnicrm.storage import durable, write_table
 REVENUE = T.DecimalType(28, 2)
 COMPLETED, RETURNED, CANCELLED = "completed", "returned", "cancelled"
 
+#: What an event tells about its order.
+ORDER_FIELDS = ("master_id", "order_channel", "store_id", "order_ts", "amount", "item_count", "categories", "status")
+
 CLEAN_EVENT_COLUMNS = (
     "order_id", "master_id", "order_channel", "is_online", "store_id", "store_known", "order_ts",
     "ingest_ts", "amount", "item_count", "categories", "status",
@@ -111,34 +115,23 @@ def load_order_log(
 # Current state of every order
 
 
-def current_orders(events: DataFrame) -> DataFrame:
+def current_orders(events: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """One row per order: its latest event, its date, and how many distinct
-    events it had.  One shuffle, by order id."""
-    latest = F.max_by(
-        F.struct("master_id", "order_channel", "store_id", "order_ts", "amount", "item_count", "categories", "status"),
-        F.col("ingest_ts"),
-    )
+    events it had.  One shuffle, by order id, that carries the given ``fields`` only."""
+    latest = F.max_by(F.struct(*fields), F.col("ingest_ts"))
     per_order = events.groupBy("order_id").agg(
         latest.alias("_cur"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
         F.size(F.collect_set("ingest_ts")).cast(T.LongType()).alias("n_events"),  # an order has few; a distinct count would shuffle twice
     )
-    return per_order.select(
-        "order_id",
-        F.col("_cur.master_id").alias("master_id"),
-        canonical_channel(F.col("_cur.order_channel")).alias("order_channel"),
-        F.col("_cur.store_id").alias("store_id"),
-        F.col("_cur.order_ts").alias("order_ts"),
-        F.to_date(F.col("_cur.order_ts")).alias("order_date"),
-        F.col("_cur.amount").cast(MONEY).alias("amount"),
-        F.col("_cur.item_count").alias("item_count"),
-        F.col("_cur.categories").alias("categories"),
-        F.col("_cur.status").alias("status"),
-        "first_ingest_ts",
-        "last_ingest_ts",
-        "n_events",
-    )
+    shaped = {"order_channel": canonical_channel(F.col("_cur.order_channel")), "amount": F.col("_cur.amount").cast(MONEY)}
+    columns = []
+    for field in fields:
+        columns.append(shaped.get(field, F.col(f"_cur.{field}")).alias(field))
+        if field == "order_ts":
+            columns.append(F.to_date(F.col("_cur.order_ts")).alias("order_date"))
+    return per_order.select("order_id", *columns, "first_ingest_ts", "last_ingest_ts", "n_events")
 
 
 def order_columns(events: DataFrame) -> DataFrame:
@@ -154,6 +147,12 @@ def completed_orders(current: DataFrame) -> DataFrame:
     return current.where((F.col("status") == F.lit(COMPLETED)) & F.col("order_channel").isNotNull())
 
 
+def completed_columns(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of the completed orders of a log; nothing else of them is shuffled."""
+    needed = {"order_ts" if c == "order_date" else c for c in columns} | {"order_channel", "status"}
+    return completed_orders(current_orders(events, [f for f in ORDER_FIELDS if f in needed])).select(*columns)
+
+
 def _money_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE)
 

@@ -136,7 +136,8 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.2) -> DataFrame:
     """The orders in which at least a fifth of all customers buy categories."""
-    return journeys.purchase_sequences(_completed(spark, data_dir), min_support)
+    completed = od.completed_columns(tables.order_log(spark, data_dir), "master_id", "order_date", "categories")
+    return journeys.purchase_sequences(completed, min_support)
 
 
 def promotion_first_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from omnicrm.operators import orders as od
 from omnicrm.operators.clusters import ClusterModel, fit_clusters
 from omnicrm.plans import customer_jobs
 from omnicrm.sources import tables
+from omnicrm.storage import durable
 
 ORDER = "order_id long, master_id string, order_channel string, order_ts timestamp_ntz, order_date date, amount decimal(18,2), categories array<string>"
 FIRST_DAY = dt.date(2021, 1, 1)
@@ -109,6 +110,15 @@ def test_purchase_sequences_equal_all_tried(spark):
     assert journeys.purchase_sequences(made_orders(spark, [("x", 1, "iOS", None)])).count() == 0
 
 
+def test_sequences_of_any_length_keep_one_table(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(journeys, "durable", lambda df: kept.append(df) or durable(df))
+    rows = [(f"c{i}", day, "iOS", ["A"]) for i in range(4) for day in range(6)]
+    found = {tuple(r.categories): r.n_customers for r in journeys.purchase_sequences(made_orders(spark, rows)).collect()}
+    assert found == {("A",) * n: 4 for n in range(1, 7)}
+    assert len(kept) == 1
+
+
 def test_time_to_next_order_by_hand(spark):
     # a waits 10 and then 0 days more, b waits 4 and then 6, c is still waiting after 5.
     rows = [("a", 0, "iOS", None), ("a", 10, "iOS", None), ("b", 0, "iOS", None), ("b", 0, "iOS", None), ("b", 4, "iOS", None), ("c", 5, "iOS", None)]
