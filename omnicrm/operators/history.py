@@ -1,132 +1,95 @@
 """RFM segments as they stood at every month end, and moves between them.
 
-All month ends are scored together rather than one job per month: each
-customer gets one row per month end from its first purchase on, with running
-order counts and spend from a window over its own (few) months.  Per-month
-quintile edges and frequency ranks come from the global order-statistics and
-rank machinery applied to a composite key (month index first, then the
-measure), so a month's positions are the global positions offset by the sizes
-of the earlier months.
+All month ends are scored together rather than one job per month.  A customer's
+order count, spend and last order only change in months in which it orders, so one
+row for each of these months is kept, with the month ends for which it holds.  The
+rows of all month ends are made from it whenever they are read.
+
+The quintile edges of all months are found in the same passes.  Frequencies are
+split by their rank, ties broken by customer id; to that end the kept rows are
+numbered in the order of the ids, which gives every tie a number to compare.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from omnicrm.operators.quantiles import _interpolate, _position_pair, global_rank, order_statistics
+from omnicrm.operators.quantiles import _interpolate, _position_pair, global_rank, grouped_bin_positions, of_group
 from omnicrm.operators.rfm import segment_of
 from omnicrm.sources.snapshot import MONEY
 from omnicrm.storage import durable
 
-_RECENCY_SCALE = 10**7
-_MONEY_SCALE = Decimal(10) ** 17
-
 
 def monthly_metrics(completed: DataFrame) -> DataFrame:
     """Per customer and month end (from its first purchase month to the last
     month of the log): recency to the day after the month end, and running
-    order count and spend."""
-    monthly = completed.groupBy("master_id", F.trunc("order_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("_spend"),
-        F.max("order_date").alias("_last"),
+    order count and spend.  ``frequency_order`` sorts by order count, then id."""
+    monthly = durable(
+        completed.where(F.col("order_date").isNotNull() & F.col("master_id").isNotNull())
+        .groupBy("master_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("_spend"), F.max("order_date").alias("_last"))
     )
-    bounds = completed.agg(F.trunc(F.min("order_date"), "month").alias("lo"), F.trunc(F.max("order_date"), "month").alias("hi")).first()
-    first = monthly.groupBy("master_id").agg(F.min("month").alias("_first"))
-    grid = first.select(
-        "master_id", F.explode(F.sequence(F.col("_first"), F.lit(bounds["hi"]), F.expr("interval 1 month"))).alias("month")
+    bounds = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"), F.count("*").alias("n")).first()
+    line = Window.partitionBy("master_id").orderBy("month")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    index = lambda month: F.months_between(month, F.lit(bounds["lo"])).cast(T.IntegerType())
+    spans = monthly.select(
+        F.col("master_id").alias("customer_id"),
+        index("month").alias("_from"),
+        F.coalesce(index(F.lead("month").over(line)) - 1, index(F.lit(bounds["hi"]))).alias("_to"),
+        "_last",
+        F.sum("_n").over(so_far).cast(T.LongType()).alias("frequency"),
+        F.sum("_spend").over(so_far).cast(MONEY).alias("monetary"),
     )
-    filled = grid.join(monthly, ["master_id", "month"], "left")
-    w = Window.partitionBy("master_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    month_end = F.last_day("month")
-    return filled.select(
+    spans = global_rank(spans, [F.col("customer_id").asc(), F.col("_from").asc()], out="_place")
+    month_end = F.last_day(F.add_months(F.lit(bounds["lo"]), F.col("month_index")))
+    return spans.select("*", F.explode(F.sequence("_from", "_to")).alias("month_index")).select(
         month_end.alias("month_end"),
-        F.months_between(F.col("month"), F.lit(bounds["lo"])).cast(T.IntegerType()).alias("month_index"),
-        F.col("master_id").alias("customer_id"),
-        F.datediff(F.date_add(month_end, 1), F.max("_last").over(w)).cast(T.IntegerType()).alias("recency"),
-        F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast(T.LongType()).alias("frequency"),
-        F.sum(F.coalesce(F.col("_spend"), F.lit(0))).over(w).cast(MONEY).alias("monetary"),
+        "month_index",
+        "customer_id",
+        F.datediff(F.date_add(month_end, 1), "_last").cast(T.IntegerType()).alias("recency"),
+        "frequency",
+        "monetary",
+        (F.col("frequency") * F.lit(bounds["n"] + 1) + F.col("_place")).alias("frequency_order"),
     )
 
 
-def _grouped_cuts(df: DataFrame, key: Column, scale, counts: dict[int, int], offsets: dict[int, int], k: int = 5):
-    """Per group: the k-bin cut values and whether two edges coincide."""
-    keyed = df.select(key.alias("_key"))
-    positions = {}
-    for g, n in counts.items():
-        for j in range(k + 1):
-            i, frac = _position_pair(__import__("fractions").Fraction(j, k), n)
-            positions[(g, j)] = (i, frac)
-    wanted = set()
-    for (g, _), (i, frac) in positions.items():
-        wanted.add(offsets[g] + i)
-        if frac:
-            wanted.add(offsets[g] + i + 1)
-    stats = order_statistics(keyed, "_key", sorted(wanted), n=sum(counts.values()))
-    out = {}
-    for g in counts:
-        base = g * scale
-        value = lambda pos: stats[offsets[g] + pos] - base
-        edges = []
-        for j in range(k + 1):
-            i, frac = positions[(g, j)]
-            edges.append(_interpolate(value(i), value(i + 1) if frac else value(i), frac))
-        duplicate = any(a == b for a, b in zip(edges, edges[1:]))
-        cuts = [value(positions[(g, j)][0]) for j in range(1, k)]
-        out[g] = (cuts, duplicate)
-    return out
-
-
-def _bin_by_group(value: Column, group: Column, cuts: dict, cast: str) -> Column:
-    """1 + number of the row's group cuts below its value; null for groups
-    whose edges coincide."""
-    n_groups = max(cuts) + 1
-    arrays = []
-    for g in range(n_groups):
-        c, dup = cuts.get(g, ([], True))
-        arrays.append(F.lit(None).cast(f"array<{cast}>") if dup else F.array(*[F.lit(v).cast(cast) for v in c]))
-    row_cuts = F.element_at(F.array(*arrays), group + 1)
-    return F.lit(1) + F.size(F.filter(row_cuts, lambda c: value > c))
+def _cuts(values: dict[int, object], n: int, k: int = 5) -> tuple[list, bool]:
+    """The k-bin cut values of one month, and whether two edges coincide."""
+    pairs = [_position_pair(Fraction(j, k), n) for j in range(k + 1)]
+    edges = [_interpolate(values[i], values[i + 1] if frac else values[i], frac) for i, frac in pairs]
+    return [values[i] for i, _ in pairs[1:-1]], any(a == b for a, b in zip(edges, edges[1:]))
 
 
 def monthly_segment_history(completed: DataFrame) -> DataFrame:
     """Every customer's RFM scores and segment at every month end."""
-    metrics = durable(monthly_metrics(completed))
-    counts = {r["month_index"]: r["n"] for r in metrics.groupBy("month_index").agg(F.count(F.lit(1)).alias("n")).collect()}
+    metrics = monthly_metrics(completed)
+    measures = ("recency", "frequency_order", "monetary")
+    counts, values = grouped_bin_positions(metrics, "month_index", measures, 5)
     if not counts:
         return metrics.select("month_end", "customer_id", "recency", "frequency", "monetary").withColumns(
             {"RFM_SCORE": F.lit(None).cast("string"), "segment": F.lit(None).cast("string")}
         )
-    offsets, total = {}, 0
-    for g in sorted(counts):
-        offsets[g] = total
-        total += counts[g]
-    g = F.col("month_index")
-    rec_key = g.cast(T.LongType()) * F.lit(_RECENCY_SCALE) + F.col("recency").cast(T.LongType())
-    mon_key = g.cast(T.DecimalType(38, 2)) * F.lit(_MONEY_SCALE).cast(T.DecimalType(38, 2)) + F.col("monetary")
-    rec_cuts = _grouped_cuts(metrics, rec_key, _RECENCY_SCALE, counts, offsets)
-    mon_cuts = _grouped_cuts(metrics, mon_key.cast(T.DecimalType(38, 2)), _MONEY_SCALE, counts, offsets)
-    ranked = global_rank(metrics, [g.asc(), F.col("frequency").asc(), F.col("customer_id").asc()], out="_grank")
-    n_groups = max(counts) + 1
-    offset_arr = F.array(*[F.lit(offsets.get(i, 0)).cast(T.LongType()) for i in range(n_groups)])
-    n_arr = F.array(*[F.lit(counts.get(i, 0)).cast(T.LongType()) for i in range(n_groups)])
-    k_rank = F.col("_grank") - F.element_at(offset_arr, g + 1)
-    n_m = F.element_at(n_arr, g + 1)
-    fscore = F.when(
-        n_m <= 1, F.lit(1)
-    ).otherwise(F.greatest(F.lit(1), F.ceil(F.lit(5) * (k_rank - 1) / (n_m - 1))))
-    rscore = F.lit(6) - _bin_by_group(F.col("recency"), g, rec_cuts, "int")
-    mscore = _bin_by_group(F.col("monetary"), g, mon_cuts, "decimal(18,2)")
-    r, f, m = (s.cast(T.IntegerType()).cast("string") for s in (rscore, fscore, mscore))
-    rf_code = F.concat(r, f)
-    return ranked.select(
+    month = F.col("month_index")
+
+    def score(column: str) -> Column:
+        """1 + number of the month's cuts below the value; null where edges coincide."""
+        split = {g: _cuts(values[column][g], n) for g, n in counts.items()}
+        # Ranks never coincide; a single customer has the lowest one.
+        void = [g for g, (_, same) in split.items() if same and column != "frequency_order"]
+        cuts = of_group(month, {g: cut for g, (cut, _) in split.items()}, metrics.schema[column].dataType.simpleString())
+        bin_ = F.lit(1) + F.size(F.filter(cuts, lambda cut: F.col(column) > cut))
+        return F.when(~month.isin(void), bin_) if void else bin_
+
+    r, f, m = (s.cast("string") for s in (F.lit(6) - score("recency"), score("frequency_order"), score("monetary")))
+    return metrics.select(
         "month_end", "customer_id", "recency", "frequency", "monetary",
         F.concat(r, f, m).alias("RFM_SCORE"),
-        F.when(F.concat(r, f, m).isNotNull(), segment_of(rf_code)).alias("segment"),
+        F.when(F.concat(r, f, m).isNotNull(), segment_of(F.concat(r, f))).alias("segment"),
     )
 
 

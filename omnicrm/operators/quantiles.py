@@ -195,6 +195,65 @@ def _pick_in_bands(data: DataFrame, bands: dict[tuple, _Band]) -> dict[tuple, ob
     return {keys[r["_key"]]: r["_v"][keys[r["_key"]][0]] for r in rows}
 
 
+#: Groups of at most so many rows are counted value by value without estimates.
+SMALL_GROUP = 50_000
+
+
+def of_group(group: Column, values: dict[int, Sequence], kind: str) -> Column:
+    """The array that belongs to a row's group; groups are numbered from 0."""
+    arrays = [F.array(*[F.lit(v).cast(kind) for v in values.get(g, ())]).cast(f"array<{kind}>") for g in range(max(values) + 1)]
+    return F.element_at(F.array(*arrays), group + 1)
+
+
+def grouped_bin_positions(
+    df: DataFrame, group: str, columns: Sequence[str], k: int
+) -> tuple[dict[int, int], dict[str, dict[int, dict[int, object]]]]:
+    """The size of every group, and per column and group the values at the sorted
+    positions that the edges of a k-bin split lie at or between.  Exact.
+
+    ``group`` numbers the groups from 0; the columns hold no nulls.  One pass over the
+    rows estimates for all groups where the edges lie.  One more for each column counts
+    the values near them one by one, and the rows between only as a whole.
+    """
+    near = 3.0 / APPROX_ACCURACY
+    probes = [min(1.0, max(0.0, j / k + side)) for j in range(k + 1) for side in (-near, near)]
+    sketches = [F.percentile_approx(c, probes, APPROX_ACCURACY).alias(c) for c in columns]
+    estimates = {row[group]: row for row in df.groupBy(group).agg(F.count("*").alias("_n"), *sketches).collect()}
+    counts = {g: row["_n"] for g, row in estimates.items()}
+    if not counts:
+        return {}, {c: {} for c in columns}
+    wanted = {g: sorted(_needed_positions(n, [Fraction(j, k) for j in range(k + 1)])[1]) for g, n in counts.items()}
+    found = {}
+    for c in columns:
+        bands = {g: [*zip(row[c][::2], row[c][1::2])] if counts[g] > SMALL_GROUP else [] for g, row in estimates.items()}
+        found[c] = _values_at(df, group, c, wanted, bands)
+        missed = {g: [] for g in counts if len(found[c][g]) < len(wanted[g])}
+        if missed:  # an estimate was too far off
+            found[c].update(_values_at(df, group, c, {g: wanted[g] for g in missed}, missed))
+    return counts, found
+
+
+def _values_at(df: DataFrame, group: str, column: str, wanted: dict, bands: dict) -> dict[int, dict[int, object]]:
+    """Values at sorted positions of each group, as far as they lie in its bands (none: anywhere)."""
+    kind = df.schema[column].dataType.simpleString()
+    value, g = F.col(column), F.col(group)
+    lows, highs = ({k: [b[side] for b in of] for k, of in bands.items()} for side in (0, 1))
+    below, above = of_group(g, lows, kind), of_group(g, highs, kind)
+    # Bands may overlap.  Rows before, between and after them differ in how many begin below them.
+    begun, ended = F.size(F.filter(below, lambda x: x <= value)), F.size(F.filter(above, lambda x: x < value))
+    rows = df.where(g.isin(list(wanted))).select(group, value.alias("_v"), begun.alias("_begun"), ((begun > ended) | (F.size(below) == 0)).alias("_near"))
+    tallies = rows.groupBy(group, "_near", F.when(F.col("_near"), F.col("_v")).alias("_value"), F.when(~F.col("_near"), F.col("_begun")).alias("_gap")).agg(
+        F.count("*").alias("_rows"), F.min("_v").alias("_least")
+    )
+    upto = F.sum("_rows").over(Window.partitionBy(group).orderBy("_least").rowsBetween(Window.unboundedPreceding, 0))
+    places = of_group(g, wanted, "bigint")
+    hit = F.filter(places, lambda p: (p < F.col("_upto")) & (p >= F.col("_upto") - F.col("_rows")))
+    found: dict[int, dict[int, object]] = {k: {} for k in wanted}
+    for row in tallies.withColumn("_upto", upto).where("_near").select(group, "_value", hit.alias("_hit")).where(F.size("_hit") > 0).collect():
+        found[row[group]].update(dict.fromkeys(row["_hit"], row["_value"]))
+    return found
+
+
 # ---------------------------------------------------------------------------
 # Interpolated quantiles and bins
 

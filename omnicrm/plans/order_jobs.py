@@ -194,7 +194,7 @@ def purchase_model_holdout_check(
 def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment at each month end; written partitioned by
     month end (rewriting a month replaces only that month)."""
-    history = _history(_completed(spark, data_dir))
+    history = _history(od.completed_columns(_events(spark, data_dir), "master_id", "order_date", "amount"))
     path = output_path(spark, "monthly_segment_history")
     write_table(history, path, partition_by=["month_end"])
     return spark.read.parquet(path).select(

@@ -7,6 +7,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from omnicrm.operators import quantiles
+from omnicrm.operators.history import monthly_segment_history
 from omnicrm.operators.quantiles import (
     DuplicateEdgesError,
     global_rank,
@@ -102,3 +104,24 @@ def test_seven_equal_frequencies_score_by_rank(spark):
     df = spark.createDataFrame([(k,) for k in range(1, 8)], "k long")
     scores = [r["s"] for r in df.orderBy("k").select(rank_score(F.col("k"), 7).alias("s")).collect()]
     assert scores == [1, 1, 2, 3, 4, 5, 5]
+
+
+@pytest.mark.parametrize("near", [10_000, 10])
+def test_bin_edges_of_many_groups_equal_sorting(spark, monkeypatch, near):
+    # With few steps the estimates miss some positions, which must be found all the same.
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", 40)
+    monkeypatch.setattr(quantiles, "APPROX_ACCURACY", near)
+    rng = random.Random(4)
+    groups = {g: [rng.choice([7, rng.randrange(10**6)]) for _ in range(n)] for g, n in enumerate([1, 2, 39, 400, 3000])}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g int, v long")
+    counts, found = quantiles.grouped_bin_positions(df, "g", ["v"], 5)
+    assert counts == {g: len(values) for g, values in groups.items()}
+    for g, values in groups.items():
+        last = len(values) - 1
+        assert set(found["v"][g]) >= {j * last // 5 for j in range(6)}
+        assert found["v"][g] == {p: sorted(values)[p] for p in found["v"][g]}
+
+
+def test_history_of_an_empty_log(spark):
+    completed = spark.createDataFrame([], "master_id string, order_date date, amount decimal(18,2)")
+    assert monthly_segment_history(completed).count() == 0
