@@ -203,7 +203,7 @@ def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _migration(durable(_history(_completed(spark, data_dir))))
+    return _migration(_history(od.completed_columns(_events(spark, data_dir), "master_id", "order_date", "amount")))
 
 
 def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
