@@ -539,24 +539,27 @@ def category_repeat_rate(completed: DataFrame, days: int = 90) -> DataFrame:
     """Per category, the share of its first-time buyers who buy it again within ``days`` days.
 
     Orders of the first day are no repeat.  Only customers whose ``days`` days
-    lie within the log are followed.  Days are first made distinct per customer
-    and category, map-side, so a busy account does not weigh on one task.
+    lie within the log are followed.  The orders are read once: days are made
+    distinct per customer and category, map-side, so a busy account does not weigh
+    on one task, and the customers are then counted by their first day.
     """
     categories = F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))
-    days_bought = completed.select("master_id", "order_date", F.explode(categories).alias("category_code")).distinct()
-    key = ["master_id", "category_code"]
-    first = days_bought.groupBy(*key).agg(F.min("order_date").alias("_first"))
-    again = days_bought.join(first, key).where(F.col("order_date").between(F.date_add("_first", 1), F.date_add("_first", days)))
-    buyers = first.join(again.select(*key).distinct().withColumn("_again", F.lit(True)), key, "left")
-    last = completed.agg(F.max("order_date").alias("_last"))
+    bought = completed.select("master_id", "order_date", F.explode_outer(categories).alias("category_code"))
+    per = bought.groupBy("master_id", "category_code").agg(F.array_sort(F.collect_set("order_date")).alias("_days"))
+    first, second = F.get("_days", F.lit(0)), F.get("_days", F.lit(1))
+    again = F.coalesce(second <= F.date_add(first, days), F.lit(False))
+    by_day = durable(per.groupBy("category_code", first.alias("_first"), again.alias("_again")).agg(F.count("*").alias("_n"), F.max(F.array_max("_days")).alias("_latest")))
+    last = by_day.agg(F.max("_latest").alias("_last"))  # orders without a category count here too
     followed = F.col("_first") <= F.date_sub("_last", days)
+    customers = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0))
     return (
-        buyers.crossJoin(F.broadcast(last))  # one row
+        by_day.where("category_code is not null")
+        .crossJoin(F.broadcast(last))  # one row
         .groupBy("category_code")
         .agg(
-            F.count("*").alias("n_first_buyers"),
-            F.count_if(followed).alias("n_followed"),
-            F.count_if(followed & F.col("_again").isNotNull()).alias("n_repeat_buyers"),
+            F.sum("_n").alias("n_first_buyers"),
+            customers(followed).alias("n_followed"),
+            customers(followed & F.col("_again")).alias("n_repeat_buyers"),
         )
         .withColumn("repeat_rate", F.try_divide(F.col("n_repeat_buyers").cast("double"), F.col("n_followed")))
     )

@@ -208,7 +208,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each category's first-time buyers who buy it again within 90 days."""
-    return od.category_repeat_rate(_completed(spark, data_dir))
+    return od.category_repeat_rate(od.completed_columns(_events(spark, data_dir), "master_id", "order_date", "categories"))
 
 
 def segment_follow_up_sales(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, days: int = 90) -> DataFrame:

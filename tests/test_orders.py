@@ -100,3 +100,12 @@ def test_approx_active_customers_within_five_percent(spark, sf001):
     assert set(exact) == set(approx)
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n
+
+
+def test_only_needed_columns_of_orders_are_shuffled(spark, sf0001):
+    log = tables.order_log(spark, sf0001)
+    few = orders.completed_columns(log, "master_id", "order_date")
+    whole = orders.completed_orders(orders.current_orders(log)).select("master_id", "order_date")
+    assert sorted(few.collect()) == sorted(whole.collect())
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "amount" not in plan and "categories" not in plan
