@@ -8,6 +8,7 @@ influence on a score.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,28 +24,30 @@ from omnicrm.storage import durable
 FEATURES = ("orders", "order_days", "recency", "age", "rate", "spend", "returned", "online_share", "categories", "recent_orders")
 
 
-def known_orders(events: DataFrame, cutoff: dt.date) -> DataFrame:
+#: What features, and outcomes, are made of.
+BEHAVIOUR = ("master_id", "order_channel", "order_ts", "amount", "categories", "status")
+OUTCOME = ("master_id", "order_channel", "order_ts", "status")
+
+
+def known_orders(events: DataFrame, cutoff: dt.date, fields: Sequence[str] = BEHAVIOUR) -> DataFrame:
     """The state of every order as the events up to the end of ``cutoff`` tell it."""
-    return od.current_orders(events.where(F.to_date("ingest_ts") <= F.lit(cutoff)))
+    return od.current_orders(events.where(F.to_date("ingest_ts") <= F.lit(cutoff)), fields)
 
 
 def customer_features(known: DataFrame, cutoff: dt.date, days: int) -> DataFrame:
     """What is known at ``cutoff`` of every customer with a completed order.
 
-    Everything is summed per customer and day first, so that a busy account stays small.
+    Days and categories are gathered as sets before anything is shuffled, so that a
+    busy account stays small.
     """
     complete = (F.col("status") == od.COMPLETED) & F.col("order_channel").isNotNull()
-    per_day = known.groupBy("master_id", "order_date").agg(
-        F.count_if(complete).alias("orders"), F.count_if(F.col("status") != od.COMPLETED).alias("returned"),
-        F.count_if(complete & (F.col("order_channel") != OFFLINE)).alias("online"),
+    day = F.when(complete, F.col("order_date"))
+    per = known.groupBy("master_id").agg(
+        F.count_if(complete).alias("n"), F.size(F.collect_set(day)).alias("order_days"), F.min(day).alias("first"), F.max(day).alias("last"),
+        F.count_if(F.col("status") != od.COMPLETED).alias("back"), F.count_if(complete & (F.col("order_channel") != OFFLINE)).alias("online"),
         F.coalesce(F.sum(F.when(complete, F.col("amount"))), F.lit(0)).cast("double").alias("spend"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(complete, F.col("categories"))))).alias("codes"),
-    )
-    day = F.when(F.col("orders") > 0, F.col("order_date"))
-    per = per_day.groupBy("master_id").agg(
-        F.sum("orders").alias("n"), F.count(day).alias("order_days"), F.min(day).alias("first"), F.max(day).alias("last"), F.sum("returned").alias("back"),
-        F.sum("online").alias("online"), F.sum("spend").alias("spend"), F.size(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("codes"),
-        F.coalesce(F.sum(F.when(F.col("order_date") > F.date_sub(F.lit(cutoff), days), F.col("orders"))), F.lit(0)).alias("recent"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.when(complete, F.col("categories")))))).alias("codes"),
+        F.count_if(day > F.date_sub(F.lit(cutoff), days)).alias("recent"),
     ).where("n > 0")
     age = F.greatest(F.datediff(F.lit(cutoff), "first"), F.lit(0))
     return per.select(
@@ -75,7 +78,7 @@ def fit_propensity(events: DataFrame, cutoff: dt.date, *, days: int = 90) -> Pip
     customers, or customers that all did the same.
     """
     then = cutoff - dt.timedelta(days=days)
-    known = durable(known_orders(events, cutoff))
+    known = known_orders(events, cutoff, OUTCOME)
     training = durable(marked(customer_features(known_orders(events, then), then, days), buyers_after(known, then, days)))
     count, bought = training.agg(F.count("*"), F.count_if("bought")).first()
     if bought in (0, count):

@@ -64,7 +64,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: dt.date | No
     model is kept; with ``refit`` false the kept one scores.
     """
     events = tables.order_log(spark, data_dir)
-    final = durable(od.completed_orders(od.current_orders(events)))
+    final = durable(od.completed_columns(events, "master_id", "order_date", "order_channel", "status"))
     latest = final.agg(F.max("order_date")).first()[0]
     if cutoff is None:
         cutoff = (latest or dt.date(1970, 1, 1)) - dt.timedelta(days=days)

@@ -221,3 +221,10 @@ def test_active_customers_of_any_range(spark, most, error):
         now = (r.as_of_date - FIRST_DAY).days
         channels = ["iOS", "Offline"] if r.order_channel == "All" else [r.order_channel]
         assert close(r.n_customers_approx, exact(now - r.window_days + 1, now, channels))
+
+
+def test_features_shuffle_no_columns_they_do_not_use(spark, sf0001):
+    cutoff = dt.date(2020, 10, 1)
+    features = propensity.customer_features(propensity.known_orders(tables.order_log(spark, sf0001), cutoff), cutoff, 90)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "store_id" not in plan and plan.count("Exchange hashpartitioning") == 2
