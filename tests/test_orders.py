@@ -104,8 +104,8 @@ def test_approx_active_customers_within_five_percent(spark, sf001):
 
 def test_only_needed_columns_of_orders_are_shuffled(spark, sf0001):
     log = tables.order_log(spark, sf0001)
-    few = orders.completed_columns(log, "master_id", "order_date")
-    whole = orders.completed_orders(orders.current_orders(log)).select("master_id", "order_date")
+    few = od.completed_columns(log, "master_id", "order_date")
+    whole = od.completed_orders(od.current_orders(log)).select("master_id", "order_date")
     assert sorted(few.collect()) == sorted(whole.collect())
-    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    plan = few._jdf.queryExecution().executedPlan().toString()
     assert "amount" not in plan and "categories" not in plan
