@@ -1,6 +1,6 @@
-"""Log-gamma and digamma as plain Spark column arithmetic.
+"""Log-gamma, digamma and trigamma as plain Spark column arithmetic.
 
-Spark SQL has neither function.  Both are evaluated with the recurrence
+Spark SQL has none of these functions.  All are evaluated with the recurrence
 ``f(z) = f(z + 8) - shift(z)`` followed by the asymptotic (Stirling) series
 at ``z + 8``, which is accurate to about 1e-14 for every ``z > 0``.  Being
 built from ``log``, ``+`` and ``/`` only, the expressions run inside
@@ -64,3 +64,24 @@ def digamma(z) -> Column:
     for k in range(1, _SHIFT):
         shift = shift + F.lit(1.0) / (z + F.lit(float(k)))
     return asym - shift
+
+
+def trigamma(z) -> Column:
+    """psi'(z), the second derivative of ln Gamma(z), for z > 0."""
+    z = _col(z)
+    w = z + F.lit(float(_SHIFT))
+    inv = F.lit(1.0) / w
+    inv2 = inv * inv
+    # Asymptotic series coefficients B_2k for k = 1..6.
+    series = inv * inv2 * (
+        F.lit(1.0 / 6.0)
+        + inv2 * (F.lit(-1.0 / 30.0)
+        + inv2 * (F.lit(1.0 / 42.0)
+        + inv2 * (F.lit(-1.0 / 30.0)
+        + inv2 * (F.lit(5.0 / 66.0)
+        + inv2 * F.lit(-691.0 / 2730.0)))))
+    )
+    total = inv + F.lit(0.5) * inv2 + series
+    for k in range(_SHIFT):
+        total = total + F.lit(1.0) / ((z + F.lit(float(k))) * (z + F.lit(float(k))))
+    return total

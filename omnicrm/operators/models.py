@@ -3,10 +3,11 @@
 Fitting is penalised maximum likelihood.  The customer features are first
 compressed to one weighted row per distinct ``(x, t, T)`` (or ``(x, m)``) and
 cut from their lineage; each optimisation step is then one Spark aggregation
-that sums the log-likelihood and its analytic gradient at the current
-parameters and at small perturbations of them (which give the Hessian by
-central differences).  The Spark driver holds only the three or four
-parameters and takes a damped Newton step.  Customers are never collected.
+that sums the log-likelihood, its gradient and its Hessian at the current
+parameters.  Terms that depend on the order count alone, among them all gamma
+functions, are summed over one row per distinct count.  The Spark driver holds
+only the three or four parameters and takes a damped Newton step.  Customers are
+never collected.
 
 Scoring is plain column arithmetic; the Gauss hypergeometric series of the
 expected-purchases formula is a Spark ``aggregate`` over a per-row
@@ -26,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omnicrm.functions.special import digamma, log_gamma
+from omnicrm.functions.special import digamma, log_gamma, trigamma
 from omnicrm.storage import durable
 
 PURCHASE_PENALTY = 0.001
@@ -110,33 +111,24 @@ def _damped_step(g: np.ndarray, H: np.ndarray, mu: float, max_norm: float = 3.0)
 class _Problem:
     """State of one damped-Newton minimisation."""
 
-    def __init__(self, theta0: Sequence[float], eps: float, grad_tol: float):
+    def __init__(self, theta0: Sequence[float], grad_tol: float):
         self.theta = np.asarray(theta0, dtype=float)
-        self.k = len(self.theta)
-        self.eps, self.grad_tol = eps, grad_tol
-        self.best = None  # (theta, f, g, H)
+        self.grad_tol = grad_tol
+        self.best = None  # (theta, f)
         self.mu = 0.0
         self.last_step = None
         self.done = False
 
-    def points(self) -> list[np.ndarray]:
-        eye = np.eye(self.k)
-        return (
-            [self.theta] + [self.theta + self.eps * eye[j] for j in range(self.k)]
-        )
-
-    def update(self, values: list[tuple[float, np.ndarray]]) -> None:
-        k, best = self.k, self.best
-        f, g = values[0]
-        if best is not None and not (f <= best[1]):
+    def update(self, f: float, g: np.ndarray, H: np.ndarray) -> None:
+        best = self.best
+        # Sums over many customers differ by rounding once the steps are tiny.
+        if best is not None and not (f <= best[1] + 1e-12 * max(1.0, abs(best[1]))):
             # The step overshot: retry a shorter one along the same direction.
             self.last_step = 0.3 * self.last_step
             self.theta = best[0] + self.last_step
             return
-        H = np.column_stack([(values[1 + j][1] - g) / self.eps for j in range(k)])
-        H = 0.5 * (H + H.T)
         stalled = best is not None and self.last_step is not None and float(np.max(np.abs(self.last_step))) < 1e-10
-        self.best = (self.theta, f, g, H)
+        self.best = (self.theta, f)
         if not np.all(np.isfinite(g)):
             raise FitDidNotConvergeError(f"gradient is not finite at {np.exp(self.theta)}")
         if float(np.max(np.abs(g))) < self.grad_tol or stalled:
@@ -147,148 +139,135 @@ class _Problem:
         self.theta = self.theta + self.last_step
 
 
-def minimise(
-    evaluate: Callable[[dict], dict],
-    starts: dict,
-    *,
-    eps: float = 1e-6,
-    grad_tol: float = 1e-8,
-    max_iter: int = 200,
-) -> dict:
+def minimise(evaluate: Callable[[dict], dict], starts: dict, *, grad_tol: float = 1e-8, max_iter: int = 200) -> dict:
     """Minimise several independent smooth functions in lockstep.
 
     ``starts`` maps a problem key to its starting point.  Each iteration asks
     ``evaluate`` -- in one call, i.e. one Spark job for all problems -- for the
-    value and gradient at every unfinished problem's centre and its k
-    forward-difference points, forms each Hessian from gradient differences
-    and takes a Levenberg-Marquardt damped Newton step; a step that does not
-    lower the value is retried with more damping.  Returns the minimiser of
-    each problem.
+    value, gradient and Hessian at every unfinished problem's point and takes a
+    Levenberg-Marquardt damped Newton step; a step that does not lower the value
+    is retried shorter.  Returns the minimiser of each problem.
     """
-    problems = {key: _Problem(theta, eps, grad_tol) for key, theta in starts.items()}
+    problems = {key: _Problem(theta, grad_tol) for key, theta in starts.items()}
     for _ in range(max_iter):
         open_ = {key: pr for key, pr in problems.items() if not pr.done}
         if not open_:
             return {key: pr.best[0] for key, pr in problems.items()}
-        values = evaluate({key: pr.points() for key, pr in open_.items()})
+        values = evaluate({key: pr.theta for key, pr in open_.items()})
         for key, pr in open_.items():
-            pr.update(values[key])
+            pr.update(*values[key])
     stuck = {key: np.exp(pr.theta) for key, pr in problems.items() if not pr.done}
     raise FitDidNotConvergeError(f"no convergence after {max_iter} steps; last parameters {stuck}")
 
 
+# ---------------------------------------------------------------------------
+# Likelihood sums
+
+
+@dataclass(frozen=True)
+class _Terms:
+    """Part of a log-likelihood: ``sums`` maps "ll", "g<i>" and "h<i><j>" (i <= j) to its
+    value, gradient and Hessian per row; what is left out is zero.  Each stage names
+    subterms that later ones share, which keeps the generated code small."""
+
+    stages: list[dict[str, Column]]
+    sums: dict[str, Column]
+
+
+def _likelihood(parts: list[tuple[DataFrame, _Terms]], names: list[str], penalty: float, weights: dict):
+    """Build an evaluator {problem: log parameters} -> {problem: (objective, gradient, Hessian)},
+    the derivatives in log space.  Rows name their problem by its place in ``weights``
+    (``_problem``) and count ``_w`` times; all problems are summed in one job."""
+    k, numbers = len(names), {key: i for i, key in enumerate(weights)}
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    wanted = ["ll", *[f"g{i}" for i in range(k)], *[f"h{i}{j}" for i, j in pairs]]
+
+    def evaluate(points: dict) -> dict:
+        params = {numbers[key]: np.exp(theta) for key, theta in points.items()}
+        # A row looks its parameters up, so that the generated code is the same at every step.
+        places = [params.get(i, np.ones(k)) for i in range(len(numbers))]
+        table = F.array(*[F.struct(*[F.lit(float(v)).alias(nm) for nm, v in zip(names, ps)]) for ps in places])
+        sums = None
+        for data, terms in parts:
+            rows = data.where(F.col("_problem").isin(list(params))).withColumn("_p", F.element_at(table, F.col("_problem") + 1))
+            for stage in terms.stages:
+                rows = rows.select("*", *[col.alias(nm) for nm, col in stage.items()])
+            part = rows.groupBy("_problem").agg(
+                *[(F.sum(F.col("_w") * terms.sums[nm]) if nm in terms.sums else F.lit(0.0)).alias(nm) for nm in wanted]
+            )
+            sums = part if sums is None else sums.unionByName(part)
+        totals = {i: np.zeros(len(wanted)) for i in params}
+        for row in sums.collect():
+            totals[row["_problem"]] += np.array([math.nan if row[nm] is None else row[nm] for nm in wanted])
+        out = {}
+        for key in points:
+            ps, total = params[numbers[key]], dict(zip(wanted, -totals[numbers[key]] / weights[key]))
+            f = total["ll"] + penalty * float(np.sum(ps**2))
+            g = ps * (np.array([total[f"g{i}"] for i in range(k)]) + 2.0 * penalty * ps)
+            H = np.diag(g + 2.0 * penalty * ps**2)
+            for i, j in pairs:
+                H[i, j] += ps[i] * ps[j] * total[f"h{i}{j}"]
+                H[j, i] = H[i, j]
+            out[key] = (f if math.isfinite(f) else math.inf, g, H)
+        return out
+
+    return evaluate
+
+
 # ---------------------------------------------------------------------------
 # BG/NBD fit
 
 
-def _digamma_value(z: float) -> float:
-    """psi(z) for z > 0 on the Spark driver (recurrence plus asymptotic series)."""
-    shift = 0.0
-    while z < 8.0:
-        shift += 1.0 / z
-        z += 1.0
-    inv2 = 1.0 / (z * z)
-    series = inv2 * (1 / 12 + inv2 * (-1 / 120 + inv2 * (1 / 252 + inv2 * (-1 / 240 + inv2 * (1 / 132)))))
-    return math.log(z) - 0.5 / z - series - shift
+def _param(name: str) -> Column:
+    return F.col("_p." + name)
 
 
-def _bgnbd_constants(r: float, A: float, a: float, b: float) -> dict:
-    """Parameter-only terms, evaluated once per point instead of per row."""
-    return {
-        "lg_r": math.lgamma(r), "lg_ab": math.lgamma(a + b), "lg_b": math.lgamma(b),
-        "dg_r": _digamma_value(r), "dg_ab": _digamma_value(a + b), "dg_b": _digamma_value(b),
-        "log_alpha": math.log(A), "log_a": math.log(a),
-    }
+def _purchase_count_terms() -> _Terms:
+    """The terms of BG/NBD that depend on the number of orders ``x`` only."""
+    c, x = F.col, F.col("x")
+    r, A, a, b = (_param(nm) for nm in ("r", "alpha", "a", "b"))
+    args = {"r": r, "rx": r + x, "b": b, "bx": b + x, "ab": a + b, "abx": a + b + x}
+    special = {f"_{short}_{nm}": fn(arg) for nm, arg in args.items() for short, fn in (("lg", log_gamma), ("dg", digamma), ("tg", trigamma))}
+    d_ab, t_ab = c("_dg_ab") - c("_dg_abx"), c("_tg_ab") - c("_tg_abx")
+    return _Terms([special], {
+        "ll": c("_lg_rx") - c("_lg_r") + r * F.log(A) + c("_lg_ab") - c("_lg_abx") + c("_lg_bx") - c("_lg_b"),
+        "g0": c("_dg_rx") - c("_dg_r") + F.log(A), "g1": r / A, "g2": d_ab, "g3": d_ab + c("_dg_bx") - c("_dg_b"),
+        "h00": c("_tg_rx") - c("_tg_r"), "h01": F.lit(1.0) / A, "h11": -r / (A * A),
+        "h22": t_ab, "h23": t_ab, "h33": t_ab + c("_tg_bx") - c("_tg_b"),
+    })
 
 
-def _bgnbd_terms(x: Column, t: Column, T: Column, P):
-    """Per-row log-likelihood and gradient of BG/NBD at parameters
-    ``P("r"), P("alpha"), P("a"), P("b")`` (plus their per-point constants).
+def _purchase_time_terms() -> _Terms:
+    """The other terms of BG/NBD: ``ln((alpha+T)^-(r+x) + [x > 0] a/(b+x-1) (alpha+t)^-(r+x))``.
 
-    Returns ``(stages, ll, gradient)``: shared subterms are computed once per
-    stage as columns and referenced afterwards, which keeps the generated code
-    small.
+    ``_rho`` is the second summand's share, the chance that the customer has left.
     """
-    c = F.col
-    r, A, a, b = P("r"), P("alpha"), P("a"), P("b")
-    pos = x > F.lit(0.0)
-    one = F.lit(1.0)
-    special = {
-        "_lg_rx": log_gamma(r + x), "_lg_bx": log_gamma(b + x), "_lg_abx": log_gamma(a + b + x),
-        "_dg_rx": digamma(r + x), "_dg_bx": digamma(b + x), "_dg_abx": digamma(a + b + x),
-        "_log_age": F.log(A + T), "_log_rec": F.log(A + t),
+    c, x, one, zero = F.col, F.col("x"), F.lit(1.0), F.lit(0.0)
+    r, A, a, b = (_param(nm) for nm in ("r", "alpha", "a", "b"))
+    pos = x > zero
+    logs = {
+        "_rx": r + x, "_inv_age": one / (A + c("age")), "_inv_rec": one / (A + c("tx")),
+        "_log_age": F.log(A + c("age")), "_gap": F.log((A + c("age")) / (A + c("tx"))),
         # b + x - 1 is only used where x > 0, so it stays positive.
-        "_bx1": F.when(pos, b + x - one).otherwise(b),
+        "_inv_bx1": one / F.when(pos, b + x - one).otherwise(b),
     }
-    exps = {"_lu": -(r + x) * c("_log_age"), "_lv": P("log_a") - F.log(c("_bx1")) - (r + x) * c("_log_rec")}
-    top = {"_top": F.when(pos, F.greatest(c("_lu"), c("_lv"))).otherwise(c("_lu"))}
-    shifted = {"_eu": F.exp(c("_lu") - c("_top")), "_ev": F.when(pos, F.exp(c("_lv") - c("_top"))).otherwise(F.lit(0.0))}
-    mix = {"_lse": c("_top") + F.log(c("_eu") + c("_ev")), "_rho": c("_ev") / (c("_eu") + c("_ev"))}
-    rho = c("_rho")
-    ll = (
-        c("_lg_rx") - P("lg_r") + r * P("log_alpha") + P("lg_ab") + c("_lg_bx") - P("lg_b") - c("_lg_abx") + c("_lse")
-    )
-    g_r = c("_dg_rx") - P("dg_r") + P("log_alpha") - (one - rho) * c("_log_age") - rho * c("_log_rec")
-    g_A = r / A - (r + x) * ((one - rho) / (A + T) + rho / (A + t))
-    g_a = P("dg_ab") - c("_dg_abx") + rho / a
-    g_b = P("dg_ab") + c("_dg_bx") - P("dg_b") - c("_dg_abx") - rho / c("_bx1")
-    return [special, exps, top, shifted, mix], ll, [g_r, g_A, g_a, g_b]
-
-
-def _batch_evaluator(
-    compressed: DataFrame, names: list[str], terms, penalty: float, weights: dict, group: str | None, constants
-):
-    """Build an evaluator {problem: log-param points} -> {problem: [(objective,
-    gradient in log space)]}.  Problems are the groups of ``group`` (or the
-    whole table when None); all are summed in one aggregation."""
-
-    # The likelihood and gradient columns are built once: only the parameter
-    # points change between steps.
-    stages, ll, grads = terms(lambda nm: F.col("_p." + nm))
-    wgt = F.col("_w")
-    sums_exprs = [F.sum(wgt * ll).alias("ll"), *[F.sum(wgt * g).alias(f"g{i}") for i, g in enumerate(grads)]]
-
-    def evaluate(points_by_key: dict) -> dict:
-        params = {key: [np.exp(p) for p in pts] for key, pts in points_by_key.items()}
-
-        def structs(ps_list):
-            points = []
-            for i, ps in enumerate(ps_list):
-                fields = dict(zip(names, (float(v) for v in ps)))
-                fields.update(constants(*fields.values()))
-                points.append(F.struct(F.lit(i).alias("pt"), *[F.lit(v).alias(nm) for nm, v in fields.items()]))
-            return F.array(*points)
-
-        if group is None:
-            chosen = structs(params[None])
-            data = compressed
-        else:
-            chosen = None
-            for key, ps_list in params.items():
-                arr = structs(ps_list)
-                chosen = F.when(F.col(group) == F.lit(key), arr) if chosen is None else chosen.when(F.col(group) == F.lit(key), arr)
-            data = compressed.where(F.col(group).isin(list(params)))
-        exploded = data.select("*", F.explode(chosen).alias("_p"))
-        for stage in stages:
-            exploded = exploded.select("*", *[col.alias(nm) for nm, col in stage.items()])
-        keys = [F.col("_p.pt").alias("pt")] + ([F.col(group)] if group is not None else [])
-        sums = exploded.groupBy(*keys).agg(*sums_exprs).collect()
-        by = {((row[group] if group is not None else None), row["pt"]): row for row in sums}
-        out = {}
-        for key, ps_list in params.items():
-            total = weights[key]
-            vals = []
-            for i, ps in enumerate(ps_list):
-                row = by[(key, i)]
-                f = -row["ll"] / total + penalty * float(np.sum(ps**2))
-                g = np.array(
-                    [ps[j] * (-row[f"g{j}"] / total + 2.0 * penalty * ps[j]) for j in range(len(names))]
-                )
-                vals.append((f if math.isfinite(f) else math.inf, g))
-            out[key] = vals
-        return out
-
-    return evaluate
+    odds = {"_odds": F.log(a * c("_inv_bx1")) + c("_rx") * c("_gap")}
+    small = {"_small": F.exp(-F.abs(c("_odds")))}
+    share = {"_rho": F.when(pos, F.when(c("_odds") > zero, one).otherwise(c("_small")) / (one + c("_small"))).otherwise(zero)}
+    rho, gap, inv_b, inv_a = c("_rho"), c("_gap"), c("_inv_bx1"), one / a
+    mixed = {
+        "_q": rho * (one - rho), "_slope": c("_rx") * (c("_inv_age") - c("_inv_rec")),
+        "_inv": (one - rho) * c("_inv_age") + rho * c("_inv_rec"),
+    }
+    q, slope = c("_q"), c("_slope")
+    squares = (one - rho) * c("_inv_age") * c("_inv_age") + rho * c("_inv_rec") * c("_inv_rec")
+    return _Terms([logs, odds, small, share, mixed], {
+        "ll": F.when(pos, F.greatest(c("_odds"), zero) + F.log1p(c("_small"))).otherwise(zero) - c("_rx") * c("_log_age"),
+        "g0": rho * gap - c("_log_age"), "g1": -c("_rx") * c("_inv"), "g2": rho * inv_a, "g3": -rho * inv_b,
+        "h00": q * gap * gap, "h01": q * gap * slope - c("_inv"), "h02": q * gap * inv_a, "h03": -q * gap * inv_b,
+        "h11": c("_rx") * squares + q * slope * slope, "h12": q * slope * inv_a, "h13": -q * slope * inv_b,
+        "h22": (q - rho) * inv_a * inv_a, "h23": -q * inv_a * inv_b, "h33": (q + rho) * inv_b * inv_b,
+    })
 
 
 def _fit_partitions(df: DataFrame) -> int:
@@ -306,6 +285,12 @@ def _per_group(col_for_key: dict, group: str) -> Column:
     return out
 
 
+def _problem_of(usable: dict, by: str | None) -> Column:
+    """The place of a row's group among those that are fitted."""
+    number = F.lit(0) if by is None else _per_group({key: i for i, key in enumerate(usable)}, by)
+    return number.alias("_problem")
+
+
 def fit_purchase_models(
     features: DataFrame,
     *,
@@ -345,17 +330,15 @@ def fit_purchase_models(
     scale = F.lit(scales[None]) if by is None else _per_group(scales, by)
     compressed = durable(
         tagged.where(valid if by is None else valid & F.col(by).isin(list(usable)))
-        .groupBy(*keep, "x", (F.col("tx") / scale).alias("tx"), (F.col("age") / scale).alias("age"))
+        .groupBy(_problem_of(usable, by), "x", (F.col("tx") / scale).alias("tx"), (F.col("age") / scale).alias("age"))
         .agg(F.count(F.lit(1)).cast("double").alias("_w"))
         .repartition(_fit_partitions(features))
-    )
-
-    def terms(P):
-        return _bgnbd_terms(F.col("x"), F.col("tx"), F.col("age"), P)
-
+    ).persist()
+    by_count = durable(compressed.groupBy("_problem", "x").agg(F.sum("_w").alias("_w")))
     weights = {key: float(row["n"]) for key, row in usable.items()}
-    evaluate = _batch_evaluator(compressed, ["r", "alpha", "a", "b"], terms, penalizer, weights, by, _bgnbd_constants)
-    thetas = minimise(evaluate, {key: list(initial) for key in usable})
+    parts = [(compressed, _purchase_time_terms()), (by_count, _purchase_count_terms())]
+    thetas = minimise(_likelihood(parts, ["r", "alpha", "a", "b"], penalizer, weights), {key: list(initial) for key in usable})
+    compressed.unpersist()
     models = {key: None for key in summary}
     for key, theta in thetas.items():
         r, A, a, b = (float(v) for v in np.exp(theta))
@@ -372,29 +355,31 @@ def fit_purchase_model(features: DataFrame, **kwargs) -> PurchaseModel:
 # Gamma-Gamma fit
 
 
-def _gamma_gamma_constants(p: float, q: float, v: float) -> dict:
-    return {"lg_q": math.lgamma(q), "dg_q": _digamma_value(q), "log_v": math.log(v)}
-
-
-def _gamma_gamma_terms(x: Column, m: Column, P):
-    """Per-row log-likelihood and gradient of Gamma-Gamma at (p, q, v), staged
-    like the BG/NBD terms."""
-    c = F.col
-    p, q, v = P("p"), P("q"), P("v")
+def _spend_count_terms() -> _Terms:
+    """The terms of Gamma-Gamma that need only the number of orders ``x`` and the
+    mean logarithm ``log_m`` of its customers' order values."""
+    c, x, one = F.col, F.col("x"), F.lit(1.0)
+    p, q, v = (_param(nm) for nm in ("p", "q", "v"))
     px = p * x
-    special = {
-        "_lg_pxq": log_gamma(px + q), "_lg_px": log_gamma(px),
-        "_dg_pxq": digamma(px + q), "_dg_px": digamma(px),
-        "_lxmv": F.log(x * m + v), "_lxm": F.log(x * m),
-    }
-    ll = (
-        c("_lg_pxq") - c("_lg_px") - P("lg_q") + q * P("log_v")
-        + (px - F.lit(1.0)) * F.log(m) + px * F.log(x) - (px + q) * c("_lxmv")
-    )
-    g_p = x * (c("_dg_pxq") - c("_dg_px") + c("_lxm") - c("_lxmv"))
-    g_q = c("_dg_pxq") - P("dg_q") + P("log_v") - c("_lxmv")
-    g_v = q / v - (px + q) / (x * m + v)
-    return [special], ll, [g_p, g_q, g_v]
+    args = {"q": q, "px": px, "pxq": px + q}
+    special = {f"_{short}_{nm}": fn(arg) for nm, arg in args.items() for short, fn in (("lg", log_gamma), ("dg", digamma), ("tg", trigamma))}
+    return _Terms([special], {
+        "ll": c("_lg_pxq") - c("_lg_px") - c("_lg_q") + q * F.log(v) + px * F.log(x) + (px - one) * c("log_m"),
+        "g0": x * (c("_dg_pxq") - c("_dg_px") + F.log(x) + c("log_m")), "g1": c("_dg_pxq") - c("_dg_q") + F.log(v), "g2": q / v,
+        "h00": x * x * (c("_tg_pxq") - c("_tg_px")), "h01": x * c("_tg_pxq"), "h11": c("_tg_pxq") - c("_tg_q"),
+        "h12": one / v, "h22": -q / (v * v),
+    })
+
+
+def _spend_value_terms() -> _Terms:
+    """The other term of Gamma-Gamma: ``-(p x + q) ln(x m + v)``."""
+    c, x = F.col, F.col("x")
+    p, q, v = (_param(nm) for nm in ("p", "q", "v"))
+    shared = {"_pxq": p * x + q, "_log": F.log(x * c("m") + v), "_inv": F.lit(1.0) / (x * c("m") + v)}
+    return _Terms([shared], {
+        "ll": -c("_pxq") * c("_log"), "g0": -x * c("_log"), "g1": -c("_log"), "g2": -c("_pxq") * c("_inv"),
+        "h02": -x * c("_inv"), "h12": -c("_inv"), "h22": c("_pxq") * c("_inv") * c("_inv"),
+    })
 
 
 def fit_spend_models(
@@ -427,17 +412,16 @@ def fit_spend_models(
         return {key: None for key in summary}
     compressed = durable(
         tagged.where(valid if by is None else valid & F.col(by).isin(list(usable)))
-        .groupBy(*keep, "x", "m")
+        .groupBy(_problem_of(usable, by), "x", "m")
         .agg(F.count(F.lit(1)).cast("double").alias("_w"))
         .repartition(_fit_partitions(features))
-    )
-
-    def terms(P):
-        return _gamma_gamma_terms(F.col("x"), F.col("m"), P)
-
+    ).persist()
+    log_m = (F.sum(F.col("_w") * F.log("m")) / F.sum("_w")).alias("log_m")
+    by_count = durable(compressed.groupBy("_problem", "x").agg(F.sum("_w").alias("_w"), log_m))
     weights = {key: float(row["n"]) for key, row in usable.items()}
-    evaluate = _batch_evaluator(compressed, ["p", "q", "v"], terms, penalizer, weights, by, _gamma_gamma_constants)
-    thetas = minimise(evaluate, {key: list(initial) for key in usable})
+    parts = [(compressed, _spend_value_terms()), (by_count, _spend_count_terms())]
+    thetas = minimise(_likelihood(parts, ["p", "q", "v"], penalizer, weights), {key: list(initial) for key in usable})
+    compressed.unpersist()
     models = {key: None for key in summary}
     for key, theta in thetas.items():
         p, q, v = (float(val) for val in np.exp(theta))

@@ -168,3 +168,36 @@ def test_grouped_fits_match_single_fits(spark):
         single = M.fit_spend_model(df.where(F.col("g") == g))
         assert grouped[g].p == pytest.approx(single.p, rel=1e-6)
         assert grouped[g].v == pytest.approx(single.v, rel=1e-6)
+
+
+def _assert_derivatives(evaluate, objective, theta):
+    """Value against ``objective``; gradient and Hessian against differences of value and gradient."""
+    f, g, H = evaluate({None: theta})[None]
+    assert f == pytest.approx(objective(theta), rel=1e-11)
+    for j in range(len(theta)):
+        step = 1e-5 * np.eye(len(theta))[j]
+        assert g[j] == pytest.approx((objective(theta + step) - objective(theta - step)) / 2e-5, abs=1e-7)
+        up, down = (evaluate({None: theta + side * step})[None][1] for side in (1, -1))
+        assert H[:, j] == pytest.approx((up - down) / 2e-5, abs=1e-7)
+
+
+def test_one_pass_gives_value_gradient_and_hessian_of_the_purchase_fit(spark):
+    rows = [(0.0, 0.0, 0.4), (1.0, 0.0, 0.9), (2.0, 0.3, 0.5), (7.0, 0.8, 1.0), (40.0, 0.1, 1.0)]
+    df = spark.createDataFrame([(0, *row, 1.0) for row in rows], "_problem int, x double, tx double, age double, _w double")
+    parts = [(df, M._purchase_time_terms()), (df, M._purchase_count_terms())]
+    evaluate = M._likelihood(parts, ["r", "alpha", "a", "b"], 0.01, {None: 5.0})
+    _assert_derivatives(evaluate, lambda theta: _bgnbd_objective(theta, rows, 0.01), np.array([-0.5, 0.3, -0.2, 0.6]))
+
+
+def test_one_pass_gives_value_gradient_and_hessian_of_the_spend_fit(spark):
+    rows = [(1.0, 12.5), (3.0, 40.0), (9.0, 7.25)]
+    df = spark.createDataFrame([(0, x, m, math.log(m), 1.0) for x, m in rows], "_problem int, x double, m double, log_m double, _w double")
+
+    def objective(theta):
+        p, q, v = np.exp(theta)
+        total = sum(math.lgamma(p * x + q) - math.lgamma(p * x) - math.lgamma(q) + q * math.log(v) + (p * x - 1) * math.log(m)
+                    + p * x * math.log(x) - (p * x + q) * math.log(x * m + v) for x, m in rows)
+        return -total / len(rows) + 0.01 * float(np.sum(np.exp(theta) ** 2))
+
+    parts = [(df, M._spend_value_terms()), (df, M._spend_count_terms())]
+    _assert_derivatives(M._likelihood(parts, ["p", "q", "v"], 0.01, {None: 3.0}), objective, np.array([0.4, 0.2, 0.7]))
