@@ -15,6 +15,7 @@ from omnicrm.operators.models import (
     SpendModel,
     expected_order_value,
     expected_purchases,
+    expected_purchases_at,
     fit_purchase_model,
     fit_spend_model,
     lifetime_value,
@@ -218,9 +219,8 @@ def population_purchase_forecast(features: DataFrame, purchase: PurchaseModel, w
     one aggregation summing every horizon's forecast."""
     x, t, Tw = (F.col(c) for c in ("frequency", "recency_cltv_weekly", "T_weekly"))
     valid = purchase_valid(x.cast("double"), t, Tw)
-    sums = features.where(valid).agg(
-        *[F.coalesce(F.sum(expected_purchases(purchase, x, t, Tw, h)), F.lit(0.0)).alias(f"h{h}") for h in range(1, weeks + 1)]
-    )
+    purchases = expected_purchases_at(purchase, x, t, Tw, range(1, weeks + 1))
+    sums = features.where(valid).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"h{h}") for h, c in enumerate(purchases, start=1)])
     parts = []
     for h in range(1, weeks + 1):
         previous = F.col(f"h{h - 1}") if h > 1 else F.lit(0.0)

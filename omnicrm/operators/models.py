@@ -9,9 +9,9 @@ functions, are summed over one row per distinct count.  The Spark driver holds
 only the three or four parameters and takes a damped Newton step.  Customers are
 never collected.
 
-Scoring is plain column arithmetic; the Gauss hypergeometric series of the
-expected-purchases formula is a Spark ``aggregate`` over a per-row
-``sequence`` whose length follows from the row's convergence ratio.
+Scoring is column arithmetic, but for the Gauss hypergeometric series of the
+expected-purchases formula: numpy sums it for a batch of customers at a time, so
+the package has to be importable on the executors.
 
 Formulas follow Fader, Hardie and Lee (2005) for BG/NBD and Fader and Hardie
 (2013) for Gamma-Gamma.
@@ -24,6 +24,7 @@ from dataclasses import asdict, dataclass
 from typing import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -450,20 +451,41 @@ def probability_alive(model: PurchaseModel, x: Column, t: Column, T: Column) ->
     return F.when(purchase_valid(x, t, T), alive)
 
 
-def _series_terms(z: Column, A1: float, B1: float, a: float, r: float) -> Column:
-    """How many terms the hypergeometric tail needs to fall below 1e-18."""
-    growth = 1.0 + max(0.0, a - r) / 4.0
-    need = F.ceil(F.lit(45.0 * growth) / (-F.log(z))) + F.lit(int(math.ceil(abs(A1) + abs(B1))) + 10)
-    return F.when(z <= F.lit(0.0), F.lit(1)).otherwise(need.cast("int"))
-
-
 #: Above this z the series needs so many terms that the integral is the shorter way.
 SLOW_SERIES = 0.95
 
 
-def _purchases_if_alive(model: PurchaseModel, x: Column, aT: Column, h: float) -> Column:
-    """Expected purchases of an active customer as an integral over p, the chance
-    of leaving after a purchase, whose distribution is Beta(a, b + x):
+def _series_tail(z: np.ndarray, c: np.ndarray, A1: float, B1: float, growth: float) -> np.ndarray:
+    """The hypergeometric tail, each row's terms down to 1e-18."""
+    need = np.ceil(45.0 * growth / -np.log(z)) + math.ceil(abs(A1) + abs(B1)) + 10
+    order = np.argsort(-need)
+    z, c, need = z[order], c[order], need[order]
+    term, total = A1 * z / c, np.zeros(len(z))
+    for k in range(1, int(need[0]) + 1 if len(need) else 0):
+        n = np.searchsorted(-need, -k, side="right")  # rows that still need terms come first
+        total[:n] += term[:n]
+        term[:n] *= z[:n] * ((A1 + k) * (B1 + k) / (k + 1)) / (c[:n] + k)
+    out = np.empty(len(z))
+    out[order] = total
+    return out
+
+
+def _purchases_by_series(model: PurchaseModel, x: np.ndarray, aT: np.ndarray, h: float) -> np.ndarray:
+    """Uses the Euler transform of the hypergeometric term,
+    ``(1-z)^(r+x) 2F1(r+x, b+x; c; z) = (1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)``,
+    and divides ``a - 1`` out of ``1 - (1-z)^(a-1) 2F1(...)`` analytically, so
+    the value is finite for any x and continuous through a = 1."""
+    r, a, b = model.r, model.a, model.b
+    A1, B1 = a + b - 1.0 - r, a - 1.0
+    c = a + b - 1.0 + x
+    L = -np.log1p(h / aT)  # ln(1 - z)
+    g1 = -L if B1 == 0.0 else -np.expm1(B1 * L) / B1
+    return c * (g1 - np.exp(B1 * L) * _series_tail(h / (aT + h), c, A1, B1, 1.0 + max(0.0, a - r) / 4.0))
+
+
+def _purchases_by_integral(model: PurchaseModel, x: np.ndarray, aT: np.ndarray, h: float) -> np.ndarray:
+    """An integral over p, the chance of leaving after a purchase, whose distribution
+    is Beta(a, b + x):
 
     ``E[(1 - (1 + p h / (alpha + T))^-(r + x)) / p]``
 
@@ -471,61 +493,54 @@ def _purchases_if_alive(model: PurchaseModel, x: Column, aT: Column, h: float) -
     a number of steps that depends on the model only.
     """
     r, a, b = model.r, model.a, model.b
-    ratio = F.lit(h) / aT
-    log_beta = log_gamma(a) + log_gamma(F.lit(b) + x) - log_gamma(F.lit(a + b) + x)
+    counts, place = np.unique(x, return_inverse=True)
+    log_beta = np.array([math.lgamma(a) + math.lgamma(b + n) - math.lgamma(a + b + n) for n in counts.tolist()])[place]
     steps = 32
     low = math.ceil(steps * math.asinh((60.0 + math.log1p(h / model.alpha)) / (math.pi * a)))
     high = math.ceil(steps * math.asinh(60.0 / (math.pi * b)))
+    total = np.zeros(len(x))
+    for s in np.arange(-low, high + 1) / steps:
+        logit = math.pi * math.sinh(s)
+        log_p = min(logit, 0.0) - math.log1p(math.exp(-abs(logit)))
+        p = max(math.exp(log_p), 1e-200)
+        purchases = -np.expm1(-(r + x) * np.log1p(p * h / aT)) / p
+        total += purchases * np.exp(a * log_p + (b + x) * (log_p - logit) - log_beta) * (math.pi / steps * math.cosh(s))
+    return total
+
+
+def _purchases_if_alive(model: PurchaseModel, x: np.ndarray, T: np.ndarray, horizons: Sequence[float]) -> np.ndarray:
+    """Expected purchases of active customers: one row per customer, one column per horizon."""
+    out = np.full((len(x), len(horizons)), np.nan)
+    usable = np.flatnonzero((x >= 0) & (T >= 0) & np.isfinite(x) & np.isfinite(T))
+    x, aT = x[usable], model.alpha + T[usable]
+    for j, h in enumerate(horizons):
+        if h == 0.0:
+            out[usable, j] = 0.0
+            continue
+        slow = h / (aT + h) > SLOW_SERIES
+        for chosen, way in ((~slow, _purchases_by_series), (slow, _purchases_by_integral)):
+            if chosen.any():
+                out[usable[chosen], j] = way(model, x[chosen], aT[chosen], h)
+    return out
 
-    def term(k: Column) -> Column:
-        s = k / F.lit(float(steps))
-        logit = F.lit(math.pi) * F.sinh(s)
-        log_p = F.least(logit, F.lit(0.0)) - F.log1p(F.exp(-F.abs(logit)))
-        p = F.greatest(F.exp(log_p), F.lit(1e-200))
-        purchases = -F.expm1(-(F.lit(r) + x) * F.log1p(p * ratio)) / p
-        density = F.exp(F.lit(a) * log_p + (F.lit(b) + x) * (log_p - logit) - log_beta)
-        return purchases * density * F.lit(math.pi / steps) * F.cosh(s)
 
-    return F.aggregate(F.sequence(F.lit(-low), F.lit(high)), F.lit(0.0), lambda total, k: total + term(k))
+def expected_purchases_at(model: PurchaseModel, x: Column, t: Column, T: Column, horizons: Sequence[float]) -> list[Column]:
+    """Expected number of purchases in the next so many periods, for each horizon."""
+    x, t, T = x.cast("double"), t.cast("double"), T.cast("double")
+    horizons = [float(h) for h in horizons]
 
+    @F.arrow_udf("array<double>")
+    def if_alive(x: pa.Array, T: pa.Array) -> pa.Array:
+        found = _purchases_if_alive(model, *(v.to_numpy(zero_copy_only=False) for v in (x, T)), horizons)
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * len(horizons), found.ravel())
 
-def expected_purchases(model: PurchaseModel, x: Column, t: Column, T: Column, horizon: float) -> Column:
-    """Expected number of purchases in the next ``horizon`` periods.
+    purchases, alive = if_alive(x, T), probability_alive(model, x, t, T)
+    return [F.when(purchase_valid(x, t, T), alive * purchases[i]) for i in range(len(horizons))]
 
-    Uses the Euler transform of the hypergeometric term,
-    ``(1-z)^(r+x) 2F1(r+x, b+x; c; z) = (1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)``,
-    and divides ``a - 1`` out of ``1 - (1-z)^(a-1) 2F1(...)`` analytically, so
-    the value is finite for any x and continuous through a = 1.  For z near 1,
-    where that series converges slowly, an integral takes its place.
-    """
-    x, t, T = x.cast("double"), t.cast("double"), T.cast("double")
-    r, al, a, b = model.r, model.alpha, model.a, model.b
-    h = float(horizon)
-    if h == 0.0:
-        return F.when(purchase_valid(x, t, T), F.lit(0.0))
-    A1, B1 = a + b - 1.0 - r, a - 1.0
-    c = F.lit(a + b - 1.0) + x
-    aT = F.lit(al) + T
-    z = F.lit(h) / (aT + F.lit(h))
-    L = -F.log1p(F.lit(h) / aT)  # ln(1 - z)
-    if B1 == 0.0:
-        g1 = -L
-    else:
-        g1 = -F.expm1(F.lit(B1) * L) / F.lit(B1)
-    first = F.lit(A1) * z / c
-    n_terms = _series_terms(z, A1, B1, a, r)
-    tail = F.aggregate(
-        F.sequence(F.lit(1), n_terms),
-        F.struct(first.alias("term"), F.lit(0.0).alias("total")),
-        lambda acc, k: F.struct(
-            (acc["term"] * z * (F.lit(A1) + k) * (F.lit(B1) + k) / ((c + k) * (k + F.lit(1)))).alias("term"),
-            (acc["total"] + acc["term"]).alias("total"),
-        ),
-        lambda acc: acc["total"],
-    )
-    by_series = c * (g1 - F.exp(F.lit(B1) * L) * tail)
-    if_alive = F.when(z > F.lit(SLOW_SERIES), _purchases_if_alive(model, x, aT, h)).otherwise(by_series)
-    return F.when(purchase_valid(x, t, T), probability_alive(model, x, t, T) * if_alive)
+
+def expected_purchases(model: PurchaseModel, x: Column, t: Column, T: Column, horizon: float) -> Column:
+    """Expected number of purchases in the next ``horizon`` periods."""
+    return expected_purchases_at(model, x, t, T, [horizon])[0]
 
 
 def expected_order_value(model: SpendModel, x: Column, m: Column) -> Column:

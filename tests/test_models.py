@@ -201,3 +201,17 @@ def test_one_pass_gives_value_gradient_and_hessian_of_the_spend_fit(spark):
 
     parts = [(df, M._spend_value_terms()), (df, M._spend_count_terms())]
     _assert_derivatives(M._likelihood(parts, ["p", "q", "v"], 0.01, {None: 3.0}), objective, np.array([0.4, 0.2, 0.7]))
+
+
+def test_forecasts_of_a_batch_equal_those_of_each_customer_alone(spark):
+    model = M.PurchaseModel(r=0.3, alpha=0.4, a=0.8, b=2.4)
+    rows = [(3.0, 10.0, 50.0), (0.0, 0.0, 0.1), (1.0, 5.0, 2.0), (None, 1.0, 2.0), (2.0, 1.0, 4.0), (0.0, 0.0, 900.0), (5.0, 0.1, 0.2)]
+    df = spark.createDataFrame(rows, "x double, t double, age double")
+    c = [F.col(n) for n in ("x", "t", "age")]
+    together = df.coalesce(1).select(*M.expected_purchases_at(model, *c, [0, 4, 26])).collect()
+    for row, got in zip(rows, together):
+        alone = spark.createDataFrame([row], df.schema)
+        for h, value in zip((0, 4, 26), got):
+            expected = alone.select(M.expected_purchases(model, *c, h)).first()[0]
+            assert value == (None if expected is None else pytest.approx(expected, rel=1e-12))
+    assert [row[1] is None for row in together] == [False, False, True, True, False, False, False]
