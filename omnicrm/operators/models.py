@@ -568,8 +568,7 @@ def lifetime_value(
     value = expected_order_value(spend, x, m)
     total = F.lit(0.0)
     previous = F.lit(0.0)
-    for i in range(1, months + 1):
-        current = expected_purchases(purchase, x, t, T, i * f)
+    for i, current in enumerate(expected_purchases_at(purchase, x, t, T, [i * f for i in range(1, months + 1)]), start=1):
         total = total + (current - previous) / F.lit((1.0 + discount_rate) ** i)
         previous = current
     return value * total

@@ -215,3 +215,14 @@ def test_forecasts_of_a_batch_equal_those_of_each_customer_alone(spark):
             expected = alone.select(M.expected_purchases(model, *c, h)).first()[0]
             assert value == (None if expected is None else pytest.approx(expected, rel=1e-12))
     assert [row[1] is None for row in together] == [False, False, True, True, False, False, False]
+
+
+def _forecast_calls(df) -> int:
+    """How often a plan has the expected purchases of a customer computed."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum(line.split("], [")[0].count("if_alive(") for line in plan.splitlines() if "ArrowEvalPython" in line)
+
+
+def test_lifetime_value_forecasts_all_months_in_one_call(spark):
+    df = _one(spark, 2, 30.43, 38.86, 22.35)
+    assert _forecast_calls(df.select(M.lifetime_value(PURCHASE, SPEND, *[F.col(n) for n in ("x", "t", "age", "m")]))) == 1
