@@ -14,7 +14,6 @@ from omnicrm.operators.models import (
     PurchaseModel,
     SpendModel,
     expected_order_value,
-    expected_purchases,
     expected_purchases_at,
     fit_purchase_model,
     fit_spend_model,
@@ -90,8 +89,8 @@ def score_customers(
     cols = {}
     if with_alive:
         cols["p_alive"] = probability_alive(purchase, x, t, Tw) if purchase else null
-    for weeks, name in zip(FORECAST_WEEKS, ("exp_sales_3_month", "exp_sales_6_month")):
-        cols[name] = expected_purchases(purchase, x, t, Tw, weeks) if purchase else null
+    purchases = expected_purchases_at(purchase, x, t, Tw, FORECAST_WEEKS) if purchase else [null] * len(FORECAST_WEEKS)
+    cols.update(zip(("exp_sales_3_month", "exp_sales_6_month"), purchases))
     cols["exp_average_value"] = expected_order_value(spend, x, m) if spend else null
     cols["cltv"] = (
         lifetime_value(purchase, spend, x, t, Tw, m, months=months, discount_rate=discount_rate)

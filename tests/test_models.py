@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from omnicrm.operators import models as M
+from omnicrm.operators.cltv import FEATURE_COLUMNS, score_customers
 
 PURCHASE = M.PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
 SPEND = M.SpendModel(p=6.25, q=3.74, v=15.44)
@@ -226,3 +227,8 @@ def _forecast_calls(df) -> int:
 def test_lifetime_value_forecasts_all_months_in_one_call(spark):
     df = _one(spark, 2, 30.43, 38.86, 22.35)
     assert _forecast_calls(df.select(M.lifetime_value(PURCHASE, SPEND, *[F.col(n) for n in ("x", "t", "age", "m")]))) == 1
+
+
+def test_scoring_forecasts_both_horizons_in_one_call(spark):
+    features = spark.createDataFrame([("c1", 2, 30.43, 38.86, 22.35)], ", ".join(f"{c} {t}" for c, t in zip(FEATURE_COLUMNS, ("string", "long", *["double"] * 3))))
+    assert _forecast_calls(score_customers(features, PURCHASE, None)) == 1
